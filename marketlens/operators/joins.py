@@ -1,0 +1,22 @@
+"""Join helpers whose physical strategy is chosen behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or below this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap even when the
+    table turns out to be large; beyond the bound the join is left to the
+    optimizer (a shuffle join, or a broadcast if adaptive execution measures
+    the side as small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
