@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import reports
+from marketlens.plans import build, explore, profiling, quality, reports
 from marketlens.plans.model import MarketModel
+from marketlens.sources import load
+from marketlens.sources.raw import RawTables
+from marketlens.sources.storage import new_run_dir
+from marketlens.streaming import items as item_streams
 
 
 def _model(spark: SparkSession, root: str) -> MarketModel:
@@ -136,3 +140,279 @@ def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
 def at_risk_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten sellers whose revenue declines fastest, with the scored cohort size."""
     return reports.at_risk_sellers(_model(spark, root).dim_seller, k=10)
+
+
+def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Active sellers and revenue per month."""
+    return reports.monthly_activity(_model(spark, root).fact_seller_month)
+
+
+def decline_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery and review rates beside each seller's risk score."""
+    m = _model(spark, root)
+    return reports.decline_drivers(m.dim_seller, m.fact_sales, m.dim_order)
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers with place, coordinates, decline drivers and risk rank."""
+    m = _model(spark, root)
+    drivers = reports.decline_drivers(m.dim_seller, m.fact_sales, m.dim_order)
+    return reports.seller_scorecard(m.dim_seller, drivers, m.dim_geolocation)
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Items' total against amount paid, per order."""
+    m = _model(spark, root)
+    return reports.reconcile_payments(m.fact_sales, m.stg_order_payments)
+
+
+def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per English category and purchase month."""
+    m = _model(spark, root)
+    return reports.sales_by_category_month(m.fact_sales, m.dim_product)
+
+
+def top_categories_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories with the highest revenue."""
+    m = _model(spark, root)
+    return reports.top_categories_by_revenue(m.fact_sales, m.dim_product, k=10)
+
+
+def sales_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per customer state."""
+    m = _model(spark, root)
+    return reports.sales_by_customer_state(m.fact_sales, m.dim_customer)
+
+
+def sales_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rolled up over year, quarter and month."""
+    return reports.sales_calendar_rollup(_model(spark, root).fact_sales)
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and value by primary payment type and purchase month."""
+    m = _model(spark, root)
+    return reports.payment_mix_by_month(m.dim_payments, m.stg_orders)
+
+
+def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean latest review score per English category."""
+    m = _model(spark, root)
+    return reports.review_score_by_category(m.fact_sales, m.dim_product, m.dim_order)
+
+
+def bi_report_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly measures of the reporting model."""
+    m = _model(spark, root)
+    return reports.bi_report_measures(m.fact_sales, m.dim_order, m.dim_payments)
+
+
+def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days and lateness per customer state."""
+    m = _model(spark, root)
+    return explore.delivery_performance_by_state(m.stg_orders, m.raw["shop_customers"])
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delivery-day quantiles per customer state."""
+    m = _model(spark, root)
+    return explore.approx_delivery_days_quantiles(m.stg_orders, m.raw["shop_customers"])
+
+
+# Quality suite
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the declared unique keys."""
+    return quality.check_unique_keys(_model(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the declared not-null columns."""
+    return quality.check_not_null(_model(spark, root))
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan counts of the declared relationships."""
+    return quality.check_relationships(_model(spark, root))
+
+
+def check_delivery_after_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered before purchase."""
+    return quality.check_delivery_after_purchase(_model(spark, root).stg_orders)
+
+
+def check_months_active_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers with months_active below one."""
+    return quality.check_months_active_positive(_model(spark, root).dim_seller)
+
+
+def check_non_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Negative amounts in the sales, payment and seller-month marts."""
+    m = _model(spark, root)
+    return quality.check_non_negative_amounts(m.fact_sales, m.dim_payments, m.fact_seller_month)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 57 declared checks with failures and status."""
+    return quality.quality_report(_model(spark, root))
+
+
+# Profiling and exploration of the raw tables
+def _raw(spark: SparkSession, root: str) -> RawTables:
+    return RawTables.from_folder(spark, root)
+
+
+def table_info(spark: SparkSession, root: str) -> DataFrame:
+    """Shape and column types of every raw table."""
+    return profiling.table_info(_raw(spark, root))
+
+
+def describe_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of numeric raw columns."""
+    return profiling.describe_raw_tables(_raw(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per raw column."""
+    return profiling.null_counts(_raw(spark, root))
+
+
+def null_fractions(spark: SparkSession, root: str) -> DataFrame:
+    """NULL share per raw column."""
+    return profiling.null_fractions(_raw(spark, root))
+
+
+def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each declared raw key is unique."""
+    return profiling.key_uniqueness(_raw(spark, root))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Exact minimal column profile of the raw tables."""
+    return profiling.profile_columns(_raw(spark, root))
+
+
+def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate column profile of the raw tables."""
+    return profiling.approx_column_profile(_raw(spark, root))
+
+
+def missing_dates_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Missing carrier and delivery dates per order status."""
+    return explore.missing_dates_by_status(_model(spark, root).stg_orders)
+
+
+def undelivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without a delivery date."""
+    return explore.undelivered_orders(_model(spark, root).stg_orders)
+
+
+def carrier_bypassed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered without a carrier hand-off."""
+    return explore.carrier_bypassed_orders(_model(spark, root).stg_orders)
+
+
+def heavily_split_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows with a sequence number above five."""
+    return explore.heavily_split_payments(_raw(spark, root)["shop_order_payments"], above=5)
+
+
+def uncategorised_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products without a category."""
+    return explore.uncategorised_products(_raw(spark, root)["shop_products"])
+
+
+def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories in use without an English name."""
+    raw = _raw(spark, root)
+    return explore.untranslated_categories(raw["shop_products"], raw["shop_category_names"])
+
+
+def sellers_without_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers whose zip prefix has no geolocation point."""
+    raw = _raw(spark, root)
+    return explore.sellers_without_geolocation(raw["shop_sellers"], raw["shop_geolocation"])
+
+
+def orders_without_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that have no payment row."""
+    raw = _raw(spark, root)
+    return explore.orders_without_payment(raw["shop_orders"], raw["shop_order_payments"], raw["shop_order_items"])
+
+
+def duplicate_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows whose review_id repeats."""
+    return explore.duplicate_review_rows(_raw(spark, root)["shop_order_reviews"])
+
+
+def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each order status."""
+    return explore.order_status_counts(_raw(spark, root)["shop_orders"])
+
+
+def review_score_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each review score."""
+    return explore.review_score_counts(_raw(spark, root)["shop_order_reviews"])
+
+
+def payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, orders and value per payment type."""
+    return explore.payment_type_counts(_raw(spark, root)["shop_order_payments"])
+
+
+# Loading, building and exporting. Each stores its output under ``location``;
+# by default that is a fresh run folder under the session's shared folder, so a
+# bare call never touches earlier output. Scheduled runs pass their stable
+# location to replace, resume or keep what is there.
+def load_raw_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the nine raw tables with quarantine of invalid timestamp text."""
+    return load.load_raw_tables(spark, root, location_root=location or new_run_dir(spark, "raw"))
+
+
+def resume_raw_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load only the raw tables that are missing or incomplete at ``location``."""
+    return load.resume_raw_load(spark, root, location_root=location or new_run_dir(spark, "raw"))
+
+
+def check_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Preflight of the nine expected raw tables."""
+    return load.check_sources(spark, root)
+
+
+def build_marts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild and store the nine marts, then run the quality suite over them.
+
+    Failing checks are logged (warnings for warn checks, errors for error
+    checks); use :func:`marketlens.plans.build.run_build` and
+    ``raise_for_status()`` to fail the run on error checks.
+    """
+    run = build.run_build(spark, RawTables.from_folder(spark, root),
+                          location_root=location or new_run_dir(spark, "marts"))
+    return run.marts
+
+
+def export_marts_csv(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Build the marts, then export each as a CSV folder with a header row."""
+    location = location or new_run_dir(spark, "export")
+    model = MarketModel.from_folder(spark, root)
+    build.store_marts(spark, model, location_root=f"{location}/tables")
+    written = build.export_csv(model.marts(), f"{location}/csv")
+    return spark.createDataFrame(written, "mart string, rows_written bigint")
+
+
+def write_profile_once(spark: SparkSession, root: str, profile_dir: str | None = None) -> DataFrame:
+    """Store the raw tables' column profile unless ``profile_dir`` already has one."""
+    return build.write_profile_once(spark, _raw(spark, root), profile_dir or new_run_dir(spark, "profile"))
+
+
+# Streaming
+def stream_order_items_staging(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Stage order items through a checkpointed stream; returns the staged table."""
+    location = location or new_run_dir(spark, "stream-staging")
+    return item_streams.stream_order_items_staging(spark, root, f"{location}/table", f"{location}/checkpoint")
+
+
+def stream_seller_month_revenue(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Keep seller monthly revenue current from streamed items; returns the result table."""
+    location = location or new_run_dir(spark, "stream-revenue")
+    return item_streams.stream_seller_month_revenue(
+        spark, root, _model(spark, root).stg_orders, f"{location}/table", f"{location}/checkpoint")

@@ -1,10 +1,13 @@
-"""Business reports over the marts: who is declining, and why."""
+"""Business reports over the marts: who is declining, why, and how sales break down."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import month_of_key, year_of_key
+from marketlens.operators.ranking import global_row_number
+
 
 def at_risk_sellers(dim_seller: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the lowest revenue risk score, and the scored cohort size.
@@ -24,3 +27,229 @@ def at_risk_sellers(dim_seller: DataFrame, k: int = 10) -> DataFrame:
         "seller_id", "seller_city", "seller_state", "months_active", "revenue_risk_score",
         cohort.alias("scored_sellers"),
     )
+
+
+def monthly_activity(seller_month: DataFrame) -> DataFrame:
+    """Active sellers and revenue per dated month: the evidence for the trend band.
+
+    The series has one row per (seller, month), so counting sellers per month
+    counts distinct sellers without a distinct aggregate.
+    """
+    return seller_month.filter(F.col("month_index").isNotNull()).groupBy("month_index").agg(
+        F.count("seller_id").alias("active_sellers"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def reconcile_payments(fact_sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order, items' total cost against the amount paid, compared in whole cents.
+
+    Both sides are reduced to one row per order before the full outer join.
+    """
+    items = fact_sales.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.round(F.sum("total_cost"), 2).alias("items_total"))
+    paid = payments.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.round(F.sum("payment_value"), 2).alias("paid_total"))
+    j = items.withColumn("_i", F.lit(True)).join(paid.withColumn("_p", F.lit(True)), "order_id", "full")
+    cents = (F.round(F.col("paid_total") * 100).cast("bigint") - F.round(F.col("items_total") * 100).cast("bigint"))
+    status = (
+        F.when(F.col("_i").isNull(), "no_items")
+        .when(F.col("_p").isNull(), "no_payments")
+        .when(F.abs(cents) <= 1, "matched")
+        .when(cents > 1, "over")
+        .otherwise("under")
+    )
+    return j.select("order_id", "items_total", "paid_total", (cents / F.lit(100.0)).alias("difference"),
+                    status.alias("status"))
+
+
+def _purchase_parts(key: Column) -> list[Column]:
+    year = year_of_key(key)
+    month = month_of_key(key)
+    return [year.alias("year"), ((month - 1) / 3 + 1).cast("int").alias("quarter"), month.alias("month")]
+
+
+def sales_by_category_month(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue, freight, items and orders per English category and purchase month."""
+    cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+    year, _, month = _purchase_parts(F.col("order_purchase_date_key"))
+    return fact_sales.join(cats, "product_id", "left").groupBy("category", year, month).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("total_cost").alias("revenue"),
+        F.sum("freight_value").alias("freight"),
+        F.avg("price").alias("avg_price"),
+    )
+
+
+def top_categories_by_revenue(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` English categories with the highest revenue over the whole history."""
+    cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+    totals = fact_sales.join(cats, "product_id", "left").groupBy("category").agg(
+        F.sum("total_cost").alias("revenue"), F.count(F.lit(1)).alias("items"))
+    order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
+    top = totals.orderBy(*order).limit(k)
+    # The window runs over at most k rows, after the limit.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "category", "revenue", "items")
+
+
+def sales_by_customer_state(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Revenue, items, orders and buyers per customer state.
+
+    Sales are first reduced to one row per (order, customer), so the join to
+    customers carries orders rather than items; an order has one customer, so
+    counting orders per state after that needs no distinct aggregate.
+    """
+    per_order = fact_sales.groupBy("order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("total_cost").alias("_revenue"))
+    states = dim_customer.select("customer_id", "customer_state")
+    j = per_order.join(states, "customer_id", "left")
+    out = j.groupBy("customer_state").agg(
+        F.sum("_items").alias("items"),
+        F.count("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("_revenue").alias("revenue"),
+    )
+    return out.withColumn("avg_order_value", F.try_divide(F.col("revenue"), F.col("orders").cast("double")))
+
+
+def sales_calendar_rollup(fact_sales: DataFrame) -> DataFrame:
+    """Revenue and volumes at month, quarter, year and total level of purchase date.
+
+    An order has one purchase date, so sales are first reduced to one row per
+    (month, order) and distinct orders at every level are plain counts.
+    """
+    per_order = fact_sales.groupBy(*_purchase_parts(F.col("order_purchase_date_key")), "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("total_cost").alias("_revenue"))
+    rolled = per_order.rollup("year", "quarter", "month").agg(
+        F.grouping_id().alias("_g"),
+        F.sum("_items").alias("items"),
+        F.count("order_id").alias("orders"),
+        F.sum("_revenue").alias("revenue"),
+    )
+    level = (F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "quarter")
+             .when(F.col("_g") == 3, "year").otherwise("total"))
+    return rolled.select(level.alias("level"), "year", "quarter", "month", "items", "orders", "revenue")
+
+
+def seller_orders(fact_sales: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """Distinct (seller, order) pairs with the order's dates and latest review score.
+
+    A basket with several units from one seller counts once; orders missing from
+    the order dimension are left out.
+    """
+    pairs = fact_sales.filter(F.col("order_id").isNotNull()).select("seller_id", "order_id").distinct()
+    return pairs.join(dim_order, "order_id", "inner")
+
+
+def decline_drivers(dim_seller: DataFrame, fact_sales: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """Beside each seller's risk score: late, never-shipped and never-delivered rates and mean review."""
+    so = seller_orders(fact_sales, dim_order)
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    late = delivered & F.col("order_estimated_delivery_date").isNotNull() & (
+        F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    per_seller = so.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(delivered).alias("_delivered"),
+        F.count_if(late).alias("_late"),
+        F.count_if(F.col("order_delivered_carrier_date").isNull()).alias("_unshipped"),
+        F.count_if(~delivered).alias("_undelivered"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+    j = dim_seller.select("seller_id", "revenue_risk_score").join(per_seller, "seller_id", "left")
+    orders = F.coalesce(F.col("_orders"), F.lit(0))
+    delivered_n = F.coalesce(F.col("_delivered"), F.lit(0))
+
+    def rate(num: str, den: Column) -> Column:
+        return F.try_divide(F.col(num).cast("double"), F.when(den > 0, den).cast("double"))
+
+    return j.select(
+        "seller_id", "revenue_risk_score", orders.alias("orders"), delivered_n.alias("delivered_orders"),
+        rate("_late", delivered_n).alias("late_rate"),
+        rate("_unshipped", orders).alias("never_shipped_rate"),
+        rate("_undelivered", orders).alias("never_delivered_rate"),
+        "avg_review_score",
+    )
+
+
+def seller_scorecard(dim_seller: DataFrame, drivers: DataFrame, dim_geolocation: DataFrame) -> DataFrame:
+    """Sellers with place, coordinates, decline drivers and their rank by risk score."""
+    scored = dim_seller.filter(F.col("revenue_risk_score").isNotNull()).select(
+        "seller_id", "revenue_risk_score")
+    ranks = global_row_number(
+        scored, [F.col("revenue_risk_score").asc(), F.col("seller_id").asc()], "risk_rank"
+    ).select("seller_id", "risk_rank")
+    geo = dim_geolocation.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
+                                 "geolocation_lat", "geolocation_lng")
+    return (
+        dim_seller.join(drivers.select("seller_id", "late_rate", "avg_review_score"), "seller_id", "left")
+        .join(geo, "seller_zip_code_prefix", "left")
+        .join(ranks, "seller_id", "left")
+        .select("seller_id", "seller_state", "months_active", "revenue_risk_score", "late_rate",
+                "avg_review_score", "geolocation_lat", "geolocation_lng", "risk_rank")
+    )
+
+
+def payment_mix_by_month(dim_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Orders, value and mean instalments by primary payment type and purchase month."""
+    purchase = stg_orders.select("order_id", "order_purchase_timestamp")
+    ts = F.col("order_purchase_timestamp")
+    return dim_payments.join(purchase, "order_id", "left").groupBy(
+        F.year(ts).alias("year"), F.month(ts).alias("month"), "payment_type"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("payment_value").alias("payment_value"),
+        F.avg("payment_installments").alias("avg_installments"),
+    )
+
+
+def review_score_by_category(fact_sales: DataFrame, dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """Mean latest review score and review coverage per English category.
+
+    Sales are reduced to distinct (product, order) and then (category, order)
+    pairs before meeting the order dimension, so each order counts once per
+    category however many units it holds.
+    """
+    pairs = fact_sales.filter(F.col("order_id").isNotNull()).select("product_id", "order_id").distinct()
+    cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+    cat_orders = pairs.join(cats, "product_id", "left").select("category", "order_id").distinct()
+    scores = dim_order.select("order_id", "review_score")
+    return cat_orders.join(scores, "order_id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("review_score").alias("reviewed_orders"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+
+
+def bi_report_measures(fact_sales: DataFrame, dim_order: DataFrame, dim_payments: DataFrame) -> DataFrame:
+    """The reporting model's monthly page: the measures analysts slice by purchase month.
+
+    Per purchase year and month: orders, items, revenue, freight share, average
+    order value, active sellers, paid value, share of orders delivered late,
+    and the mean latest review score. Sales are reduced to one row per order
+    before meeting the order and payment dimensions.
+    """
+    year, _, month = _purchase_parts(F.col("order_purchase_date_key"))
+    per_order = fact_sales.filter(F.col("order_id").isNotNull()).groupBy("order_id", year, month).agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("total_cost").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"))
+    sellers = fact_sales.groupBy(year, month).agg(F.count_distinct("seller_id").alias("active_sellers"))
+    orders = dim_order.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date",
+                              "review_score")
+    paid = dim_payments.select("order_id", "payment_value")
+    late = (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    page = per_order.join(orders, "order_id", "left").join(paid, "order_id", "left").groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_items").alias("items"),
+        F.sum("_revenue").alias("revenue"),
+        F.try_divide(F.sum("_freight"), F.sum("_revenue")).alias("freight_share"),
+        F.avg("_revenue").alias("avg_order_value"),
+        F.sum("payment_value").alias("paid_value"),
+        F.try_divide(F.count_if(late).cast("double"),
+                     F.count("order_delivered_customer_date").cast("double")).alias("late_delivery_rate"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+    return page.join(sellers, ["year", "month"], "left").select(
+        "year", "month", "orders", "items", "revenue", "freight_share", "avg_order_value", "active_sellers",
+        "paid_value", "late_delivery_rate", "avg_review_score")
