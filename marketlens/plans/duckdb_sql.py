@@ -235,3 +235,414 @@ QUERY_SQL: dict[str, str] = {
     "dim_date": DIM_DATE,
     "dim_geolocation": DIM_GEOLOCATION,
 }
+
+
+# Reports -----------------------------------------------------------------------
+
+def _with_marts(body: str) -> str:
+    """Prefix ``body`` with the marts it reads as common table expressions."""
+    return f"""
+WITH fact_sales AS ({FACT_SALES}),
+fact_seller_month AS ({FACT_SELLER_MONTH}),
+dim_seller AS ({DIM_SELLER}),
+dim_order AS ({DIM_ORDER}),
+dim_payments AS ({DIM_PAYMENTS}),
+dim_product AS ({DIM_PRODUCT}),
+dim_customer AS ({DIM_CUSTOMER}),
+dim_date AS ({DIM_DATE}),
+dim_geolocation AS ({DIM_GEOLOCATION}),
+stg_orders AS ({STG_ORDERS})
+{body}
+"""
+
+
+MONTHLY_ACTIVITY = _with_marts("""
+SELECT month_index, count(DISTINCT seller_id) AS active_sellers, sum(revenue) AS revenue
+FROM fact_seller_month WHERE month_index IS NOT NULL GROUP BY 1
+""")
+
+DECLINE_DRIVERS = _with_marts("""
+, so AS (
+  SELECT DISTINCT f.seller_id, f.order_id FROM fact_sales f JOIN dim_order o ON f.order_id = o.order_id
+), per AS (
+  SELECT so.seller_id, count(*) AS orders,
+         count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL) AS delivered,
+         count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late,
+         count(*) FILTER (WHERE o.order_delivered_carrier_date IS NULL) AS unshipped,
+         count(*) FILTER (WHERE o.order_delivered_customer_date IS NULL) AS undelivered,
+         avg(o.review_score) AS avg_review_score
+  FROM so JOIN dim_order o ON so.order_id = o.order_id GROUP BY 1
+)
+SELECT s.seller_id, s.revenue_risk_score, coalesce(p.orders, 0) AS orders,
+       coalesce(p.delivered, 0) AS delivered_orders,
+       CASE WHEN coalesce(p.delivered, 0) > 0 THEN p.late / p.delivered END AS late_rate,
+       CASE WHEN coalesce(p.orders, 0) > 0 THEN p.unshipped / p.orders END AS never_shipped_rate,
+       CASE WHEN coalesce(p.orders, 0) > 0 THEN p.undelivered / p.orders END AS never_delivered_rate,
+       p.avg_review_score
+FROM dim_seller s LEFT JOIN per p ON s.seller_id = p.seller_id
+""")
+
+SELLER_SCORECARD = _with_marts(f"""
+, drivers AS ({DECLINE_DRIVERS}),
+ranks AS (SELECT seller_id, CAST(row_number() OVER (ORDER BY revenue_risk_score, seller_id) AS INTEGER) AS risk_rank
+          FROM dim_seller WHERE revenue_risk_score IS NOT NULL)
+SELECT s.seller_id, s.seller_state, s.months_active, s.revenue_risk_score, d.late_rate, d.avg_review_score,
+       g.geolocation_lat, g.geolocation_lng, r.risk_rank
+FROM dim_seller s
+LEFT JOIN drivers d ON s.seller_id = d.seller_id
+LEFT JOIN dim_geolocation g ON g.zip_code_prefix = s.seller_zip_code_prefix
+LEFT JOIN ranks r ON s.seller_id = r.seller_id
+""")
+
+RECONCILE_PAYMENTS = _with_marts("""
+, i AS (SELECT order_id, round(sum(total_cost), 2) AS items_total FROM fact_sales
+        WHERE order_id IS NOT NULL GROUP BY 1),
+p AS (SELECT order_id, round(sum(payment_value), 2) AS paid_total FROM shop_order_payments
+      WHERE order_id IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(i.order_id, p.order_id) AS order_id, i.items_total, p.paid_total,
+             i.order_id IS NOT NULL AS has_i, p.order_id IS NOT NULL AS has_p,
+             CAST(round(p.paid_total * 100) AS BIGINT) - CAST(round(i.items_total * 100) AS BIGINT) AS cents
+      FROM i FULL JOIN p ON i.order_id = p.order_id)
+SELECT order_id, items_total, paid_total, cents / 100.0 AS difference,
+       CASE WHEN NOT has_i THEN 'no_items' WHEN NOT has_p THEN 'no_payments'
+            WHEN abs(cents) <= 1 THEN 'matched' WHEN cents > 1 THEN 'over' ELSE 'under' END AS status
+FROM j
+""")
+
+SALES_BY_CATEGORY_MONTH = _with_marts("""
+SELECT d.product_category_name_english AS category,
+       CAST(f.order_purchase_date_key // 10000 AS INTEGER) AS year,
+       CAST(f.order_purchase_date_key // 100 % 100 AS INTEGER) AS month,
+       count(*) AS items, count(DISTINCT f.order_id) AS orders, sum(f.total_cost) AS revenue,
+       sum(f.freight_value) AS freight, avg(f.price) AS avg_price
+FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id
+GROUP BY 1, 2, 3
+""")
+
+TOP_CATEGORIES_BY_REVENUE = _with_marts("""
+, t AS (SELECT d.product_category_name_english AS category, sum(f.total_cost) AS revenue, count(*) AS items
+        FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank,
+       category, revenue, items
+FROM t ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST LIMIT 10
+""")
+
+SALES_BY_CUSTOMER_STATE = _with_marts("""
+SELECT c.customer_state, count(*) AS items, count(DISTINCT f.order_id) AS orders,
+       count(DISTINCT f.customer_id) AS customers, sum(f.total_cost) AS revenue,
+       sum(f.total_cost) / nullif(count(DISTINCT f.order_id), 0) AS avg_order_value
+FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY 1
+""")
+
+SALES_CALENDAR_ROLLUP = _with_marts("""
+, f AS (SELECT CAST(order_purchase_date_key // 10000 AS INTEGER) AS year,
+               CAST((order_purchase_date_key // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
+               CAST(order_purchase_date_key // 100 % 100 AS INTEGER) AS month, order_id, total_cost
+        FROM fact_sales)
+SELECT 'month' AS level, year, quarter, month, count(*) AS items, count(DISTINCT order_id) AS orders,
+       sum(total_cost) AS revenue FROM f GROUP BY year, quarter, month
+UNION ALL
+SELECT 'quarter', year, quarter, NULL, count(*), count(DISTINCT order_id), sum(total_cost) FROM f GROUP BY year, quarter
+UNION ALL
+SELECT 'year', year, NULL, NULL, count(*), count(DISTINCT order_id), sum(total_cost) FROM f GROUP BY year
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, count(*), count(DISTINCT order_id), sum(total_cost) FROM f
+""")
+
+PAYMENT_MIX_BY_MONTH = _with_marts("""
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month, p.payment_type,
+       count(*) AS orders, sum(p.payment_value) AS payment_value, avg(p.payment_installments) AS avg_installments
+FROM dim_payments p LEFT JOIN stg_orders o ON p.order_id = o.order_id
+GROUP BY 1, 2, 3
+""")
+
+REVIEW_SCORE_BY_CATEGORY = _with_marts("""
+, co AS (SELECT DISTINCT d.product_category_name_english AS category, f.order_id
+         FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id WHERE f.order_id IS NOT NULL)
+SELECT co.category, count(*) AS orders, count(o.review_score) AS reviewed_orders,
+       avg(o.review_score) AS avg_review_score
+FROM co LEFT JOIN dim_order o ON co.order_id = o.order_id GROUP BY 1
+""")
+
+DELIVERY_PERFORMANCE_BY_STATE = _with_marts("""
+, d AS (SELECT c.customer_state,
+               epoch_us(o.order_delivered_customer_date - o.order_purchase_timestamp) / 86400000000.0 AS days,
+               o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+        FROM stg_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+        WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL)
+SELECT customer_state, count(*) AS delivered_orders, avg(days) AS avg_delivery_days,
+       count(*) FILTER (WHERE late) AS late_orders,
+       (count(*) FILTER (WHERE late)) / count(*) AS late_rate
+FROM d GROUP BY 1
+""")
+
+# Exploration --------------------------------------------------------------------
+
+UNDELIVERED_ORDERS = f"""
+SELECT order_id, order_status, order_delivered_carrier_date FROM ({STG_ORDERS})
+WHERE order_delivered_customer_date IS NULL
+"""
+
+CARRIER_BYPASSED_ORDERS = f"""
+SELECT order_id, order_status, order_purchase_timestamp, order_delivered_customer_date FROM ({STG_ORDERS})
+WHERE order_delivered_carrier_date IS NULL AND order_delivered_customer_date IS NOT NULL
+"""
+
+MISSING_DATES_BY_STATUS = f"""
+SELECT order_status, count(*) AS orders,
+       count(*) FILTER (WHERE order_delivered_carrier_date IS NULL) AS missing_carrier,
+       count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS missing_delivery
+FROM ({STG_ORDERS}) GROUP BY 1
+"""
+
+HEAVILY_SPLIT_PAYMENTS = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM shop_order_payments WHERE payment_sequential > 5
+"""
+
+UNCATEGORISED_PRODUCTS = "SELECT * FROM shop_products WHERE product_category_name IS NULL"
+
+UNTRANSLATED_CATEGORIES = """
+SELECT product_category_name, count(*) AS products FROM shop_products p
+WHERE product_category_name IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM shop_category_names n WHERE n.product_category_name = p.product_category_name)
+GROUP BY 1
+"""
+
+SELLERS_WITHOUT_GEOLOCATION = """
+SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM shop_sellers s
+WHERE seller_zip_code_prefix IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM shop_geolocation g WHERE g.geolocation_zip_code_prefix = s.seller_zip_code_prefix)
+"""
+
+ORDERS_WITHOUT_PAYMENT = """
+SELECT o.order_id, o.order_status, count(i.order_id) AS items,
+       sum(i.price + i.freight_value) AS items_total
+FROM shop_orders o LEFT JOIN shop_order_items i ON o.order_id = i.order_id
+WHERE NOT EXISTS (SELECT 1 FROM shop_order_payments p WHERE p.order_id = o.order_id)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_REVIEW_ROWS = """
+SELECT r.* FROM shop_order_reviews r
+WHERE (SELECT count(*) FROM shop_order_reviews x WHERE x.review_id IS NOT DISTINCT FROM r.review_id) > 1
+"""
+
+ORDER_STATUS_COUNTS = "SELECT order_status, count(*) AS orders FROM shop_orders GROUP BY 1"
+
+REVIEW_SCORE_COUNTS = "SELECT review_score, count(*) AS reviews FROM shop_order_reviews GROUP BY 1"
+
+PAYMENT_TYPE_COUNTS = """
+SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders, sum(payment_value) AS payment_value
+FROM shop_order_payments GROUP BY 1
+"""
+
+
+# Quality suite ------------------------------------------------------------------
+
+MODEL_SQL = {
+    "stg_customers": STG_CUSTOMERS, "stg_geolocation": STG_GEOLOCATION, "stg_order_items": STG_ORDER_ITEMS,
+    "stg_order_payments": STG_ORDER_PAYMENTS, "stg_order_reviews": STG_ORDER_REVIEWS, "stg_orders": STG_ORDERS,
+    "stg_products": STG_PRODUCTS, "stg_sellers": STG_SELLERS, "stg_category_translation": STG_CATEGORY_TRANSLATION,
+    "order_review_latest": ORDER_REVIEW_LATEST, "order_date_bounds": ORDER_DATE_BOUNDS,
+    "fact_sales": FACT_SALES, "fact_seller_month": FACT_SELLER_MONTH, "dim_seller": DIM_SELLER,
+    "dim_product": DIM_PRODUCT, "dim_customer": DIM_CUSTOMER, "dim_order": DIM_ORDER,
+    "dim_payments": DIM_PAYMENTS, "dim_date": DIM_DATE, "dim_geolocation": DIM_GEOLOCATION,
+}
+
+_UNIQUE = [
+    ("stg_customers", "customer_id"), ("stg_geolocation", "zip_code_prefix"), ("stg_orders", "order_id"),
+    ("stg_orders", "customer_id"), ("stg_products", "product_id"), ("stg_sellers", "seller_id"),
+    ("stg_category_translation", "product_category_name"),
+    ("stg_category_translation", "product_category_name_english"), ("order_review_latest", "order_id"),
+    ("dim_order", "order_id"), ("dim_payments", "order_id"), ("dim_product", "product_id"),
+    ("dim_customer", "customer_id"), ("dim_seller", "seller_id"), ("dim_date", "date_key"),
+    ("dim_geolocation", "zip_code_prefix"),
+]
+_NOT_NULL = [
+    ("stg_customers", "customer_id"), ("stg_geolocation", "zip_code_prefix"), ("stg_order_items", "order_id"),
+    ("stg_order_payments", "order_id"), ("stg_order_reviews", "review_id"), ("stg_order_reviews", "order_id"),
+    ("stg_orders", "order_id"), ("stg_orders", "customer_id"), ("stg_products", "product_id"),
+    ("stg_sellers", "seller_id"), ("stg_category_translation", "product_category_name"),
+    ("stg_category_translation", "product_category_name_english"), ("order_review_latest", "order_id"),
+    ("order_date_bounds", "start_date"), ("order_date_bounds", "end_date"), ("fact_sales", "order_id"),
+    ("fact_sales", "seller_id"), ("fact_sales", "product_id"), ("fact_sales", "customer_id"),
+    ("fact_sales", "order_purchase_date_key"), ("dim_order", "order_id"), ("dim_payments", "order_id"),
+    ("dim_product", "product_id"), ("dim_customer", "customer_id"), ("dim_seller", "seller_id"),
+    ("dim_date", "date_key"), ("dim_geolocation", "zip_code_prefix"), ("fact_seller_month", "seller_id"),
+]
+_RELATIONSHIPS = [
+    ("fact_sales", "order_id", "dim_order", "order_id", "error"),
+    ("fact_sales", "order_id", "dim_payments", "order_id", "warn"),
+    ("fact_sales", "seller_id", "dim_seller", "seller_id", "error"),
+    ("fact_sales", "product_id", "dim_product", "product_id", "error"),
+    ("fact_sales", "customer_id", "dim_customer", "customer_id", "error"),
+    ("fact_sales", "order_purchase_date_key", "dim_date", "date_key", "error"),
+    ("dim_order", "order_id", "dim_payments", "order_id", "warn"),
+    ("dim_payments", "order_id", "dim_order", "order_id", "error"),
+    ("dim_seller", "seller_zip_code_prefix", "dim_geolocation", "zip_code_prefix", "warn"),
+    ("fact_seller_month", "seller_id", "dim_seller", "seller_id", "error"),
+]
+
+
+def _unique_rows(m: str, c: str) -> str:
+    return (f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
+            f"FROM ({MODEL_SQL[m]}) WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1")
+
+
+def _not_null_row(m: str, c: str) -> str:
+    return (f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+            f"FROM ({MODEL_SQL[m]})")
+
+
+def _relationship_row(child: str, c: str, parent: str, pc: str, sev: str) -> str:
+    return (f"SELECT '{child}' AS child, '{c}' AS column_name, '{parent}' AS parent, '{pc}' AS parent_column, "
+            f"'{sev}' AS severity, count(*) AS orphan_rows FROM ({MODEL_SQL[child]}) ch "
+            f"WHERE ch.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({MODEL_SQL[parent]}) pa WHERE pa.{pc} = ch.{c})")
+
+
+CHECK_UNIQUE_KEYS = "\nUNION ALL\n".join(_unique_rows(m, c) for m, c in _UNIQUE)
+CHECK_NOT_NULL = "\nUNION ALL\n".join(_not_null_row(m, c) for m, c in _NOT_NULL)
+CHECK_RELATIONSHIPS = "\nUNION ALL\n".join(_relationship_row(*r) for r in _RELATIONSHIPS)
+
+CHECK_DELIVERY_AFTER_PURCHASE = f"""
+SELECT order_id, order_purchase_timestamp, order_delivered_customer_date FROM ({STG_ORDERS})
+WHERE order_delivered_customer_date < order_purchase_timestamp
+"""
+
+CHECK_MONTHS_ACTIVE_POSITIVE = f"SELECT seller_id, months_active FROM ({DIM_SELLER}) WHERE months_active < 1"
+
+CHECK_NON_NEGATIVE_AMOUNTS = f"""
+SELECT 'fact_sales' AS source_table, order_id AS id, price, freight_value FROM ({FACT_SALES})
+WHERE price < 0 OR freight_value < 0
+UNION ALL
+SELECT 'dim_payments', order_id, payment_value, NULL FROM ({DIM_PAYMENTS}) WHERE payment_value < 0
+UNION ALL
+SELECT 'fact_seller_month', seller_id, revenue, NULL FROM ({FACT_SELLER_MONTH}) WHERE revenue < 0
+"""
+
+_STATUS = "CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END"
+
+QUALITY_REPORT = "SELECT *, " + _STATUS + " AS status FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{m}' AS model, 'unique' AS check_name, '{c}' AS column_name, CAST(NULL AS VARCHAR) AS target, "
+     f"'error' AS severity, (SELECT count(*) FROM ({_unique_rows(m, c)})) AS failures" for m, c in _UNIQUE]
+    + [f"SELECT model, 'not_null', column_name, NULL, 'error', null_rows FROM ({_not_null_row(m, c)})"
+       for m, c in _NOT_NULL]
+    + [f"SELECT child, 'relationship', column_name, parent, severity, orphan_rows FROM ({_relationship_row(*r)})"
+       for r in _RELATIONSHIPS]
+    + [f"SELECT 'custom', '{n}', NULL, NULL, 'error', (SELECT count(*) FROM ({q}))"
+       for n, q in (("check_delivery_after_purchase", CHECK_DELIVERY_AFTER_PURCHASE),
+                    ("check_months_active_positive", CHECK_MONTHS_ACTIVE_POSITIVE),
+                    ("check_non_negative_amounts", CHECK_NON_NEGATIVE_AMOUNTS))]
+) + "\n)"
+
+# Profiles of the raw tables ----------------------------------------------------------
+
+_RAW_COLUMNS = {
+    "shop_orders": [("order_id", "string"), ("customer_id", "string"), ("order_status", "string"),
+                    ("order_purchase_timestamp", "string"), ("order_approved_at", "string"),
+                    ("order_delivered_carrier_date", "string"), ("order_delivered_customer_date", "string"),
+                    ("order_estimated_delivery_date", "string")],
+    "shop_order_items": [("order_id", "string"), ("order_item_id", "bigint"), ("product_id", "string"),
+                         ("seller_id", "string"), ("shipping_limit_date", "string"), ("price", "double"),
+                         ("freight_value", "double")],
+    "shop_order_payments": [("order_id", "string"), ("payment_sequential", "bigint"), ("payment_type", "string"),
+                            ("payment_installments", "bigint"), ("payment_value", "double")],
+    "shop_order_reviews": [("review_id", "string"), ("order_id", "string"), ("review_score", "bigint"),
+                           ("review_comment_title", "string"), ("review_comment_message", "string"),
+                           ("review_creation_date", "string"), ("review_answer_timestamp", "string")],
+    "shop_customers": [("customer_id", "string"), ("customer_unique_id", "string"),
+                       ("customer_zip_code_prefix", "bigint"), ("customer_city", "string"),
+                       ("customer_state", "string")],
+    "shop_sellers": [("seller_id", "string"), ("seller_zip_code_prefix", "bigint"), ("seller_city", "string"),
+                     ("seller_state", "string")],
+    "shop_products": [("product_id", "string"), ("product_category_name", "string"),
+                      ("product_name_lenght", "double"), ("product_description_lenght", "double"),
+                      ("product_photos_qty", "double"), ("product_weight_g", "double"),
+                      ("product_length_cm", "double"), ("product_height_cm", "double"),
+                      ("product_width_cm", "double")],
+    "shop_geolocation": [("geolocation_zip_code_prefix", "bigint"), ("geolocation_lat", "double"),
+                         ("geolocation_lng", "double"), ("geolocation_city", "string"),
+                         ("geolocation_state", "string")],
+    "shop_category_names": [("product_category_name", "string"), ("product_category_name_english", "string")],
+}
+
+TABLE_INFO = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, {len(cols)} AS column_count, "
+    f"{i + 1} AS ordinal, '{c}' AS column_name, '{ty}' AS data_type"
+    for t, cols in _RAW_COLUMNS.items() for i, (c, ty) in enumerate(cols)
+)
+
+NULL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) AS row_count FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for c, _ in cols
+)
+
+NULL_FRACTIONS = f"""
+SELECT table_name, column_name, CASE WHEN row_count > 0 THEN nulls / row_count END AS null_fraction,
+       CASE WHEN row_count > 0 THEN nulls / row_count > 0.5 END AS mostly_empty
+FROM ({NULL_COUNTS})
+"""
+
+DESCRIBE_RAW_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for c, ty in cols if ty != "string"
+)
+
+_KEYS = [
+    ("shop_orders", ["order_id"]), ("shop_customers", ["customer_id"]), ("shop_products", ["product_id"]),
+    ("shop_sellers", ["seller_id"]), ("shop_category_names", ["product_category_name"]),
+    ("shop_order_items", ["order_id", "order_item_id"]), ("shop_order_payments", ["order_id", "payment_sequential"]),
+    ("shop_order_reviews", ["review_id"]), ("shop_order_reviews", ["review_id", "order_id"]),
+    ("shop_geolocation", ["geolocation_zip_code_prefix"]),
+]
+
+KEY_UNIQUENESS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{', '.join(k)}' AS key_columns, count(*) FILTER (WHERE n > 1) AS repeated_keys, "
+    f"count(*) FILTER (WHERE n > 1) = 0 AS is_unique FROM (SELECT count(*) AS n FROM {t} GROUP BY {', '.join(k)})"
+    for t, k in _KEYS
+)
+
+QUERY_SQL.update({
+    "monthly_activity": MONTHLY_ACTIVITY,
+    "decline_drivers": DECLINE_DRIVERS,
+    "seller_scorecard": SELLER_SCORECARD,
+    "reconcile_payments": RECONCILE_PAYMENTS,
+    "sales_by_category_month": SALES_BY_CATEGORY_MONTH,
+    "top_categories_by_revenue": TOP_CATEGORIES_BY_REVENUE,
+    "sales_by_customer_state": SALES_BY_CUSTOMER_STATE,
+    "sales_calendar_rollup": SALES_CALENDAR_ROLLUP,
+    "payment_mix_by_month": PAYMENT_MIX_BY_MONTH,
+    "review_score_by_category": REVIEW_SCORE_BY_CATEGORY,
+    "delivery_performance_by_state": DELIVERY_PERFORMANCE_BY_STATE,
+    "undelivered_orders": UNDELIVERED_ORDERS,
+    "carrier_bypassed_orders": CARRIER_BYPASSED_ORDERS,
+    "missing_dates_by_status": MISSING_DATES_BY_STATUS,
+    "heavily_split_payments": HEAVILY_SPLIT_PAYMENTS,
+    "uncategorised_products": UNCATEGORISED_PRODUCTS,
+    "untranslated_categories": UNTRANSLATED_CATEGORIES,
+    "sellers_without_geolocation": SELLERS_WITHOUT_GEOLOCATION,
+    "orders_without_payment": ORDERS_WITHOUT_PAYMENT,
+    "duplicate_review_rows": DUPLICATE_REVIEW_ROWS,
+    "order_status_counts": ORDER_STATUS_COUNTS,
+    "review_score_counts": REVIEW_SCORE_COUNTS,
+    "payment_type_counts": PAYMENT_TYPE_COUNTS,
+    "check_unique_keys": CHECK_UNIQUE_KEYS,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_relationships": CHECK_RELATIONSHIPS,
+    "check_delivery_after_purchase": CHECK_DELIVERY_AFTER_PURCHASE,
+    "check_months_active_positive": CHECK_MONTHS_ACTIVE_POSITIVE,
+    "check_non_negative_amounts": CHECK_NON_NEGATIVE_AMOUNTS,
+    "quality_report": QUALITY_REPORT,
+    "table_info": TABLE_INFO,
+    "null_counts": NULL_COUNTS,
+    "null_fractions": NULL_FRACTIONS,
+    "describe_raw_tables": DESCRIBE_RAW_TABLES,
+    "key_uniqueness": KEY_UNIQUENESS,
+})
