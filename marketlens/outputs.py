@@ -54,6 +54,9 @@ OUTPUT_DDL: dict[str, str] = {
 
 OUTPUT_DDL.update({
     "monthly_activity": "month_index int, active_sellers bigint, revenue double",
+    "bi_report_measures": ("year int, month int, orders bigint, items bigint, revenue double, freight_share double, "
+                           "avg_order_value double, active_sellers bigint, paid_value double, "
+                           "late_delivery_rate double, avg_review_score double"),
     "decline_drivers": ("seller_id string, revenue_risk_score double, orders bigint, delivered_orders bigint, "
                         "late_rate double, never_shipped_rate double, never_delivered_rate double, "
                         "avg_review_score double"),
