@@ -83,67 +83,86 @@ def plain_number_text(c: Column, integral: bool) -> Column:
     return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
 
 
-def profile(df: DataFrame, table: str) -> DataFrame:
-    """Minimal per-column profile: rows, NULLs, distinct values, zeros, negatives,
-    range (as text), text lengths and the most frequent value with its count.
-
-    The table is unpivoted to (column, text, number) triples and reduced to one
-    row per distinct value and column with map-side partial counting; every
-    statistic except the row and NULL counts comes from that reduced table.
-    Numbers are ranged in numeric order and texts in code-point order; the most
-    frequent value breaks ties toward the smallest value in that same order.
-    """
-    fields = df.schema.fields
+def _value_rows(df: DataFrame, table: str) -> DataFrame:
+    """One row per (row, column) of ``df``: table, column, kind flags, text and number."""
     triples = []
-    for f in fields:
+    for f in df.schema.fields:
         c = F.col(f.name)
         numeric = isinstance(f.dataType, NumericType)
-        is_text = isinstance(f.dataType, StringType)
         triples.append(F.struct(
+            F.lit(table).alias("table_name"),
             F.lit(f.name).alias("column_name"),
+            F.lit(numeric).alias("is_numeric"),
+            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
             (plain_number_text(c, isinstance(f.dataType, INTEGRAL)) if numeric else c.cast("string")).alias("text"),
             (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-            F.lit(numeric).alias("is_numeric"),
-            F.lit(is_text).alias("is_text"),
         ))
-    long = df.select(F.inline(F.array(*triples))).filter(F.col("text").isNotNull())
-    values = long.groupBy("column_name", "is_numeric", "is_text", "num", "text").agg(
+    return df.select(F.inline(F.array(*triples)))
+
+
+def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
+    """Minimal per-column profile of several tables: rows, NULLs, distinct values,
+    zeros, negatives, range (as text), text lengths and the most frequent value.
+
+    All tables are unpivoted into one stream of (table, column, value) rows and
+    reduced to one row per distinct value and column, with map-side partial
+    counting; every statistic comes from that reduced table in a second
+    aggregate. Two shuffles in total, whatever the number of tables and
+    columns. Numbers are ranged in numeric order and texts in code-point order;
+    the most frequent value breaks ties toward the smallest value in that
+    order. Columns of empty tables still get a row, from the declared schema.
+    """
+    values = None
+    columns = []
+    for table, df in frames.items():
+        v = _value_rows(df, table)
+        values = v if values is None else values.unionByName(v)
+        columns += [(table, f.name, isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType))
+                    for f in df.schema.fields]
+    counted = values.groupBy("table_name", "column_name", "is_numeric", "is_text", "num", "text").agg(
         F.count(F.lit(1)).alias("cnt"))
+    present = F.col("text").isNotNull()
     order = F.when(
         F.col("is_numeric"), F.struct(F.col("num").alias("n"), F.lit(None).cast("string").alias("t"))
     ).otherwise(F.struct(F.lit(None).cast("double").alias("n"), F.col("text").alias("t")))
-    top_order = F.struct((-F.col("cnt")).alias("neg"), order.alias("o"))
-    stats = values.groupBy("column_name").agg(
-        F.first("is_numeric").alias("is_numeric"),
-        F.first("is_text").alias("is_text"),
-        F.count(F.lit(1)).alias("distinct_values"),
+    # Most frequent first, then the smallest value; absent values rank last.
+    top_order = F.struct((~present).alias("absent"), (-F.col("cnt")).alias("neg"), order.alias("o"))
+    stats = counted.groupBy("table_name", "column_name").agg(
+        F.sum("cnt").alias("rows"),
+        F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("nulls"),
+        F.count("text").alias("distinct_values"),
         F.sum(F.when(F.col("num") == 0, F.col("cnt")).otherwise(0)).alias("zeros"),
         F.sum(F.when(F.col("num") < 0, F.col("cnt")).otherwise(0)).alias("negatives"),
-        F.min_by("text", order).alias("min_value"),
-        F.max_by("text", order).alias("max_value"),
+        F.min_by("text", F.when(present, order)).alias("min_value"),
+        F.max_by("text", F.when(present, order)).alias("max_value"),
         F.min(F.length("text")).alias("min_length"),
         F.max(F.length("text")).alias("max_length"),
         F.min_by(F.struct("text", "cnt"), top_order).alias("top"),
     )
-    counts = null_summary(df, table).select("column_name", "nulls", F.col("row_count").alias("rows"))
-    kinds = {f.name: (isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType)) for f in fields}
-    numeric_names = [n for n, (num, _) in kinds.items() if num]
-    text_names = [n for n, (_, txt) in kinds.items() if txt]
-    is_num = F.col("column_name").isin(numeric_names) if numeric_names else F.lit(False)
-    is_txt = F.col("column_name").isin(text_names) if text_names else F.lit(False)
-    joined = counts.join(stats.drop("is_numeric", "is_text"), "column_name", "left")
-    return joined.select(
-        F.lit(table).alias("table_name"), "column_name", "rows", "nulls",
-        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+    spark = next(iter(frames.values())).sparkSession
+    declared = F.broadcast(spark.createDataFrame(
+        columns, "table_name string, column_name string, is_numeric boolean, is_text boolean"))
+    is_num, is_txt = F.col("is_numeric"), F.col("is_text")
+    return declared.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         F.when(is_num, F.coalesce("zeros", F.lit(0))).cast("bigint").alias("zeros"),
         F.when(is_num, F.coalesce("negatives", F.lit(0))).cast("bigint").alias("negatives"),
         "min_value", "max_value",
         F.when(is_txt, F.col("min_length")).cast("int").alias("min_length"),
         F.when(is_txt, F.col("max_length")).cast("int").alias("max_length"),
-        F.col("top.text").alias("top_value"), F.col("top.cnt").alias("top_count"),
+        F.col("top.text").alias("top_value"),
+        F.when(F.col("top.text").isNotNull(), F.col("top.cnt")).cast("bigint").alias("top_count"),
     )
 
 
+def profile(df: DataFrame, table: str) -> DataFrame:
+    """Minimal per-column profile of one table (see :func:`profile_tables`)."""
+    return profile_tables({table: df})
+
+
 def approx_profile(df: DataFrame, table: str, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Exact rows and NULLs; estimated distinct count (HyperLogLog++) and approximate
     median of numeric columns (rank error at most 1/``accuracy`` of the count).

@@ -72,7 +72,7 @@ def key_uniqueness(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Minimal exact column profile of every raw table."""
-    return _union([prof.profile(raw[t], t) for t in RAW_TABLES])
+    return prof.profile_tables({t: raw[t] for t in RAW_TABLES})
 
 
 def approx_column_profile(raw: Mapping[str, DataFrame], rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.checks import null_counts, orphans, repeated_values
+from marketlens.operators.checks import null_counts
 from marketlens.plans.model import MarketModel
 
 # (model, column) pairs whose non-NULL values must not repeat.
@@ -89,13 +89,45 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _checks_frame(model: MarketModel, rows: list[tuple], ddl: str) -> DataFrame:
+    """The (fixed, small) list of declared checks as a DataFrame."""
+    any_model = model.get("stg_orders")
+    return any_model.sparkSession.createDataFrame(rows, ddl)
+
+
+def _model_keys(model: MarketModel, pairs, tag_of) -> DataFrame:
+    """One row per (check, key value) over all models, each model scanned once.
+
+    Checks on several columns of one model are emitted from a single pass with
+    ``inline``; keys are compared as text, which preserves equality of integers.
+    """
+    by_model: dict[str, list[tuple]] = {}
+    for i, pair in enumerate(pairs):
+        by_model.setdefault(pair[0], []).append((tag_of(i, pair), pair[1]))
+    frames = []
+    for m, cols in by_model.items():
+        structs = [F.struct(F.lit(tag).alias("check_id"), F.col(c).cast("string").alias("key_value"))
+                   for tag, c in cols]
+        frames.append(model.get(m).select(F.inline(F.array(*structs))))
+    return _union(frames)
+
+
+def _repeated(model: MarketModel) -> DataFrame:
+    keys = _model_keys(model, UNIQUE_CHECKS, lambda i, _: i).filter(F.col("key_value").isNotNull())
+    return keys.groupBy("check_id", "key_value").agg(F.count(F.lit(1)).alias("occurrences")).filter(
+        F.col("occurrences") > 1)
+
+
 def check_unique_keys(model: MarketModel) -> DataFrame:
-    """Every repeated non-NULL key value: model, column_name, key_value, occurrences."""
-    return _union([
-        repeated_values(model.get(m), c).select(
-            F.lit(m).alias("model"), F.lit(c).alias("column_name"), "key_value", "occurrences")
-        for m, c in UNIQUE_CHECKS
-    ])
+    """Every repeated non-NULL key value: model, column_name, key_value, occurrences.
+
+    All sixteen checks are one aggregate over the union of the checked key
+    columns, with a map-side partial count, so a value repeated across many
+    rows is reduced before the shuffle.
+    """
+    names = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
+                                      "check_id int, model string, column_name string"))
+    return _repeated(model).join(names, "check_id").select("model", "column_name", "key_value", "occurrences")
 
 
 def check_not_null(model: MarketModel) -> DataFrame:
@@ -113,16 +145,32 @@ def check_not_null(model: MarketModel) -> DataFrame:
 
 
 def check_relationships(model: MarketModel) -> DataFrame:
-    """Orphan counts of the declared links between marts."""
-    return _union([
-        orphans(model.get(child), col, model.get(parent), pcol)
-        .agg(F.count(F.lit(1)).alias("orphan_rows"))
-        .select(
-            F.lit(child).alias("child"), F.lit(col).alias("column_name"), F.lit(parent).alias("parent"),
-            F.lit(pcol).alias("parent_column"), F.lit(sev).alias("severity"), "orphan_rows",
-        )
-        for child, col, parent, pcol, sev in RELATIONSHIP_CHECKS
-    ])
+    """Orphan counts of the declared links between marts.
+
+    All ten links are evaluated by one aggregate: child keys (tagged with their
+    check) and parent keys (tagged with every check that uses that parent) are
+    grouped by (check, key); a group with child rows and no parent row holds
+    orphans. Child rows pre-combine per key on the map side, so a key shared by
+    a large share of the fact table crosses the shuffle as one partial count
+    per task, and each model is scanned once for all of its checks.
+    """
+    child_pairs = [(c, col) for c, col, _, _, _ in RELATIONSHIP_CHECKS]
+    parent_pairs = [(p, pcol) for _, _, p, pcol, _ in RELATIONSHIP_CHECKS]
+    children = _model_keys(model, child_pairs, lambda i, _: i).filter(F.col("key_value").isNotNull()).select(
+        "check_id", "key_value", F.lit(1).alias("child_rows"), F.lit(0).alias("parent_rows"))
+    parents = _model_keys(model, parent_pairs, lambda i, _: i).filter(F.col("key_value").isNotNull()).select(
+        "check_id", "key_value", F.lit(0).alias("child_rows"), F.lit(1).alias("parent_rows"))
+    per_key = children.unionByName(parents).groupBy("check_id", "key_value").agg(
+        F.sum("child_rows").alias("child_rows"), F.sum("parent_rows").alias("parent_rows"))
+    orphans_per_check = per_key.filter(F.col("parent_rows") == 0).groupBy("check_id").agg(
+        F.sum("child_rows").alias("orphan_rows"))
+    checks = F.broadcast(_checks_frame(
+        model, [(i, *r) for i, r in enumerate(RELATIONSHIP_CHECKS)],
+        "check_id int, child string, column_name string, parent string, parent_column string, severity string"))
+    return checks.join(orphans_per_check, "check_id", "left").select(
+        "child", "column_name", "parent", "parent_column", "severity",
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
 
 
 def check_delivery_after_purchase(stg_orders: DataFrame) -> DataFrame:
@@ -173,12 +221,13 @@ def _status(failures: F.Column, severity: F.Column) -> F.Column:
 def quality_report(model: MarketModel) -> DataFrame:
     """All 57 checks with failures and status ('pass', 'warn' or 'fail')."""
     cols = ["model", "check_name", "column_name", "target", "severity", "failures"]
-    unique = _union([
-        repeated_values(model.get(m), c).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(m).alias("model"), F.lit("unique").alias("check_name"), F.lit(c).alias("column_name"),
-            F.lit(None).cast("string").alias("target"), F.lit("error").alias("severity"), "failures")
-        for m, c in UNIQUE_CHECKS
-    ])
+    checks = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
+                                       "check_id int, model string, column_name string"))
+    repeated = _repeated(model).groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
+    unique = checks.join(repeated, "check_id", "left").select(
+        "model", F.lit("unique").alias("check_name"), "column_name",
+        F.lit(None).cast("string").alias("target"), F.lit("error").alias("severity"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
     not_null = check_not_null(model).select(
         "model", F.lit("not_null").alias("check_name"), "column_name",
         F.lit(None).cast("string").alias("target"), F.lit("error").alias("severity"),
