@@ -75,16 +75,16 @@ def orders_without_payment(orders: DataFrame, payments: DataFrame, items: DataFr
         "order_id", "order_status", F.coalesce("items", F.lit(0)).alias("items"), "items_total")
 
 
-def duplicate_review_rows(reviews: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     """Every review row whose review_id occurs more than once (NULL ids equal), all columns.
 
     Repeated IDs are found by a pre-aggregated count, then rows are matched back
-    with a NULL-safe semi join. The ID set is broadcast only when provably small;
-    otherwise the join shuffles and adaptive execution splits a hot ID.
+    with a NULL-safe semi join. Adaptive execution measures the repeated-ID set
+    after its shuffle and broadcasts it when small; otherwise the join stays a
+    shuffle join and a hot ID is split by skew handling.
     """
     repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n")).filter(
         F.col("_n") > 1).select(F.col("review_id").alias("_rid"))
-    repeated = broadcast_if_small(repeated, max_broadcast_ids)
     return reviews.join(repeated, reviews["review_id"].eqNullSafe(F.col("_rid")), "left_semi")
 
 

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.checks import null_counts
 from marketlens.plans.model import MarketModel
 
 # (model, column) pairs whose non-NULL values must not repeat.
@@ -133,15 +132,24 @@ def check_unique_keys(model: MarketModel) -> DataFrame:
 def check_not_null(model: MarketModel) -> DataFrame:
     """NULL counts of the declared not-null columns: model, column_name, null_rows.
 
-    Columns of one model are counted in a single pass over it.
+    Each model is scanned once for all of its checked columns, emitting one
+    (check, is NULL) pair per column; a single aggregate then counts NULLs for
+    all 28 checks, pre-summing on the map side.
     """
-    by_model: dict[str, list[str]] = {}
-    for m, c in NOT_NULL_CHECKS:
-        by_model.setdefault(m, []).append(c)
-    return _union([
-        null_counts(model.get(m), cols).select(F.lit(m).alias("model"), "column_name", "null_rows")
+    by_model: dict[str, list[tuple[int, str]]] = {}
+    for i, (m, c) in enumerate(NOT_NULL_CHECKS):
+        by_model.setdefault(m, []).append((i, c))
+    flags = _union([
+        model.get(m).select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("check_id"), F.col(c).isNull().cast("int").alias("is_null")) for i, c in cols
+        ])))
         for m, cols in by_model.items()
     ])
+    counts = flags.groupBy("check_id").agg(F.sum("is_null").alias("null_rows"))
+    checks = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(NOT_NULL_CHECKS)],
+                                       "check_id int, model string, column_name string"))
+    return checks.join(counts, "check_id", "left").select(
+        "model", "column_name", F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"))
 
 
 def check_relationships(model: MarketModel) -> DataFrame:

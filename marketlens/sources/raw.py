@@ -14,14 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 
 
-def raw_table_path(root: str, table: str) -> str:
-    """Location of one raw table under a folder of Parquet tables."""
-    return f"{root.rstrip('/')}/{table}.parquet"
+# Tables whose free text may hold quoted line breaks; only these are read as
+# multi-line CSV, since a multi-line file cannot be split across tasks.
+MULTILINE_CSV_TABLES = ("shop_order_reviews",)
 
 
-def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one raw table from a folder of Parquet tables with its declared schema."""
-    return spark.read.schema(raw_schema(table)).parquet(raw_table_path(root, table))
+def raw_table_path(root: str, table: str, fmt: str = "parquet") -> str:
+    """Location of one raw table (a file or a folder of parts) under ``root``."""
+    return f"{root.rstrip('/')}/{table}.{fmt}"
+
+
+def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema, from Parquet or from CSV with a header.
+
+    CSV follows RFC 4180 quoting (doubled quotes inside quoted fields); an empty
+    unquoted field is NULL. Numbers are parsed by the schema, so zip prefixes
+    lose leading zeros as declared.
+    """
+    reader = spark.read.schema(raw_schema(table))
+    if fmt == "parquet":
+        return reader.parquet(raw_table_path(root, table))
+    if fmt == "csv":
+        return reader.options(
+            header="true", quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8",
+            multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
+        ).csv(raw_table_path(root, table, "csv"))
+    raise ValueError(f"unsupported raw format: {fmt}")
 
 
 class RawTables(Mapping[str, DataFrame]):
@@ -41,6 +59,11 @@ class RawTables(Mapping[str, DataFrame]):
     def from_folder(cls, spark: SparkSession, root: str) -> RawTables:
         return cls(loader=lambda name: read_raw_table(spark, root, name))
 
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, root: str) -> RawTables:
+        """Raw tables as ``<root>/<table>.csv`` files or folders; other files are ignored."""
+        return cls(loader=lambda name: read_raw_table(spark, root, name, "csv"))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> RawTables:
         return cls(loader=lambda name: spark.table(f"{database}.{name}"))

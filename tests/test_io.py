@@ -174,3 +174,23 @@ def test_single_file_table_streams(spark, sf001, scratch_dir):
     df = streams.stream_order_items_staging(spark, sf001, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "c"))
     assert df.count() == spark.read.schema(raw_schema("shop_order_items")).parquet(
         os.path.join(sf001, "shop_order_items.parquet")).count()
+
+
+def test_csv_raw_tables_keep_awkward_text(spark, scratch_dir):
+    # Made-up rows for the test: quoted comma, doubled quote, embedded line break, accents and a zip with a
+    # leading zero; a stray text file sits beside the tables.
+    reviews = ('review_id,order_id,review_score,review_comment_title,review_comment_message,'
+               'review_creation_date,review_answer_timestamp\n'
+               'r1,o1,5,"Ótimo, muito bom","disse ""obrigado""\ne voltou",2021-01-01 00:00:00,2021-01-02 10:00:00\n'
+               'r2,o2,1,,,2021-01-03 00:00:00,\n')
+    sellers = "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,são paulo ,SP\n"
+    for name, text in (("shop_order_reviews.csv", reviews), ("shop_sellers.csv", sellers), ("notes.txt", "x")):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    raw = RawTables.from_csv_folder(spark, scratch_dir)
+    rv = {r["review_id"]: r for r in raw["shop_order_reviews"].collect()}
+    assert rv["r1"]["review_comment_title"] == "Ótimo, muito bom"
+    assert rv["r1"]["review_comment_message"] == 'disse "obrigado"\ne voltou'
+    assert rv["r2"]["review_comment_message"] is None and rv["r2"]["review_answer_timestamp"] is None
+    s = raw["shop_sellers"].first()
+    assert (s["seller_zip_code_prefix"], s["seller_city"]) == (1037, "são paulo ")
