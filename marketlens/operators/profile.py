@@ -74,11 +74,17 @@ def null_summary(df: DataFrame, table: str) -> DataFrame:
 
 
 def plain_number_text(c: Column, integral: bool) -> Column:
-    """A number as text in plain decimal form (no exponent): 1.0E7 becomes 10000000.0."""
+    """A number as text in plain decimal form: the shortest round-trip digits, no exponent.
+
+    Spark writes doubles from 1e7 up, and below 1e-3, in exponent form
+    (1.23456789E7); those are rewritten through an exact decimal of that same
+    shortest text, so no binary-expansion digits appear (12345678.9, not
+    12345678.900000000372...). A whole number keeps one decimal (10000000.0).
+    """
     if integral:
         return c.cast("string")
     s = c.cast("string")
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
 

@@ -646,3 +646,30 @@ QUERY_SQL.update({
     "describe_raw_tables": DESCRIBE_RAW_TABLES,
     "key_uniqueness": KEY_UNIQUENESS,
 })
+
+
+def _profile_column(t: str, c: str, ty: str) -> str:
+    numeric = ty != "string"
+    zeros = f"(SELECT count(*) FROM v WHERE x = 0)" if numeric else "CAST(NULL AS BIGINT)"
+    negatives = f"(SELECT count(*) FROM v WHERE x < 0)" if numeric else "CAST(NULL AS BIGINT)"
+    lengths = ("CAST(NULL AS INTEGER), CAST(NULL AS INTEGER)" if numeric else
+               "(SELECT CAST(min(length(x)) AS INTEGER) FROM v), (SELECT CAST(max(length(x)) AS INTEGER) FROM v)")
+    return f"""
+SELECT * FROM (
+  WITH v AS (SELECT {c} AS x FROM {t}),
+  c AS (SELECT x, count(*) AS n FROM v WHERE x IS NOT NULL GROUP BY x),
+  top AS (SELECT x, n FROM c ORDER BY n DESC, x ASC LIMIT 1)
+  SELECT '{t}' AS table_name, '{c}' AS column_name, (SELECT count(*) FROM v) AS rows,
+         (SELECT count(*) FROM v WHERE x IS NULL) AS nulls, (SELECT count(*) FROM c) AS distinct_values,
+         {zeros} AS zeros, {negatives} AS negatives,
+         (SELECT CAST(min(x) AS VARCHAR) FROM v) AS min_value, (SELECT CAST(max(x) AS VARCHAR) FROM v) AS max_value,
+         {lengths},
+         (SELECT CAST(x AS VARCHAR) FROM top) AS top_value, (SELECT n FROM top) AS top_count
+)"""
+
+
+# Numbers print in DuckDB's shortest plain form (58.9, 100.0, 10000000.0); texts compare in code-point order.
+PROFILE_COLUMNS = "\nUNION ALL\n".join(
+    _profile_column(t, c, ty) for t, cols in _RAW_COLUMNS.items() for c, ty in cols)
+
+QUERY_SQL["profile_columns"] = PROFILE_COLUMNS

@@ -127,3 +127,12 @@ def test_fact_sized_plans_never_gather_to_one_partition(spark, sf001, name, caps
     if "SinglePartition" in plan:
         assert "Subquery" in plan
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("value,text", [
+    (58.9, "58.9"), (100.0, "100.0"), (1.0e7, "10000000.0"), (12345678.9, "12345678.9"),
+    (0.0001, "0.0001"), (-2.5e-5, "-0.000025"), (0.001, "0.001"), (123456.789, "123456.789")])
+def test_plain_number_text(spark, value, text):
+    from marketlens.operators.profile import plain_number_text
+    df = spark.createDataFrame([(value,)], "x double")
+    assert df.select(plain_number_text(F.col("x"), integral=False)).first()[0] == text
