@@ -1,0 +1,54 @@
+"""Property tests of the revenue trend against a NumPy least-squares fit."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from marketlens.operators.trend import series_trend
+
+periods = st.lists(st.integers(min_value=0, max_value=30), min_size=0, max_size=25, unique=True)
+values = st.one_of(st.none(), st.floats(min_value=-1e4, max_value=1e6, allow_nan=False))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_trend_matches_numpy(spark, data):
+    months = data.draw(periods)
+    rows = [("k", m, data.draw(values)) for m in months]
+    got = series_trend(spark.createDataFrame(rows, "key string, period int, value double"),
+                       "key", "period", "value", band=(4, 23), min_periods=12).collect()
+    if not rows:
+        assert got == []
+        return
+    (r,) = got
+    assert r["periods_active"] == len(months)
+    pts = [(m, v) for _, m, v in rows if 4 <= m <= 23 and v is not None]
+    assert r["n"] == len(pts)
+    if len(pts) >= 2:
+        x = np.array([p[0] for p in pts], dtype=float)
+        y = np.array([p[1] for p in pts], dtype=float)
+        slope = np.polyfit(x, y, 1)[0]
+        assert math.isclose(r["slope"], slope, rel_tol=1e-6, abs_tol=1e-6)
+        mean = y.mean()
+        if len(pts) >= 12 and mean > 0:
+            assert math.isclose(r["score"], slope / mean, rel_tol=1e-6, abs_tol=1e-9)
+        else:
+            assert r["score"] is None
+    else:
+        assert r["slope"] is None and r["score"] is None
+
+
+def test_top_row_per_key_keeps_first_row(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.selection import first_by, top_row_per_key
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("b", None, "z"), ("b", 2, "w")],
+                               "k string, o int, v string")
+    top = {r["k"]: r["v"] for r in top_row_per_key(df, ["k"], [F.col("o").asc_nulls_last()]).collect()}
+    assert top == {"a": "y", "b": "w"}
+    first = {r["k"]: r["v"] for r in first_by(df, ["k"], ["o"], ["v"]).collect()}
+    assert first == top
