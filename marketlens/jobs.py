@@ -207,6 +207,17 @@ def bi_report_measures(spark: SparkSession, root: str) -> DataFrame:
     return reports.bi_report_measures(m.fact_sales, m.dim_order, m.dim_payments)
 
 
+def category_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue trend score per English category."""
+    m = _model(spark, root)
+    return reports.category_revenue_trend(m.fact_sales, m.dim_product, m.order_date_bounds)
+
+
+def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-sale cohort of sellers still selling k months later."""
+    return reports.seller_cohort_retention(_model(spark, root).fact_seller_month)
+
+
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days and lateness per customer state."""
     m = _model(spark, root)

@@ -54,6 +54,10 @@ OUTPUT_DDL: dict[str, str] = {
 
 OUTPUT_DDL.update({
     "monthly_activity": "month_index int, active_sellers bigint, revenue double",
+    "category_revenue_trend": ("category string, months_active bigint, n bigint, mean_revenue double, slope double, "
+                               "revenue_risk_score double"),
+    "seller_cohort_retention": ("cohort_month int, months_since_first int, active_sellers bigint, cohort_size bigint, "
+                                "retention double"),
     "bi_report_measures": ("year int, month int, orders bigint, items bigint, revenue double, freight_share double, "
                            "avg_order_value double, active_sellers bigint, paid_value double, "
                            "late_delivery_rate double, avg_review_score double"),

@@ -673,3 +673,36 @@ PROFILE_COLUMNS = "\nUNION ALL\n".join(
     _profile_column(t, c, ty) for t, cols in _RAW_COLUMNS.items() for c, ty in cols)
 
 QUERY_SQL["profile_columns"] = PROFILE_COLUMNS
+
+CATEGORY_REVENUE_TREND = _with_marts("""
+, b AS (SELECT min(order_purchase_timestamp) AS s FROM stg_orders),
+monthly AS (
+  SELECT d.product_category_name_english AS category,
+         CAST(12 * (f.order_purchase_date_key // 10000 - year(b.s))
+              + f.order_purchase_date_key // 100 % 100 - month(b.s) AS INTEGER) AS month_index,
+         sum(f.total_cost) AS revenue
+  FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id CROSS JOIN b
+  GROUP BY 1, 2),
+fit AS (
+  SELECT category, count(*) AS n, avg(revenue) AS mean_revenue,
+         CASE WHEN count(*) >= 2 THEN regr_slope(revenue, month_index) END AS slope
+  FROM monthly WHERE month_index BETWEEN 4 AND 23 AND revenue IS NOT NULL GROUP BY 1),
+active AS (SELECT category, count(month_index) AS months_active FROM monthly GROUP BY 1)
+SELECT a.category, a.months_active, coalesce(f.n, 0) AS n, f.mean_revenue, f.slope,
+       CASE WHEN f.n >= 12 AND f.mean_revenue > 0 THEN f.slope / f.mean_revenue END AS revenue_risk_score
+FROM active a LEFT JOIN fit f ON a.category IS NOT DISTINCT FROM f.category
+""")
+
+SELLER_COHORT_RETENTION = f"""
+WITH fsm AS (SELECT seller_id, month_index FROM ({FACT_SELLER_MONTH})
+             WHERE month_index IS NOT NULL AND seller_id IS NOT NULL),
+first AS (SELECT seller_id, min(month_index) AS cohort_month FROM fsm GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT f.cohort_month, CAST(m.month_index - f.cohort_month AS INTEGER) AS months_since_first,
+       count(*) AS active_sellers, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM fsm m JOIN first f ON m.seller_id = f.seller_id JOIN sizes s ON f.cohort_month = s.cohort_month
+GROUP BY f.cohort_month, m.month_index - f.cohort_month, s.cohort_size
+"""
+
+QUERY_SQL["category_revenue_trend"] = CATEGORY_REVENUE_TREND
+QUERY_SQL["seller_cohort_retention"] = SELLER_COHORT_RETENTION

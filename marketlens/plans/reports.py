@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import month_of_key, year_of_key
+from marketlens.functions.dates import month_of_key, months_since, year_of_key
 from marketlens.operators.ranking import global_row_number
+from marketlens.plans.marts import calendar_origin_key
+from marketlens.operators.trend import DEFAULT_BAND, DEFAULT_MIN_PERIODS, series_trend
 
 
 def at_risk_sellers(dim_seller: DataFrame, k: int = 10) -> DataFrame:
@@ -253,3 +255,45 @@ def bi_report_measures(fact_sales: DataFrame, dim_order: DataFrame, dim_payments
     return page.join(sellers, ["year", "month"], "left").select(
         "year", "month", "orders", "items", "revenue", "freight_share", "avg_order_value", "active_sellers",
         "paid_value", "late_delivery_rate", "avg_review_score")
+
+
+def category_revenue_trend(fact_sales: DataFrame, dim_product: DataFrame, bounds: DataFrame,
+                           band: tuple[int, int] = DEFAULT_BAND,
+                           min_periods: int = DEFAULT_MIN_PERIODS) -> DataFrame:
+    """The revenue trend score of each English category, on the same month index as sellers.
+
+    Tells whether a declining seller sits in a declining category. Monthly
+    revenue per category is pre-summed on the map side, then fitted with the
+    same least-squares rule as sellers (observed months of the band only).
+    """
+    origin = calendar_origin_key(bounds)
+    key = F.col("order_purchase_date_key")
+    month_index = months_since(year_of_key(key), month_of_key(key), year_of_key(origin), month_of_key(origin))
+    cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+    monthly = fact_sales.join(cats, "product_id", "left").groupBy("category", month_index.alias("month_index")).agg(
+        F.sum("total_cost").alias("revenue"))
+    return series_trend(monthly, "category", "month_index", "revenue", band, min_periods).select(
+        "category", F.col("periods_active").alias("months_active"), "n",
+        F.col("mean_value").alias("mean_revenue"), "slope", F.col("score").alias("revenue_risk_score"))
+
+
+def seller_cohort_retention(seller_month: DataFrame) -> DataFrame:
+    """Share of each first-sale cohort still selling k months later.
+
+    A seller's cohort is the first dated month with a sale. For every cohort and
+    k, ``active_sellers`` counts cohort members with a sale in month cohort + k,
+    and ``retention`` divides by the cohort size. Two aggregates over the
+    (seller, month) series and one join on seller; nothing is expanded per pair
+    of months.
+    """
+    dated = seller_month.filter(F.col("month_index").isNotNull() & F.col("seller_id").isNotNull()).select(
+        "seller_id", "month_index")
+    first = dated.groupBy("seller_id").agg(F.min("month_index").alias("cohort_month"))
+    activity = dated.join(first, "seller_id").groupBy(
+        "cohort_month", (F.col("month_index") - F.col("cohort_month")).alias("months_since_first")
+    ).agg(F.count(F.lit(1)).alias("active_sellers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return activity.join(sizes, "cohort_month").select(
+        "cohort_month", F.col("months_since_first").cast("int").alias("months_since_first"),
+        "active_sellers", "cohort_size",
+        (F.col("active_sellers") / F.col("cohort_size")).alias("retention"))
