@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import days_between
+from marketlens.operators.checks import duplicate_rows
 from marketlens.operators.joins import broadcast_if_small
 
 
@@ -83,9 +84,7 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     after its shuffle and broadcasts it when small; otherwise the join stays a
     shuffle join and a hot ID is split by skew handling.
     """
-    repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n")).filter(
-        F.col("_n") > 1).select(F.col("review_id").alias("_rid"))
-    return reviews.join(repeated, reviews["review_id"].eqNullSafe(F.col("_rid")), "left_semi")
+    return duplicate_rows(reviews, ["review_id"])
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.ranking import cut_lineage
 from marketlens.operators.trend import DEFAULT_BAND, DEFAULT_MIN_PERIODS
 from marketlens.plans import intermediate, marts, staging
 from marketlens.sources.raw import RawTables
@@ -162,6 +163,19 @@ class MarketModel:
     def dim_geolocation(self) -> DataFrame:
         return marts.dim_geolocation(self.stg_geolocation)
 
+    def materialize(self, names: tuple[str, ...]) -> MarketModel:
+        """Compute the named models once and have every dependant read the result.
+
+        Each is written to the session's reliable checkpoint folder in the order
+        given (list upstream models first), which cuts its lineage: later
+        models and any number of checks then scan the stored rows instead of
+        re-running joins and shuffles, and a lost executor costs a re-read, not
+        a recomputation.
+        """
+        for name in names:
+            self.__dict__[name] = cut_lineage(self.get(name))
+        return self
+
     def marts(self) -> dict[str, DataFrame]:
         """The nine marts by name."""
         return {name: self.get(name) for name in marts.MART_NAMES}

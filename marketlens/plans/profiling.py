@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators import profile as prof
-from marketlens.operators.checks import repeated_key_count
+from marketlens.operators.checks import repeated_key_counts
 from marketlens.sources.schemas import RAW_KEYS, RAW_TABLES
 
 
@@ -60,14 +60,18 @@ def null_fractions(raw: Mapping[str, DataFrame], threshold: float = 0.5) -> Data
 
 
 def key_uniqueness(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Whether each declared key of the raw tables never repeats (NULLs compare equal)."""
-    return _union([
-        repeated_key_count(raw[t], cols).select(
-            F.lit(t).alias("table_name"), F.lit(", ".join(cols)).alias("key_columns"),
-            "repeated_keys", (F.col("repeated_keys") == 0).alias("is_unique"),
-        )
-        for t, cols in RAW_KEYS
-    ])
+    """Whether each declared key of the raw tables never repeats (NULLs compare equal).
+
+    One aggregate checks all ten keys; an empty table is unique.
+    """
+    spark = raw[RAW_TABLES[0]].sparkSession
+    declared = F.broadcast(spark.createDataFrame(
+        [(i, t, ", ".join(cols)) for i, (t, cols) in enumerate(RAW_KEYS)],
+        "key_id int, table_name string, key_columns string"))
+    counts = repeated_key_counts({t: raw[t] for t, _ in RAW_KEYS}, RAW_KEYS)
+    repeated = F.coalesce(F.col("repeated_keys"), F.lit(0)).cast("bigint")
+    return declared.join(counts, "key_id", "left").select(
+        "table_name", "key_columns", repeated.alias("repeated_keys"), (repeated == 0).alias("is_unique"))
 
 
 def profile_columns(raw: Mapping[str, DataFrame]) -> DataFrame:

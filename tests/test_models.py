@@ -12,8 +12,6 @@ from marketlens.plans.model import MarketModel
 from marketlens.sources.raw import RawTables
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 
-ORDER = "order_id, customer_id, order_status, ts, ap, car, dlv, est"
-
 
 def raw(spark, **rows):
     """Raw tables from row lists; tables not given are empty."""
@@ -212,3 +210,19 @@ def test_quality_report_has_57_checks_and_fails_on_orphans(spark):
     assert status[("fact_sales", "relationship", "order_id", "dim_order")] == "fail"
     assert status[("fact_sales", "relationship", "order_id", "dim_payments")] == "warn"
     assert status[("stg_orders", "unique", "order_id", None)] == "pass"
+
+
+def test_duplicate_rows_keeps_every_copy(spark):
+    from marketlens.operators.checks import duplicate_rows
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 2), ("c", None)],
+                               "k string, v int")
+    assert sorted(map(tuple, duplicate_rows(df, ["k"]).collect()), key=str) == sorted(
+        [("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 2)], key=str)
+    assert sorted(map(tuple, duplicate_rows(df, ["k", "v"]).collect())) == [("a", 1), ("a", 1)]
+
+
+def test_materialized_model_gives_the_same_report(spark, sf001):
+    plain = quality.quality_report(MarketModel.from_folder(spark, sf001)).collect()
+    stored = quality.quality_report(MarketModel.from_folder(spark, sf001).materialize(
+        ("fact_sales", "fact_seller_month", "dim_seller", "dim_order", "dim_payments"))).collect()
+    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, stored), key=str)
