@@ -15,12 +15,27 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import invalid_timestamp_text
 from marketlens.sources.raw import raw_table_path, read_raw_table
-from marketlens.sources.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
+from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
 from marketlens.sources.storage import store_table, stored_table, table_fingerprint
 
 RAW_DATABASE = "marketlens_raw"
 QUARANTINE_SUFFIX = "_quarantine"
 
+# Order-keyed tables are stored bucketed by order_id: the items-orders join and
+# the per-order aggregates of payments and reviews then read co-partitioned
+# files instead of shuffling the largest tables.
+BUCKET_COLUMN = {
+    "shop_orders": "order_id",
+    "shop_order_items": "order_id",
+    "shop_order_payments": "order_id",
+    "shop_order_reviews": "order_id",
+}
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition, so bucketed and shuffled sides line up."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def quarantine_condition(table: str) -> Column:
     """True for rows of ``table`` holding invalid, non-NULL timestamp text."""
@@ -35,30 +50,32 @@ def split_valid(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
-              location_root: str | None) -> tuple[int, int]:
+              location_root: str | None, buckets: int | None = None) -> tuple[int, int]:
     good, bad = split_valid(read_raw_table(spark, source_root, table), table)
-    loaded = store_table(good, database, table, location_root)
+    loaded = store_table(good, database, table, location_root, BUCKET_COLUMN.get(table),
+                         buckets or default_buckets(spark))
     quarantined = store_table(bad, database, table + QUARANTINE_SUFFIX, location_root)
     return loaded, quarantined
 
 
 def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
-                    location_root: str | None = None) -> DataFrame:
+                    location_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load all nine raw tables, replacing earlier content; report rows per table.
 
     Each table is written by the executors straight from its source files; only
-    the row counts, observed during the writes, reach the driver.
+    the row counts, observed during the writes, reach the driver. Read the
+    loaded tables back with ``RawTables.from_catalog(spark, database)``.
     """
     report = []
     for t in RAW_TABLES:
-        loaded, quarantined = _load_one(spark, source_root, t, database, location_root)
+        loaded, quarantined = _load_one(spark, source_root, t, database, location_root, buckets)
         report.append((t, loaded + quarantined, loaded, quarantined))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
 def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
-                    location_root: str | None = None) -> DataFrame:
+                    location_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load only the raw tables that are missing or incomplete; keep complete ones.
 
     Each table is judged on its own by comparing an order-independent
@@ -69,7 +86,8 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     report = []
     for t in RAW_TABLES:
         good, bad = split_valid(read_raw_table(spark, source_root, t), t)
-        stored = stored_table(spark, database, t, location_root)
+        stored = stored_table(spark, database, t, location_root, RAW_TABLE_DDL[t], BUCKET_COLUMN.get(t),
+                              buckets or default_buckets(spark))
         stored_bad = stored_table(spark, database, t + QUARANTINE_SUFFIX, location_root)
         complete = (
             stored is not None and stored_bad is not None
@@ -80,7 +98,7 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
         if complete:
             report.append((t, "kept", table_fingerprint(stored)[0]))
         else:
-            loaded, _ = _load_one(spark, source_root, t, database, location_root)
+            loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets)
             report.append((t, "loaded", loaded))
     return spark.createDataFrame(report, "table_name string, action string, rows bigint")
 

@@ -42,32 +42,53 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) ->
     return int(obs.get["rows"])
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> DataFrame:
-    """(Re-)register the Parquet folder at ``path`` as ``database.name`` and return it."""
+def register_table(spark: SparkSession, database: str, name: str, path: str, ddl: str | None = None,
+                   bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
+    """(Re-)register the Parquet folder at ``path`` as ``database.name`` and return it.
+
+    A bucketed table needs its column list (``ddl``) and bucket spec, so that
+    joins and aggregates on the bucket column keep skipping their shuffle in
+    any later session.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    if bucket_by:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet "
+                  f"CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{database}`.`{name}`")
 
 
-def store_table(df: DataFrame, database: str, name: str, location_root: str | None = None) -> int:
-    """Replace the stored table ``database.name`` with ``df``; return its row count."""
+def store_table(df: DataFrame, database: str, name: str, location_root: str | None = None,
+                bucket_by: str | None = None, buckets: int | None = None) -> int:
+    """Replace the stored table ``database.name`` with ``df``; return its row count.
+
+    With ``bucket_by`` the rows are hash-bucketed (and sorted) on that column
+    into ``buckets`` files per write task group, the layout Spark reuses to
+    join and group on the column without a shuffle.
+    """
     spark = df.sparkSession
     path = table_location(spark, database, name, location_root)
-    rows = write_counted(df, path)
-    register_table(spark, database, name, path)
-    return rows
+    if not bucket_by:
+        rows = write_counted(df, path)
+        register_table(spark, database, name, path)
+        return rows
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(f"`{database}`.`{name}`"))
+    return int(obs.get["rows"])
 
 
-def stored_table(spark: SparkSession, database: str, name: str,
-                 location_root: str | None = None) -> DataFrame | None:
-    """The stored table, or None when it was never written."""
+def stored_table(spark: SparkSession, database: str, name: str, location_root: str | None = None,
+                 ddl: str | None = None, bucket_by: str | None = None,
+                 buckets: int | None = None) -> DataFrame | None:
+    """The stored table, registered under ``database.name``, or None when it was never written."""
     path = table_location(spark, database, name, location_root)
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not folder_has_content(spark, path):
         return None
-    return register_table(spark, database, name, path) if df is not None else None
+    return register_table(spark, database, name, path, ddl, bucket_by, buckets)
 
 
 def folder_has_content(spark: SparkSession, folder: str) -> bool:

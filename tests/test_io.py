@@ -194,3 +194,21 @@ def test_csv_raw_tables_keep_awkward_text(spark, scratch_dir):
     assert rv["r2"]["review_comment_message"] is None and rv["r2"]["review_answer_timestamp"] is None
     s = raw["shop_sellers"].first()
     assert (s["seller_zip_code_prefix"], s["seller_city"]) == (1037, "são paulo ")
+
+
+def test_loaded_tables_are_bucketed_for_shuffle_free_joins(spark, sf01, scratch_dir, capsys):
+    load.load_raw_tables(spark, sf01, "bk_raw", scratch_dir, buckets=8)
+    loaded = MarketModel(RawTables.from_catalog(spark, "bk_raw"))
+    direct = MarketModel.from_folder(spark, sf01)
+    assert_same_rows(spark_rows(loaded.fact_sales), spark_rows(direct.fact_sales), rel=0)
+    assert_same_rows(spark_rows(loaded.dim_payments), spark_rows(direct.dim_payments))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        MarketModel(RawTables.from_catalog(spark, "bk_raw")).fact_sales.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    assert "Exchange hashpartitioning(order_id" not in plan
