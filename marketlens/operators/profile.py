@@ -15,6 +15,19 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, St
 INTEGRAL = (IntegerType, LongType)
 
 
+def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
+    """Rows per distinct value of ``col`` (NULL is one value), counted with a map-side partial step."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
+
+
+def null_counts_by(df: DataFrame, keys: list[str], cols: dict[str, str], rows: str = "rows") -> DataFrame:
+    """Per group of ``keys``: all rows, and for each ``{output: column}`` the rows where it is NULL."""
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(rows),
+        *[F.count_if(F.col(c).isNull()).alias(out) for out, c in cols.items()],
+    )
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 

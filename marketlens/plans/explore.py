@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import days_between
 from marketlens.operators.checks import duplicate_rows
+from marketlens.operators.profile import null_counts_by, value_counts
 from marketlens.operators.joins import broadcast_if_small
 
 
@@ -25,11 +26,10 @@ def carrier_bypassed_orders(stg_orders: DataFrame) -> DataFrame:
 
 def missing_dates_by_status(stg_orders: DataFrame) -> DataFrame:
     """Per order status: orders, and how many lack a carrier or a delivery date."""
-    return stg_orders.groupBy("order_status").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(F.col("order_delivered_carrier_date").isNull()).alias("missing_carrier"),
-        F.count_if(F.col("order_delivered_customer_date").isNull()).alias("missing_delivery"),
-    )
+    return null_counts_by(stg_orders, ["order_status"], {
+        "missing_carrier": "order_delivered_carrier_date",
+        "missing_delivery": "order_delivered_customer_date",
+    }, rows="orders")
 
 
 def heavily_split_payments(payments: DataFrame, above: int = 5) -> DataFrame:
@@ -89,12 +89,12 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Frequency of each order status (NULL one value)."""
-    return orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+    return value_counts(orders, "order_status", "orders")
 
 
 def review_score_counts(reviews: DataFrame) -> DataFrame:
     """Frequency of each review score over all review rows."""
-    return reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"))
+    return value_counts(reviews, "review_score", "reviews")
 
 
 def payment_type_counts(payments: DataFrame) -> DataFrame:
