@@ -10,13 +10,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import invalid_timestamp_text
 from marketlens.sources.raw import raw_table_path, read_raw_table
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
-from marketlens.sources.storage import store_table, stored_table, table_fingerprint
+from marketlens.sources.storage import folder_has_content, register_table, table_fingerprint, table_location
 
 RAW_DATABASE = "marketlens_raw"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -49,22 +49,60 @@ def split_valid(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(~bad), df.filter(bad)
 
 
+FLAG = "_quarantined"
+
+
+def split_locations(spark: SparkSession, database: str, table: str,
+                    location_root: str | None) -> tuple[str, str]:
+    """Folders of the loaded and the quarantined rows of one raw table.
+
+    Both are halves of one write partitioned by the quarantine flag, so a load
+    reads its source once.
+    """
+    base = table_location(spark, database, table, location_root)
+    return f"{base}/{FLAG}=false", f"{base}/{FLAG}=true"
+
+
+def _register_halves(spark: SparkSession, table: str, database: str, location_root: str | None,
+                     buckets: int) -> tuple[DataFrame, DataFrame]:
+    good_path, bad_path = split_locations(spark, database, table, location_root)
+    ddl = RAW_TABLE_DDL[table]
+    good = register_table(spark, database, table, good_path, ddl, BUCKET_COLUMN.get(table), buckets)
+    bad = register_table(spark, database, table + QUARANTINE_SUFFIX, bad_path, ddl)
+    return good, bad
+
+
 def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
               location_root: str | None, buckets: int | None = None) -> tuple[int, int]:
-    good, bad = split_valid(read_raw_table(spark, source_root, table), table)
-    loaded = store_table(good, database, table, location_root, BUCKET_COLUMN.get(table),
-                         buckets or default_buckets(spark))
-    quarantined = store_table(bad, database, table + QUARANTINE_SUFFIX, location_root)
-    return loaded, quarantined
+    """Load one table in a single pass over its source; return (loaded, quarantined) rows.
+
+    Every row is flagged once and written once into the half of the table its
+    flag selects; both counts are observed during that write.
+    """
+    buckets = buckets or default_buckets(spark)
+    flagged = read_raw_table(spark, source_root, table).withColumn(FLAG, quarantine_condition(table))
+    obs = Observation(f"load_{table}")
+    counted = flagged.observe(obs, F.count_if(~F.col(FLAG)).alias("loaded"), F.count_if(F.col(FLAG)).alias("bad"))
+    writer = counted.write.mode("overwrite").format("parquet").partitionBy(FLAG)
+    bucket = BUCKET_COLUMN.get(table)
+    if bucket:
+        writer = writer.bucketBy(buckets, bucket).sortBy(bucket)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    split_name = f"`{database}`.`{table}__split`"
+    writer.option("path", table_location(spark, database, table, location_root)).saveAsTable(split_name)
+    spark.sql(f"DROP TABLE IF EXISTS {split_name}")
+    _register_halves(spark, table, database, location_root, buckets)
+    return int(obs.get["loaded"]), int(obs.get["bad"])
 
 
 def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
                     location_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load all nine raw tables, replacing earlier content; report rows per table.
 
-    Each table is written by the executors straight from its source files; only
-    the row counts, observed during the writes, reach the driver. Read the
-    loaded tables back with ``RawTables.from_catalog(spark, database)``.
+    Each table is read once and written by the executors straight from its
+    source files; only the row counts, observed during the writes, reach the
+    driver. Read the loaded tables back with ``RawTables.from_catalog(spark,
+    database)``; quarantined rows are in ``<table>_quarantine``.
     """
     report = []
     for t in RAW_TABLES:
@@ -79,24 +117,23 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     """Load only the raw tables that are missing or incomplete; keep complete ones.
 
     Each table is judged on its own by comparing an order-independent
-    fingerprint of the stored rows with that of the rows a full load would
-    store, so a run interrupted at any point is finished by the next one and
-    the stored tables always end equal to those of :func:`load_raw_tables`.
+    fingerprint of the stored rows (loaded and quarantined halves) with that of
+    the rows a full load would store, so a run interrupted at any point is
+    finished by the next one and the stored tables always end equal to those of
+    :func:`load_raw_tables`. A half that was never written reads as empty.
     """
+    buckets = buckets or default_buckets(spark)
     report = []
     for t in RAW_TABLES:
         good, bad = split_valid(read_raw_table(spark, source_root, t), t)
-        stored = stored_table(spark, database, t, location_root, RAW_TABLE_DDL[t], BUCKET_COLUMN.get(t),
-                              buckets or default_buckets(spark))
-        stored_bad = stored_table(spark, database, t + QUARANTINE_SUFFIX, location_root)
+        stored, stored_bad = _register_halves(spark, t, database, location_root, buckets)
+        expected_good = table_fingerprint(good)
         complete = (
-            stored is not None and stored_bad is not None
-            and stored.columns == good.columns
-            and table_fingerprint(stored) == table_fingerprint(good)
-            and table_fingerprint(stored_bad) == table_fingerprint(bad)
-        )
+            folder_has_content(spark, table_location(spark, database, t, location_root))
+            or expected_good[0] == 0
+        ) and table_fingerprint(stored) == expected_good and table_fingerprint(stored_bad) == table_fingerprint(bad)
         if complete:
-            report.append((t, "kept", table_fingerprint(stored)[0]))
+            report.append((t, "kept", expected_good[0]))
         else:
             loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets)
             report.append((t, "loaded", loaded))

@@ -46,17 +46,17 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, ddl
                    bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """(Re-)register the Parquet folder at ``path`` as ``database.name`` and return it.
 
-    A bucketed table needs its column list (``ddl``) and bucket spec, so that
-    joins and aggregates on the bucket column keep skipping their shuffle in
-    any later session.
+    With a column list (``ddl``) the folder may be missing and then reads as an
+    empty table. A bucketed table needs its column list and bucket spec, so
+    that joins and aggregates on the bucket column keep skipping their shuffle
+    in any later session.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    if bucket_by:
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet "
-                  f"CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    columns = f"({ddl}) " if ddl else ""
+    bucketing = (f"CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS "
+                 if bucket_by else "")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` {columns}USING parquet {bucketing}LOCATION '{path}'")
     return spark.table(f"`{database}`.`{name}`")
 
 
@@ -81,16 +81,6 @@ def store_table(df: DataFrame, database: str, name: str, location_root: str | No
     return int(obs.get["rows"])
 
 
-def stored_table(spark: SparkSession, database: str, name: str, location_root: str | None = None,
-                 ddl: str | None = None, bucket_by: str | None = None,
-                 buckets: int | None = None) -> DataFrame | None:
-    """The stored table, registered under ``database.name``, or None when it was never written."""
-    path = table_location(spark, database, name, location_root)
-    if not folder_has_content(spark, path):
-        return None
-    return register_table(spark, database, name, path, ddl, bucket_by, buckets)
-
-
 def folder_has_content(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` exists and holds at least one (non-hidden) file."""
     try:

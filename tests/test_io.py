@@ -50,8 +50,8 @@ def test_resume_finishes_an_interrupted_load(spark, sf001, scratch_dir):
     done = ["shop_orders", "shop_customers", "shop_sellers"]
     for t in done:
         load._load_one(spark, sf001, t, "ri_raw", scratch_dir)
-    spark.read.parquet(os.path.join(sf001, "shop_orders.parquet")).limit(3).write.mode("overwrite").parquet(
-        os.path.join(scratch_dir, "ri_raw", "shop_orders"))
+    good_half, _ = load.split_locations(spark, "ri_raw", "shop_orders", scratch_dir)
+    spark.read.parquet(os.path.join(sf001, "shop_orders.parquet")).limit(3).write.mode("overwrite").parquet(good_half)
     out = {r["table_name"]: r for r in load.resume_raw_load(spark, sf001, "ri_raw", scratch_dir).collect()}
     assert out["shop_customers"]["action"] == "kept" and out["shop_sellers"]["action"] == "kept"
     assert out["shop_orders"]["action"] == "loaded"
