@@ -71,11 +71,13 @@ def seller_month_revenue_stream(items: DataFrame, stg_orders: DataFrame) -> Data
 
     Items are joined to the static orders table (a stream-static left join, so
     items without an order stay with a NULL month), and the month index counts
-    from the month of the earliest purchase, taken from the static table.
+    from the month of the earliest purchase. The orders are static, so that
+    origin is one value computed once when the query is defined, not a scan
+    of all orders in every micro-batch.
     """
-    origin = stg_orders.select(date_key(F.min("order_purchase_timestamp"))).scalar()
+    origin_key = stg_orders.agg(date_key(F.min("order_purchase_timestamp")).alias("k")).first()["k"]
     orders = stg_orders.select("order_id", date_key("order_purchase_timestamp").alias("_key"))
-    key, org = F.col("_key"), origin
+    key, org = F.col("_key"), F.lit(origin_key).cast("int")
     month_index = months_since(year_of_key(key), month_of_key(key), year_of_key(org), month_of_key(org))
     return (
         items.join(orders, "order_id", "left")
