@@ -85,10 +85,17 @@ def sales_by_category_month(fact_sales: DataFrame, dim_product: DataFrame) -> Da
 
 
 def top_categories_by_revenue(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` English categories with the highest revenue over the whole history."""
+    """The ``k`` English categories with the highest revenue over the whole history.
+
+    Sales are summed per product before meeting the product dimension, so a
+    product sold very widely joins as one row instead of sending all its items
+    to one join task.
+    """
     cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
-    totals = fact_sales.join(cats, "product_id", "left").groupBy("category").agg(
-        F.sum("total_cost").alias("revenue"), F.count(F.lit(1)).alias("items"))
+    per_product = fact_sales.groupBy("product_id").agg(
+        F.sum("total_cost").alias("_revenue"), F.count(F.lit(1)).alias("_items"))
+    totals = per_product.join(cats, "product_id", "left").groupBy("category").agg(
+        F.sum("_revenue").alias("revenue"), F.sum("_items").alias("items"))
     order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
     top = totals.orderBy(*order).limit(k)
     # The window runs over at most k rows, after the limit.
@@ -270,8 +277,11 @@ def category_revenue_trend(fact_sales: DataFrame, dim_product: DataFrame, bounds
     key = F.col("order_purchase_date_key")
     month_index = months_since(year_of_key(key), month_of_key(key), year_of_key(origin), month_of_key(origin))
     cats = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
-    monthly = fact_sales.join(cats, "product_id", "left").groupBy("category", month_index.alias("month_index")).agg(
-        F.sum("total_cost").alias("revenue"))
+    # Summing per (product, month) first keeps a widely sold product to one row per month in the join.
+    per_product = fact_sales.groupBy("product_id", month_index.alias("month_index")).agg(
+        F.sum("total_cost").alias("_revenue"))
+    monthly = per_product.join(cats, "product_id", "left").groupBy("category", "month_index").agg(
+        F.sum("_revenue").alias("revenue"))
     return series_trend(monthly, "category", "month_index", "revenue", band, min_periods).select(
         "category", F.col("periods_active").alias("months_active"), "n",
         F.col("mean_value").alias("mean_revenue"), "slope", F.col("score").alias("revenue_risk_score"))
