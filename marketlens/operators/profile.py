@@ -1,9 +1,10 @@
 """Column profiles of one table, computed in as few passes as possible.
 
-Each profile is one wide aggregate over the table (a single scan with map-side
-partial aggregation) whose one result row is then unpivoted into one row per
-column. Only the exact distinct and most-frequent-value statistics need a
-second aggregate, over the table unpivoted to (column, value) pairs.
+Simple statistics are one wide aggregate over each table (a single scan with
+map-side partial aggregation) whose one result row is then unpivoted into one
+row per column. Exact distinct counts, most frequent values and exact
+quantiles work on the tables unpivoted to (column, value) pairs, so no
+column's distinct values are ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, StringType
 
+from marketlens.operators.quantiles import exact_quantiles
+
 INTEGRAL = (IntegerType, LongType)
 
 
@@ -37,40 +40,49 @@ def _unpivot_one_row(agg_row: DataFrame, per_column: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*per_column)))
 
 
-def describe(df: DataFrame, table: str) -> DataFrame:
-    """Count, NULLs, mean, sample deviation, min, quartiles and max of numeric columns.
+def describe_tables(frames: dict[str, DataFrame]) -> DataFrame:
+    """Count, NULLs, mean, sample deviation, min, exact quartiles and max of every
+    numeric column of several tables.
 
-    Quartiles are exact with linear interpolation. Spark's exact ``percentile``
-    keeps one counter per distinct value and merges partial maps across tasks,
-    so its memory follows the number of distinct values, not rows.
+    Moments and extremes come from one wide aggregate per table. Quartiles are
+    exact with linear interpolation, computed by :func:`exact_quantiles` over
+    the numeric columns of all tables unpivoted together, so no column's
+    distinct values are ever gathered in one task.
     """
-    cols = numeric_columns(df)
-    if not cols:
-        return df.sparkSession.createDataFrame([], DESCRIBE_DDL)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.count_if(x.isNull()).alias(f"z{i}"), F.avg(x).alias(f"a{i}"),
-            F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"), F.col(f"z{i}").alias("nulls"), F.col(f"a{i}").alias("mean"),
-            F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _unpivot_one_row(wide, rows)
+    columns = [(t, c) for t, df in frames.items() for c in numeric_columns(df)]
+    if not columns:
+        return next(iter(frames.values())).sparkSession.createDataFrame([], DESCRIBE_DDL)
+    ids = {tc: i for i, tc in enumerate(columns)}
+    stats, values = None, None
+    for t, df in frames.items():
+        cols = numeric_columns(df)
+        if not cols:
+            continue
+        aggs = []
+        for c in cols:
+            i = ids[(t, c)]
+            x = F.col(c).cast("double")
+            aggs += [F.count(x).alias(f"n{i}"), F.count_if(x.isNull()).alias(f"z{i}"), F.avg(x).alias(f"a{i}"),
+                     F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        rows = [F.struct(F.lit(ids[(t, c)]).alias("_id"), F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.col(f"n{ids[(t, c)]}").alias("count"), F.col(f"z{ids[(t, c)]}").alias("nulls"),
+                         F.col(f"a{ids[(t, c)]}").alias("mean"), F.col(f"s{ids[(t, c)]}").alias("stddev"),
+                         F.col(f"lo{ids[(t, c)]}").alias("min"), F.col(f"hi{ids[(t, c)]}").alias("max"))
+                for c in cols]
+        st = _unpivot_one_row(df.agg(*aggs), rows)
+        stats = st if stats is None else stats.unionByName(st)
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(ids[(t, c)]).alias("_id"), F.col(c).cast("double").alias("_v")) for c in cols])))
+        values = long if values is None else values.unionByName(long)
+    quartiles = exact_quantiles(values, "_id", "_v", [0.25, 0.5, 0.75])
+    return stats.join(quartiles, "_id", "left").select(
+        "table_name", "column_name", "count", "nulls", "mean", "stddev", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
-DESCRIBE_DDL = ("table_name string, column_name string, count bigint, nulls bigint, mean double, "
-                "stddev double, min double, p25 double, p50 double, p75 double, max double")
+def describe(df: DataFrame, table: str) -> DataFrame:
+    """Summary statistics of the numeric columns of one table (see :func:`describe_tables`)."""
+    return describe_tables({table: df})
 
 
 def null_summary(df: DataFrame, table: str) -> DataFrame:

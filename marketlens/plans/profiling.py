@@ -42,7 +42,7 @@ def table_info(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_raw_tables(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Summary statistics of every numeric column of the raw tables."""
-    return _union([prof.describe(raw[t], t) for t in RAW_TABLES if prof.numeric_columns(raw[t])])
+    return prof.describe_tables({t: raw[t] for t in RAW_TABLES})
 
 
 def null_counts(raw: Mapping[str, DataFrame]) -> DataFrame:

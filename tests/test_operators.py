@@ -136,3 +136,24 @@ def test_plain_number_text(spark, value, text):
     from marketlens.operators.profile import plain_number_text
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(plain_number_text(F.col("x"), integral=False)).first()[0] == text
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_a_hot_value(spark):
+    import numpy as np
+
+    from marketlens.operators.quantiles import exact_quantiles
+    rnd = random.Random(3)
+    rows = []
+    for k in range(3):
+        for i in range(400 + 50 * k):
+            # A third of the rows share one value, as a hot value would; some are NULL.
+            v = 7.0 if i % 3 == 0 else (None if i % 17 == 0 else round(rnd.gauss(10 * k, 3), 2))
+            rows.append((k, v))
+    rows.append((9, None))  # a key with no values
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = {r["k"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "k", "v", [0.25, 0.5, 0.9], 5).collect()}
+    assert set(got) == {0, 1, 2}
+    for k in range(3):
+        vals = np.array([v for kk, v in rows if kk == k and v is not None])
+        for got_q, p in zip(got[k], [0.25, 0.5, 0.9]):
+            assert math.isclose(got_q, float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
