@@ -9,6 +9,7 @@ once and read back by its dependants, so no upstream plan runs twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,14 @@ log = logging.getLogger(__name__)
 
 MART_DATABASE = "marketlens_marts"
 
-# Build order: every mart after the marts it reads.
-BUILD_ORDER = (
-    "fact_sales", "fact_seller_month", "dim_seller", "dim_order", "dim_payments",
-    "dim_product", "dim_customer", "dim_date", "dim_geolocation",
+# Build waves: every mart after the marts it reads; marts of one wave are independent.
+BUILD_WAVES = (
+    ("fact_sales", "dim_order", "dim_payments", "dim_product", "dim_customer", "dim_date", "dim_geolocation"),
+    ("fact_seller_month",),
+    ("dim_seller",),
 )
+BUILD_ORDER = tuple(name for wave in BUILD_WAVES for name in wave)
+DEFAULT_PARALLELISM = 4
 
 
 class QualityGateError(RuntimeError):
@@ -65,22 +69,33 @@ def publish_views(model: MarketModel) -> None:
 
 
 def store_marts(spark: SparkSession, model: MarketModel, database: str = MART_DATABASE,
-                location_root: str | None = None) -> dict[str, int]:
-    """Store the nine marts, replacing earlier versions; later marts read earlier stored ones."""
+                location_root: str | None = None, parallelism: int = DEFAULT_PARALLELISM) -> dict[str, int]:
+    """Store the nine marts, replacing earlier versions; later marts read earlier stored ones.
+
+    Independent marts of a wave are written by concurrent Spark jobs (up to
+    ``parallelism`` at once), so the scheduler can fill idle executors with
+    one mart's tasks while another's stage finishes.
+    """
     counts = {}
-    for name in BUILD_ORDER:
-        counts[name] = store_table(model.get(name), database, name, location_root)
-        # Dependants now read the stored table instead of re-running its plan.
-        model.__dict__[name] = spark.table(f"`{database}`.`{name}`")
+    for wave in BUILD_WAVES:
+        plans = {name: model.get(name) for name in wave}
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {name: pool.submit(store_table, df, database, name, location_root)
+                       for name, df in plans.items()}
+            for name, future in futures.items():
+                counts[name] = future.result()
+        for name in wave:
+            # Dependants now read the stored table instead of re-running its plan.
+            model.__dict__[name] = spark.table(f"`{database}`.`{name}`")
     return counts
 
 
 def run_build(spark: SparkSession, raw: RawTables, database: str = MART_DATABASE,
-              location_root: str | None = None) -> BuildRun:
+              location_root: str | None = None, parallelism: int = DEFAULT_PARALLELISM) -> BuildRun:
     """Stage, store the marts, then run the quality suite over the stored marts."""
     model = MarketModel(raw)
     publish_views(model)
-    counts = store_marts(spark, model, database, location_root)
+    counts = store_marts(spark, model, database, location_root, parallelism)
     marts = spark.createDataFrame([(m, counts[m]) for m in MART_NAMES], "mart string, rows bigint")
     stored = {m: spark.table(f"`{database}`.`{m}`") for m in MART_NAMES}
     report = quality_report(MarketModel(raw, stored=stored)).collect()

@@ -7,6 +7,8 @@ so no row is silently lost and the staged timestamps can be trusted.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -81,7 +83,7 @@ def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
     """
     buckets = buckets or default_buckets(spark)
     flagged = read_raw_table(spark, source_root, table).withColumn(FLAG, quarantine_condition(table))
-    obs = Observation(f"load_{table}")
+    obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
     counted = flagged.observe(obs, F.count_if(~F.col(FLAG)).alias("loaded"), F.count_if(F.col(FLAG)).alias("bad"))
     writer = counted.write.mode("overwrite").format("parquet").partitionBy(FLAG)
     bucket = BUCKET_COLUMN.get(table)
@@ -96,18 +98,22 @@ def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
 
 
 def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
-                    location_root: str | None = None, buckets: int | None = None) -> DataFrame:
+                    location_root: str | None = None, buckets: int | None = None,
+                    parallelism: int = 4) -> DataFrame:
     """Load all nine raw tables, replacing earlier content; report rows per table.
 
     Each table is read once and written by the executors straight from its
-    source files; only the row counts, observed during the writes, reach the
+    source files, up to ``parallelism`` tables at a time as concurrent Spark
+    jobs; only the row counts, observed during the writes, reach the
     driver. Read the loaded tables back with ``RawTables.from_catalog(spark,
     database)``; quarantined rows are in ``<table>_quarantine``.
     """
-    report = []
-    for t in RAW_TABLES:
-        loaded, quarantined = _load_one(spark, source_root, t, database, location_root, buckets)
-        report.append((t, loaded + quarantined, loaded, quarantined))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {t: pool.submit(_load_one, spark, source_root, t, database, location_root, buckets)
+                   for t in RAW_TABLES}
+        results = {t: f.result() for t, f in futures.items()}
+    report = [(t, good + bad, good, bad) for t, (good, bad) in results.items()]
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
