@@ -218,6 +218,12 @@ def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_cohort_retention(_model(spark, root).fact_seller_month)
 
 
+def late_delivery_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and lateness per seller state and customer state."""
+    m = _model(spark, root)
+    return reports.late_delivery_by_route(m.fact_sales, m.dim_order, m.dim_seller, m.dim_customer)
+
+
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days and lateness per customer state."""
     m = _model(spark, root)

@@ -54,6 +54,8 @@ OUTPUT_DDL: dict[str, str] = {
 
 OUTPUT_DDL.update({
     "monthly_activity": "month_index int, active_sellers bigint, revenue double",
+    "late_delivery_by_route": ("seller_state string, customer_state string, delivered_orders bigint, "
+                               "late_orders bigint, late_rate double"),
     "category_revenue_trend": ("category string, months_active bigint, n bigint, mean_revenue double, slope double, "
                                "revenue_risk_score double"),
     "seller_cohort_retention": ("cohort_month int, months_since_first int, active_sellers bigint, cohort_size bigint, "

@@ -706,3 +706,20 @@ GROUP BY f.cohort_month, m.month_index - f.cohort_month, s.cohort_size
 
 QUERY_SQL["category_revenue_trend"] = CATEGORY_REVENUE_TREND
 QUERY_SQL["seller_cohort_retention"] = SELLER_COHORT_RETENTION
+
+LATE_DELIVERY_BY_ROUTE = _with_marts("""
+, routes AS (
+  SELECT DISTINCT s.seller_state, c.customer_state, o.order_id, o.order_delivered_customer_date,
+         o.order_estimated_delivery_date
+  FROM (SELECT DISTINCT seller_id, order_id, customer_id FROM fact_sales WHERE order_id IS NOT NULL) f
+  JOIN dim_order o ON f.order_id = o.order_id
+  LEFT JOIN dim_seller s ON f.seller_id = s.seller_id
+  LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+  WHERE o.order_delivered_customer_date IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       (count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)) / count(*) AS late_rate
+FROM routes GROUP BY 1, 2
+""")
+
+QUERY_SQL["late_delivery_by_route"] = LATE_DELIVERY_BY_ROUTE
