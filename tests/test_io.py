@@ -38,6 +38,15 @@ def test_load_quarantines_bad_timestamps_and_is_repeatable(spark, sf01, scratch_
     assert table_fingerprint(spark.table("io_raw.shop_orders")) == before
 
 
+def test_load_accounts_for_every_odd_row(spark, odd_dir, scratch_dir):
+    out = {r["table_name"]: r for r in load.load_raw_tables(spark, odd_dir, "odd_raw", scratch_dir).collect()}
+    raw = RawTables.from_folder(spark, odd_dir)
+    for t in RAW_TABLES:
+        assert out[t]["rows_read"] == raw[t].count()
+        assert spark.table(f"odd_raw.{t}").count() == out[t]["rows_loaded"]
+        assert spark.table(f"odd_raw.{t}_quarantine").count() == out[t]["rows_quarantined"]
+
+
 def test_resume_loads_only_missing_or_incomplete(spark, sf001, scratch_dir):
     first = {r["table_name"]: r["action"] for r in load.resume_raw_load(spark, sf001, "rs_raw", scratch_dir).collect()}
     assert set(first.values()) == {"loaded"}
