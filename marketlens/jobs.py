@@ -163,7 +163,7 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
     """Items' total against amount paid, per order."""
     m = _model(spark, root)
-    return reports.reconcile_payments(m.fact_sales, m.stg_order_payments)
+    return reports.reconcile_payments(m.sales_lines, m.stg_order_payments)
 
 
 def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +175,7 @@ def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
 def top_categories_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten categories with the highest revenue."""
     m = _model(spark, root)
-    return reports.top_categories_by_revenue(m.fact_sales, m.dim_product, k=10)
+    return reports.top_categories_by_revenue(m.sales_lines, m.dim_product, k=10)
 
 
 def sales_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean latest review score per English category."""
     m = _model(spark, root)
-    return reports.review_score_by_category(m.fact_sales, m.dim_product, m.dim_order)
+    return reports.review_score_by_category(m.sales_lines, m.dim_product, m.dim_order)
 
 
 def bi_report_measures(spark: SparkSession, root: str) -> DataFrame:

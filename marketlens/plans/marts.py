@@ -50,6 +50,22 @@ def fact_sales(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     )
 
 
+SALES_LINE_COLUMNS = ("order_id", "seller_id", "product_id", "price", "freight_value", "total_cost")
+
+
+def sales_lines(stg_items: DataFrame) -> DataFrame:
+    """The item-grain columns of the sales fact, which need no order attribute.
+
+    ``fact_sales`` has exactly one row per item, so sums and counts of these
+    columns equal those over the fact; reading them from the items alone
+    skips the order lookup, a full shuffle of the largest table.
+    """
+    return stg_items.select(
+        "order_id", "seller_id", "product_id", "price", "freight_value",
+        (F.col("price") + F.col("freight_value")).alias("total_cost"),
+    )
+
+
 def calendar_origin_key(bounds: DataFrame):
     """Scalar-subquery column: the ``yyyyMMdd`` key of the first purchase day."""
     return bounds.select(date_key("start_date")).scalar()

@@ -119,6 +119,13 @@ class MarketModel:
     def fact_sales(self) -> DataFrame:
         return marts.fact_sales(self.stg_order_items, self.stg_orders)
 
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """Item-grain sales columns; read from the stored fact when there is one."""
+        if "fact_sales" in self.__dict__:
+            return self.fact_sales.select(*marts.SALES_LINE_COLUMNS)
+        return marts.sales_lines(self.stg_order_items)
+
     @cached_property
     def fact_seller_month(self) -> DataFrame:
         return marts.fact_seller_month(self.fact_sales, self.order_date_bounds)

@@ -46,7 +46,9 @@ def monthly_activity(seller_month: DataFrame) -> DataFrame:
 def reconcile_payments(fact_sales: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order, items' total cost against the amount paid, compared in whole cents.
 
-    Both sides are reduced to one row per order before the full outer join.
+    ``fact_sales`` may be the fact or its item-grain lines (``sales_lines``),
+    which give the same sums without the order lookup. Both sides are reduced
+    to one row per order before the full outer join.
     """
     items = fact_sales.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.round(F.sum("total_cost"), 2).alias("items_total"))
@@ -87,7 +89,8 @@ def sales_by_category_month(fact_sales: DataFrame, dim_product: DataFrame) -> Da
 def top_categories_by_revenue(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` English categories with the highest revenue over the whole history.
 
-    Sales are summed per product before meeting the product dimension, so a
+    Needs only item-grain columns, so ``sales_lines`` serves as well as the
+    fact. Sales are summed per product before meeting the product dimension, so a
     product sold very widely joins as one row instead of sending all its items
     to one join task.
     """
@@ -216,6 +219,9 @@ def payment_mix_by_month(dim_payments: DataFrame, stg_orders: DataFrame) -> Data
 def review_score_by_category(fact_sales: DataFrame, dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
     """Mean latest review score and review coverage per English category.
 
+    Needs only the (product, order) pairs of the sales, so ``sales_lines``
+    serves as well as the fact.
+
     Sales are reduced to distinct (product, order) and then (category, order)
     pairs before meeting the order dimension, so each order counts once per
     category however many units it holds.

@@ -226,3 +226,11 @@ def test_materialized_model_gives_the_same_report(spark, sf001):
     stored = quality.quality_report(MarketModel.from_folder(spark, sf001).materialize(
         ("fact_sales", "fact_seller_month", "dim_seller", "dim_order", "dim_payments"))).collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, stored), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_sales_lines_equal_the_fact_item_columns(spark, request, folder):
+    from conftest import assert_same_rows, spark_rows
+    from marketlens.plans.marts import SALES_LINE_COLUMNS
+    m = MarketModel.from_folder(spark, request.getfixturevalue(folder))
+    assert_same_rows(spark_rows(m.sales_lines), spark_rows(m.fact_sales.select(*SALES_LINE_COLUMNS)), rel=0)
