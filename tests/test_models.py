@@ -234,3 +234,20 @@ def test_sales_lines_equal_the_fact_item_columns(spark, request, folder):
     from marketlens.plans.marts import SALES_LINE_COLUMNS
     m = MarketModel.from_folder(spark, request.getfixturevalue(folder))
     assert_same_rows(spark_rows(m.sales_lines), spark_rows(m.fact_sales.select(*SALES_LINE_COLUMNS)), rel=0)
+
+
+def test_long_calendar_matches_known_days(spark):
+    m = MarketModel(raw(spark, shop_orders=[order("first", "2016-09-04 21:15:19"), order("last", "2018-10-17 17:30:18"),
+                                            order("mid", "2017-05-01 00:00:00")]))
+    cal = {r["date_key"]: r for r in m.dim_date.collect()}
+    assert len(cal) == 774
+    expected = [
+        (20160904, "September", 2016, 3, 9, 0), (20161001, "October", 2016, 4, 10, 1),
+        (20161231, "December", 2016, 4, 12, 3), (20170101, "January", 2017, 1, 1, 4),
+        (20181017, "October", 2018, 4, 10, 25),
+    ]
+    for key, name, year, quarter, month, index in expected:
+        r = cal[key]
+        assert (r["month_name"], r["year"], r["quarter"], r["month"], r["month_index"]) == (
+            name, year, quarter, month, index)
+        assert r["full_date"].strftime("%Y%m%d") == str(key)
