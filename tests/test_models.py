@@ -251,3 +251,18 @@ def test_long_calendar_matches_known_days(spark):
         assert (r["month_name"], r["year"], r["quarter"], r["month"], r["month_index"]) == (
             name, year, quarter, month, index)
         assert r["full_date"].strftime("%Y%m%d") == str(key)
+
+
+def test_invariants_rows_revenue_and_partitioning(spark, sf01):
+    from conftest import assert_same_rows, spark_rows
+    base = MarketModel.from_folder(spark, sf01)
+    items = base.raw["shop_order_items"]
+    assert base.fact_sales.count() == items.count()
+    item_total = items.agg(F.sum(F.col("price") + F.col("freight_value"))).first()[0]
+    month_total = base.fact_seller_month.agg(F.sum("revenue")).first()[0]
+    assert math.isclose(item_total, month_total, rel_tol=1e-9)
+    # The same inputs cut into different partitions give the same marts.
+    shuffled = RawTables({t: base.raw[t].repartition(13) for t in RAW_TABLES})
+    again = MarketModel(shuffled)
+    for name in ("dim_seller", "dim_payments", "order_review_latest", "stg_geolocation"):
+        assert_same_rows(spark_rows(again.get(name)), spark_rows(base.get(name)))
