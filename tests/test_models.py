@@ -266,3 +266,38 @@ def test_invariants_rows_revenue_and_partitioning(spark, sf01):
     again = MarketModel(shuffled)
     for name in ("dim_seller", "dim_payments", "order_review_latest", "stg_geolocation"):
         assert_same_rows(spark_rows(again.get(name)), spark_rows(base.get(name)))
+
+
+def test_every_check_that_can_fail_does(spark):
+    # Made-up rows for the test, each planted to break one or more declared checks.
+    orders = [order("o1", "2020-01-10 10:00:00", cust="c1"), order("o1", "2020-01-11 10:00:00", cust="c2"),
+              order("o2", "2020-02-10 10:00:00", cust="c1", dlv="2020-02-09 10:00:00"),
+              order("o3", "2020-03-10 10:00:00", cust="c-missing"),
+              (None, None, "created", "2020-03-11 10:00:00", None, None, None, "2020-04-01")]
+    customers = [("c1", "u1", 1, "x", "X"), ("c1", "u1", 1, "x", "X"), (None, "u2", 2, "y", "Y")]
+    items = [item("o1", "s1"), item("o2", "s1", product="p-missing"), item("ghost", "s-orphan"),
+             item("o3", "s-unknown"), (None, 1, None, None, "2020-01-01 00:00:00", 1.0, 1.0)]
+    payments = [("o1", 1, "card", 1, 10.0), ("o9", 1, "card", 1, -4.0), (None, 1, "card", 1, 1.0)]
+    reviews = [(None, None, 5, None, None, "2020-01-01 00:00:00", "2020-01-02 00:00:00")]
+    products = [("p1", "a", None, None, None, 1.0, 1.0, 1.0, 1.0), ("p1", "a", None, None, None, 1.0, 1.0, 1.0, 1.0),
+                (None, "a", None, None, None, 1.0, 1.0, 1.0, 1.0)]
+    sellers = [("s1", 99, "c", "S"), ("s1", 99, "c", "S"), (None, 1, "c", "S"), ("s-orphan", 1, "c", "S")]
+    names = [("a", "x"), ("a", "y"), ("b", "x"), (None, None)]
+    geo = [(None, 1.0, 1.0, "c", "S"), (1, 1.0, 1.0, "c", "S")]
+    m = MarketModel(raw(spark, shop_orders=orders, shop_customers=customers, shop_order_items=items,
+                        shop_order_payments=payments, shop_order_reviews=reviews, shop_products=products,
+                        shop_sellers=sellers, shop_category_names=names, shop_geolocation=geo))
+    report = {(r["model"], r["check_name"], r["column_name"], r["target"]): r for r in quality.quality_report(m).collect()}
+    assert len(report) == 57
+    cannot_fail = {
+        ("stg_geolocation", "unique", "zip_code_prefix", None), ("order_review_latest", "unique", "order_id", None),
+        ("dim_payments", "unique", "order_id", None), ("dim_date", "unique", "date_key", None),
+        ("dim_geolocation", "unique", "zip_code_prefix", None), ("order_date_bounds", "not_null", "start_date", None),
+        ("order_date_bounds", "not_null", "end_date", None), ("dim_date", "not_null", "date_key", None),
+        ("fact_sales", "relationship", "order_purchase_date_key", "dim_date"),
+    }
+    for key, r in report.items():
+        if key in cannot_fail:
+            assert r["status"] == "pass", key
+        else:
+            assert r["failures"] > 0 and r["status"] == ("warn" if r["severity"] == "warn" else "fail"), key
