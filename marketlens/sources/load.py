@@ -164,3 +164,26 @@ def check_sources(spark: SparkSession, source_root: str, expected: tuple[str, ..
             readable = False
         report.append((t, present, readable))
     return spark.createDataFrame(report, "table_name string, present boolean, readable boolean")
+
+
+def check_catalog_sources(spark: SparkSession, database: str,
+                          expected: tuple[str, ...] = RAW_TABLES) -> DataFrame:
+    """Preflight against stored tables: each expected table present in ``database`` and readable.
+
+    Presence comes from the catalog's table list (names compared exactly);
+    readability from reading at most one row.
+    """
+    present_names = {t.name for t in spark.catalog.listTables(database)} if spark.catalog.databaseExists(
+        database) else set()
+    report = []
+    for t in expected:
+        present = t in present_names
+        readable = False
+        if present:
+            try:
+                spark.table(f"`{database}`.`{t}`").limit(1).collect()
+                readable = True
+            except Exception:
+                readable = False
+        report.append((t, present, readable))
+    return spark.createDataFrame(report, "table_name string, present boolean, readable boolean")

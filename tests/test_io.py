@@ -79,6 +79,16 @@ def test_check_sources_reports_missing_tables(spark, sf001, scratch_dir):
     assert set(rows.values()) == {(True, True)}
 
 
+def test_check_catalog_sources_after_a_partial_load(spark, sf001, scratch_dir):
+    for t in RAW_TABLES[:3]:
+        load._load_one(spark, sf001, t, "cs_raw", scratch_dir)
+    rows = {r["table_name"]: (r["present"], r["readable"]) for r in
+            load.check_catalog_sources(spark, "cs_raw").collect()}
+    assert all(rows[t] == (True, True) for t in RAW_TABLES[:3])
+    assert all(rows[t] == (False, False) for t in RAW_TABLES[3:])
+    assert set(load.check_catalog_sources(spark, "no_such_database").toPandas()["present"]) == {False}
+
+
 def test_build_stores_marts_and_gates_on_errors(spark, sf01, scratch_dir):
     run = build.run_build(spark, RawTables.from_folder(spark, sf01), "bm_marts", scratch_dir)
     counts = {r["mart"]: r["rows"] for r in run.marts.collect()}
