@@ -265,7 +265,7 @@ def check_months_active_positive(spark: SparkSession, root: str) -> DataFrame:
 def check_non_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Negative amounts in the sales, payment and seller-month marts."""
     m = _model(spark, root)
-    return quality.check_non_negative_amounts(m.fact_sales, m.dim_payments, m.fact_seller_month)
+    return quality.check_non_negative_amounts(m.sales_lines, m.dim_payments, m.fact_seller_month)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -195,7 +195,11 @@ def check_months_active_positive(dim_seller: DataFrame) -> DataFrame:
 
 def check_non_negative_amounts(fact_sales: DataFrame, dim_payments: DataFrame,
                                fact_seller_month: DataFrame) -> DataFrame:
-    """Negative amounts in sales, payments and seller months, tagged with their source."""
+    """Negative amounts in sales, payments and seller months, tagged with their source.
+
+    ``fact_sales`` may be the fact or its item-grain ``sales_lines``: only the
+    order ID and the two amounts of each row are read.
+    """
     sales = fact_sales.filter((F.col("price") < 0) | (F.col("freight_value") < 0)).select(
         F.lit("fact_sales").alias("source_table"), F.col("order_id").alias("id"),
         "price", "freight_value",
@@ -218,12 +222,12 @@ def custom_check(model: MarketModel, name: str) -> DataFrame:
     if name == "check_months_active_positive":
         return check_months_active_positive(model.dim_seller)
     if name == "check_non_negative_amounts":
-        return check_non_negative_amounts(model.fact_sales, model.dim_payments, model.fact_seller_month)
+        return check_non_negative_amounts(model.sales_lines, model.dim_payments, model.fact_seller_month)
     raise KeyError(name)
 
 
 def _status(failures: F.Column, severity: F.Column) -> F.Column:
-    return (F.when(failures == 0, "pass").when(severity == "warn", "warn").otherwise("fail"))
+    return F.when(failures == 0, "pass").when(severity == "warn", "warn").otherwise("fail")
 
 
 def quality_report(model: MarketModel) -> DataFrame:
