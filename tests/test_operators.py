@@ -95,11 +95,26 @@ def test_approx_profile_within_stated_error(spark, sf01):
 
 
 def test_approx_quantiles_close_to_exact(spark, sf01):
+    import numpy as np
+
+    from marketlens.plans.explore import delivered_orders_by_state
+    from marketlens.plans.model import MarketModel
     approx = {r["customer_state"]: r for r in jobs.approx_delivery_days_quantiles(spark, sf01).collect()}
     exact = jobs.delivery_performance_by_state(spark, sf01).collect()
     assert {r["customer_state"]: r["delivered_orders"] for r in exact} == {
         k: v["delivered_orders"] for k, v in approx.items()}
-    assert all(math.isfinite(r["p50_days"]) and r["p50_days"] <= r["p90_days"] for r in approx.values())
+    m = MarketModel.from_folder(spark, sf01)
+    days = delivered_orders_by_state(m.stg_orders, m.raw["shop_customers"]).toPandas()
+    for state, group in days.groupby("customer_state", dropna=False):
+        vals = np.sort(group["delivery_days"].to_numpy())
+        n = len(vals)
+        row = approx[None if isinstance(state, float) and math.isnan(state) else state]
+        for col, p in (("p50_days", 0.5), ("p90_days", 0.9)):
+            v = row[col]
+            assert np.isclose(vals, v).any()
+            lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right") - 1
+            target = p * (n - 1)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
 PLAN_JOBS = ["at_risk_sellers", "fact_sales", "fact_seller_month", "dim_seller", "dim_payments", "dim_geolocation",
