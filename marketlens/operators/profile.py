@@ -194,34 +194,47 @@ def profile(df: DataFrame, table: str) -> DataFrame:
     return profile_tables({table: df})
 
 
-def approx_profile(df: DataFrame, table: str, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+def approx_profile_tables(frames: dict[str, DataFrame], rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Exact rows and NULLs; estimated distinct count (HyperLogLog++) and approximate
     median of numeric columns (rank error at most 1/``accuracy`` of the count).
 
-    The table is unpivoted to (column, text, number) and aggregated once per
-    column name, so each column gets one fixed-size sketch whatever the table
-    size, and the generated aggregation code does not grow with the column
-    count. With ``rsd=0.01`` a 5% error is five standard errors.
+    All tables are unpivoted to (column, text, number) and aggregated once per
+    column, so each column gets one fixed-size sketch whatever the table size,
+    and the generated aggregation code does not grow with the column count.
+    With ``rsd=0.01`` a 5% error is five standard errors. Columns of empty
+    tables still get a row, from the declared schema.
     """
-    fields = df.schema.fields
-    triples = [
-        F.struct(
-            F.lit(i).alias("ordinal"),
-            F.col(f.name).cast("string").alias("text"),
-            (F.col(f.name).cast("double") if isinstance(f.dataType, NumericType)
-             else F.lit(None).cast(DoubleType())).alias("num"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    long = df.select(F.inline(F.array(*triples)))
-    stats = long.groupBy("ordinal").agg(
+    columns, values = [], None
+    for table, df in frames.items():
+        triples = []
+        for f in df.schema.fields:
+            i = len(columns)
+            columns.append((i, table, f.name))
+            triples.append(F.struct(
+                F.lit(i).alias("_id"),
+                F.col(f.name).cast("string").alias("text"),
+                (F.col(f.name).cast("double") if isinstance(f.dataType, NumericType)
+                 else F.lit(None).cast(DoubleType())).alias("num"),
+            ))
+        v = df.select(F.inline(F.array(*triples)))
+        values = v if values is None else values.unionByName(v)
+    stats = values.groupBy("_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("text").isNull()).alias("nulls"),
         F.approx_count_distinct("text", rsd).alias("distinct_estimate"),
         F.percentile_approx("num", 0.5, accuracy).alias("approx_median"),
     )
-    names = F.array(*[F.lit(f.name) for f in fields])
-    return stats.select(
-        F.lit(table).alias("table_name"), F.element_at(names, F.col("ordinal") + 1).alias("column_name"),
-        "rows", "nulls", "distinct_estimate", "approx_median",
+    spark = next(iter(frames.values())).sparkSession
+    declared = F.broadcast(spark.createDataFrame(columns, "_id int, table_name string, column_name string"))
+    return declared.join(stats, "_id", "left").select(
+        "table_name", "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate"),
+        "approx_median",
     )
+
+
+def approx_profile(df: DataFrame, table: str, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+    """Approximate profile of one table (see :func:`approx_profile_tables`)."""
+    return approx_profile_tables({table: df}, rsd, accuracy)

@@ -81,4 +81,4 @@ def profile_columns(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def approx_column_profile(raw: Mapping[str, DataFrame], rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Cheap approximate profile: distinct estimate and approximate median per column."""
-    return _union([prof.approx_profile(raw[t], t, rsd, accuracy) for t in RAW_TABLES])
+    return prof.approx_profile_tables({t: raw[t] for t in RAW_TABLES}, rsd, accuracy)

@@ -172,3 +172,15 @@ def test_exact_quantiles_match_numpy_with_ties_and_a_hot_value(spark):
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
         for got_q, p in zip(got[k], [0.25, 0.5, 0.9]):
             assert math.isclose(got_q, float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_profiles_list_every_column_of_empty_tables(spark):
+    from marketlens.plans.profiling import describe_raw_tables
+    from marketlens.sources.schemas import RAW_TABLES, raw_schema
+    raw = RawTables({t: spark.createDataFrame([], raw_schema(t)) for t in RAW_TABLES})
+    n_columns = sum(len(raw_schema(t).fields) for t in RAW_TABLES)
+    for job in (profile_columns, approx_column_profile):
+        rows = job(raw).collect()
+        assert len(rows) == n_columns and all(r["rows"] == 0 and r["nulls"] == 0 for r in rows)
+    described = describe_raw_tables(raw).collect()
+    assert described and all(r["count"] == 0 and r["p50"] is None for r in described)
