@@ -130,19 +130,21 @@ def sales_calendar_rollup(fact_sales: DataFrame) -> DataFrame:
     """Revenue and volumes at month, quarter, year and total level of purchase date.
 
     An order has one purchase date, so sales are first reduced to one row per
-    (month, order) and distinct orders at every level are plain counts.
+    (month, order) and distinct orders at every level are plain counts. The
+    total comes from a global aggregate, so it is present even without sales.
     """
     per_order = fact_sales.groupBy(*_purchase_parts(F.col("order_purchase_date_key")), "order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum("total_cost").alias("_revenue"))
-    rolled = per_order.rollup("year", "quarter", "month").agg(
-        F.grouping_id().alias("_g"),
-        F.sum("_items").alias("items"),
-        F.count("order_id").alias("orders"),
-        F.sum("_revenue").alias("revenue"),
-    )
-    level = (F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "quarter")
-             .when(F.col("_g") == 3, "year").otherwise("total"))
-    return rolled.select(level.alias("level"), "year", "quarter", "month", "items", "orders", "revenue")
+    measures = [F.sum("_items").alias("items"), F.count("order_id").alias("orders"),
+                F.sum("_revenue").alias("revenue")]
+    rolled = per_order.rollup("year", "quarter", "month").agg(F.grouping_id().alias("_g"), *measures).filter(
+        F.col("_g") != 7)
+    level = F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "quarter").otherwise("year")
+    levels = rolled.select(level.alias("level"), "year", "quarter", "month", "items", "orders", "revenue")
+    total = per_order.agg(*measures).select(
+        F.lit("total").alias("level"), *[F.lit(None).cast("int").alias(c) for c in ("year", "quarter", "month")],
+        F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"), "orders", "revenue")
+    return levels.unionByName(total)
 
 
 def seller_orders(fact_sales: DataFrame, dim_order: DataFrame) -> DataFrame:
