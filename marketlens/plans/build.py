@@ -2,7 +2,8 @@
 
 ``run_build`` stages the raw tables (exposed as temporary views for ad-hoc SQL),
 stores the nine marts as tables in their own database in dependency order, and
-then evaluates the quality suite over the stored marts. Each mart is written
+then evaluates the quality suite over the stored marts, storing its report as
+the table ``quality_report`` beside them. Each mart is written
 once and read back by its dependants, so no upstream plan runs twice.
 """
 
@@ -26,6 +27,7 @@ from marketlens.sources.storage import folder_has_content, store_table, write_co
 log = logging.getLogger(__name__)
 
 MART_DATABASE = "marketlens_marts"
+REPORT_TABLE = "quality_report"
 
 # Build waves: every mart after the marts it reads; marts of one wave are independent.
 BUILD_WAVES = (
@@ -98,7 +100,9 @@ def run_build(spark: SparkSession, raw: RawTables, database: str = MART_DATABASE
     counts = store_marts(spark, model, database, location_root, parallelism)
     marts = spark.createDataFrame([(m, counts[m]) for m in MART_NAMES], "mart string, rows bigint")
     stored = {m: spark.table(f"`{database}`.`{m}`") for m in MART_NAMES}
-    report = quality_report(MarketModel(raw, stored=stored)).collect()
+    # The report is stored beside the marts (57 rows), then read back for the gate.
+    store_table(quality_report(MarketModel(raw, stored=stored)), database, REPORT_TABLE, location_root)
+    report = spark.table(f"`{database}`.`{REPORT_TABLE}`").collect()
     run = BuildRun(marts, report)
     for r in run.warned:
         log.warning("quality warning: %s %s %s -> %s: %s rows", r["model"], r["check_name"],

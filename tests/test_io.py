@@ -95,7 +95,7 @@ def test_build_stores_marts_and_gates_on_errors(spark, sf01, scratch_dir):
     lazy = MarketModel.from_folder(spark, sf01)
     for name, n in counts.items():
         assert spark.table(f"bm_marts.{name}").count() == n == lazy.get(name).count()
-    assert len(run.report) == 57
+    assert len(run.report) == 57 and spark.table("bm_marts.quality_report").count() == 57
     # The source data has items whose order is missing, so an error check fails.
     assert run.failed
     with pytest.raises(build.QualityGateError):
