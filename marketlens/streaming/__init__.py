@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over the order-items table: exactly-once staging
+and continuously current seller revenue."""
