@@ -25,114 +25,114 @@ def _model(spark: SparkSession, root: str) -> MarketModel:
 
 # Staging
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Staged customers."""
+    """Customers without the person identifier, one row per raw row (for the customer dimension)."""
     return _model(spark, root).stg_customers
 
 
 def stg_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    """Geolocation points collapsed to one row per zip prefix."""
+    """Geolocation points collapsed to one row per zip prefix: mean coordinates, modal city and state."""
     return _model(spark, root).stg_geolocation
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Staged order items."""
+    """Order items with the shipping limit parsed; repeated rows kept."""
     return _model(spark, root).stg_order_items
 
 
 def stg_order_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Staged payments."""
+    """Payments passed through unchanged; the source of the payment dimension."""
     return _model(spark, root).stg_order_payments
 
 
 def stg_order_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Staged reviews."""
+    """Reviews without comment text, both timestamps parsed; no deduplication."""
     return _model(spark, root).stg_order_reviews
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Staged orders."""
+    """Orders with the five lifecycle timestamps parsed; a NULL means the step never happened."""
     return _model(spark, root).stg_orders
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
-    """Staged products."""
+    """Products: identifier, category, weight and sizes."""
     return _model(spark, root).stg_products
 
 
 def stg_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """Staged sellers."""
+    """Sellers passed through unchanged."""
     return _model(spark, root).stg_sellers
 
 
 def stg_category_translation(spark: SparkSession, root: str) -> DataFrame:
-    """Staged category lookup."""
+    """Local category name to English name."""
     return _model(spark, root).stg_category_translation
 
 
 # Intermediate
 def order_date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Earliest and latest purchase timestamp."""
+    """One row: earliest and latest purchase timestamp, the span of the calendar."""
     return _model(spark, root).order_date_bounds
 
 
 def order_review_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest review score per order."""
+    """Per order, the score of its newest review (the review an order is judged by)."""
     return _model(spark, root).order_review_latest
 
 
 # Marts and seller enrichments
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales fact, one row per order item."""
+    """Sales fact: one row per order item with its customer, purchase date key and total cost."""
     return _model(spark, root).fact_sales
 
 
 def fact_seller_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly revenue per seller."""
+    """Revenue per seller and month index, the series behind the decline score."""
     return _model(spark, root).fact_seller_month
 
 
 def seller_months_active(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct months with sales per seller."""
+    """Distinct dated months with sales per seller, over the whole history."""
     return _model(spark, root).seller_months_active
 
 
 def seller_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue trend fit and risk score per seller."""
+    """Per seller: observed band months, mean revenue, least-squares slope and slope / mean."""
     return _model(spark, root).seller_revenue_trend
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
-    """Seller dimension."""
+    """Every seller with months active and revenue risk score."""
     return _model(spark, root).dim_seller
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    """Product dimension."""
+    """Products with the English category name, no fallback to the local name."""
     return _model(spark, root).dim_product
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Customer dimension."""
+    """Customer identifier with city, state and zip prefix."""
     return _model(spark, root).dim_customer
 
 
 def dim_order(spark: SparkSession, root: str) -> DataFrame:
-    """Order dimension."""
+    """Order status, four lifecycle timestamps and the latest review score."""
     return _model(spark, root).dim_order
 
 
 def dim_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Payment dimension."""
+    """Per order: primary payment type and instalments, total paid and payment rows."""
     return _model(spark, root).dim_payments
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Daily calendar."""
+    """Daily calendar from the first to the last purchase day, with month index 0 at the start."""
     return _model(spark, root).dim_date
 
 
 def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    """Geography dimension."""
+    """Geography shared by sellers and customers, one row per zip prefix."""
     return _model(spark, root).dim_geolocation
 
 
