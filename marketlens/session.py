@@ -15,6 +15,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join partition five times the median and over 256 MB is split across
+    # tasks: this is what keeps a product sold in a third of all orders, or an
+    # order holding a third of all items, from landing in one join task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     # Zone-less timestamps throughout; UTC keeps any zoned conversion neutral.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
