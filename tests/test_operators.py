@@ -184,3 +184,36 @@ def test_profiles_list_every_column_of_empty_tables(spark):
         assert len(rows) == n_columns and all(r["rows"] == 0 and r["nulls"] == 0 for r in rows)
     described = describe_raw_tables(raw).collect()
     assert described and all(r["count"] == 0 and r["p50"] is None for r in described)
+
+
+def test_hot_product_join_is_split_by_skew_handling(spark, capsys):
+    from marketlens.plans.reports import sales_by_category_month
+    # Made-up sales: product p0 appears in a third of all items.
+    n = 30000
+    facts = spark.createDataFrame(
+        [(f"o{i}", "s", "p0" if i % 3 == 0 else f"p{i % 500 + 1}", "c", 1.0, 0.5, 20200101 + i % 28, 1.5)
+         for i in range(n)],
+        "order_id string, seller_id string, product_id string, customer_id string, price double, "
+        "freight_value double, order_purchase_date_key int, total_cost double")
+    products = spark.createDataFrame([(f"p{i}", f"cat{i % 7}", 1.0, 1.0, 1.0, 1.0) for i in range(501)],
+                                     "product_id string, product_category_name_english string, product_weight_g double, "
+                                     "product_length_cm double, product_height_cm double, product_width_cm double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = sales_by_category_month(facts, products)
+        rows = df.collect()
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert "isSkewJoin=true" in plan or "skew=true" in plan
+    assert sum(r["items"] for r in rows) == n
+    assert math.isclose(sum(r["revenue"] for r in rows), 1.5 * n)
