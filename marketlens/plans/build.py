@@ -15,13 +15,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import INTERMEDIATE_NAMES, STAGING_NAMES, MarketModel
 from marketlens.plans.profiling import profile_columns
 from marketlens.plans.quality import quality_report
-from marketlens.sources.raw import RawTables
+from marketlens.sources.raw import EMPTY_TEXT_MARKER, RawTables, restore_empty_text
 from marketlens.sources.storage import folder_has_content, store_table, write_counted
 
 log = logging.getLogger(__name__)
@@ -127,9 +126,6 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-# On read, a quoted empty field comes back as this marker (an unquoted empty
-# field is NULL), and the marker is then turned back into empty text.
-EMPTY_TEXT_MARKER = "\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_TEXT_MARKER, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -144,12 +140,7 @@ def export_csv(frames: dict[str, DataFrame], out_dir: str) -> list[tuple[str, in
 
 def read_exported_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with the mart's schema."""
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
-    return df.select(*[
-        F.when(F.col(f.name) == EMPTY_TEXT_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    return restore_empty_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder))
 
 
 def write_profile_once(spark: SparkSession, raw: RawTables, profile_dir: str) -> DataFrame:

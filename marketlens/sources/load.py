@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import invalid_timestamp_text
-from marketlens.sources.raw import raw_table_path, read_raw_table
+from marketlens.sources.raw import read_raw_table
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
 from marketlens.sources.storage import folder_has_content, register_table, table_fingerprint, table_location
 
@@ -75,14 +75,15 @@ def _register_halves(spark: SparkSession, table: str, database: str, location_ro
 
 
 def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
-              location_root: str | None, buckets: int | None = None) -> tuple[int, int]:
+              location_root: str | None, buckets: int | None = None,
+              source_format: str = "parquet") -> tuple[int, int]:
     """Load one table in a single pass over its source; return (loaded, quarantined) rows.
 
     Every row is flagged once and written once into the half of the table its
     flag selects; both counts are observed during that write.
     """
     buckets = buckets or default_buckets(spark)
-    flagged = read_raw_table(spark, source_root, table).withColumn(FLAG, quarantine_condition(table))
+    flagged = read_raw_table(spark, source_root, table, source_format).withColumn(FLAG, quarantine_condition(table))
     obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
     counted = flagged.observe(obs, F.count_if(~F.col(FLAG)).alias("loaded"), F.count_if(F.col(FLAG)).alias("bad"))
     writer = counted.write.mode("overwrite").format("parquet").partitionBy(FLAG)
@@ -99,7 +100,7 @@ def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
 
 def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
                     location_root: str | None = None, buckets: int | None = None,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int = 4, source_format: str = "parquet") -> DataFrame:
     """Load all nine raw tables, replacing earlier content; report rows per table.
 
     Each table is read once and written by the executors straight from its
@@ -110,7 +111,8 @@ def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_D
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {t: pool.submit(_load_one, spark, source_root, t, database, location_root, buckets)
+        futures = {t: pool.submit(_load_one, spark, source_root, t, database, location_root, buckets,
+                                  source_format)
                    for t in RAW_TABLES}
         results = {t: f.result() for t, f in futures.items()}
     report = [(t, good + bad, good, bad) for t, (good, bad) in results.items()]
@@ -119,7 +121,8 @@ def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_D
 
 
 def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
-                    location_root: str | None = None, buckets: int | None = None) -> DataFrame:
+                    location_root: str | None = None, buckets: int | None = None,
+                    source_format: str = "parquet") -> DataFrame:
     """Load only the raw tables that are missing or incomplete; keep complete ones.
 
     Each table is judged on its own by comparing an order-independent
@@ -131,7 +134,7 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     buckets = buckets or default_buckets(spark)
     report = []
     for t in RAW_TABLES:
-        good, bad = split_valid(read_raw_table(spark, source_root, t), t)
+        good, bad = split_valid(read_raw_table(spark, source_root, t, source_format), t)
         stored, stored_bad = _register_halves(spark, t, database, location_root, buckets)
         expected_good = table_fingerprint(good)
         complete = (
@@ -141,21 +144,22 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
         if complete:
             report.append((t, "kept", expected_good[0]))
         else:
-            loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets)
+            loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets, source_format)
             report.append((t, "loaded", loaded))
     return spark.createDataFrame(report, "table_name string, action string, rows bigint")
 
 
-def check_sources(spark: SparkSession, source_root: str, expected: tuple[str, ...] = RAW_TABLES) -> DataFrame:
+def check_sources(spark: SparkSession, source_root: str, expected: tuple[str, ...] = RAW_TABLES,
+                  source_format: str = "parquet") -> DataFrame:
     """Preflight: for each expected raw table, whether it is present and readable.
 
-    Readability is probed by reading at most one row.
+    Readability is probed by reading at most one row with the declared schema.
     """
     report = []
     for t in expected:
         present, readable = True, False
         try:
-            spark.read.parquet(raw_table_path(source_root, t)).limit(1).collect()
+            read_raw_table(spark, source_root, t, source_format).limit(1).collect()
             readable = True
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in (e.getCondition() or "") or "Path does not exist" in str(e):

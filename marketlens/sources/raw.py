@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 
@@ -18,6 +20,19 @@ from marketlens.sources.schemas import RAW_TABLES, raw_schema
 # multi-line CSV, since a multi-line file cannot be split across tasks.
 MULTILINE_CSV_TABLES = ("shop_order_reviews",)
 
+# On read, a quoted empty CSV field comes back as this marker (an unquoted empty
+# field is NULL), and the marker is then turned back into empty text.
+EMPTY_TEXT_MARKER = "\u0000"
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the empty-text marker of a CSV read back into empty strings."""
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_TEXT_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
 
 def raw_table_path(root: str, table: str, fmt: str = "parquet") -> str:
     """Location of one raw table (a file or a folder of parts) under ``root``."""
@@ -28,17 +43,17 @@ def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parqu
     """Read one raw table with its declared schema, from Parquet or from CSV with a header.
 
     CSV follows RFC 4180 quoting (doubled quotes inside quoted fields); an empty
-    unquoted field is NULL. Numbers are parsed by the schema, so zip prefixes
-    lose leading zeros as declared.
+    unquoted field is NULL and a quoted empty field is empty text. Numbers are
+    parsed by the schema, so zip prefixes lose leading zeros as declared.
     """
     reader = spark.read.schema(raw_schema(table))
     if fmt == "parquet":
         return reader.parquet(raw_table_path(root, table))
     if fmt == "csv":
-        return reader.options(
+        return restore_empty_text(reader.options(
             header="true", quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8",
-            multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
-        ).csv(raw_table_path(root, table, "csv"))
+            emptyValue=EMPTY_TEXT_MARKER, multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
+        ).csv(raw_table_path(root, table, "csv")))
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

@@ -231,3 +231,19 @@ def test_loaded_tables_are_bucketed_for_shuffle_free_joins(spark, sf01, scratch_
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
     assert "Exchange hashpartitioning(order_id" not in plan
+
+
+def test_csv_landing_folder_loads_like_parquet(spark, sf001, scratch_dir):
+    raw = RawTables.from_folder(spark, sf001)
+    landing = os.path.join(scratch_dir, "landing")
+    for t in RAW_TABLES:
+        raw[t].write.options(**build.CSV_OPTIONS).csv(os.path.join(landing, f"{t}.csv"))
+    checks = {r["table_name"]: (r["present"], r["readable"]) for r in
+              load.check_sources(spark, landing, source_format="csv").collect()}
+    assert set(checks.values()) == {(True, True)}
+    from_csv = {r["table_name"]: r for r in load.load_raw_tables(
+        spark, landing, "csv_raw", scratch_dir, source_format="csv").collect()}
+    from_parquet = {r["table_name"]: r for r in load.load_raw_tables(spark, sf001, "pq_raw", scratch_dir).collect()}
+    assert from_csv == from_parquet
+    for t in RAW_TABLES:
+        assert_same_rows(spark_rows(spark.table(f"csv_raw.{t}")), spark_rows(spark.table(f"pq_raw.{t}")), rel=0)
