@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import invalid_timestamp_text
 from marketlens.sources.raw import read_raw_table
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
-from marketlens.sources.storage import folder_has_content, register_table, table_fingerprint, table_location
+from marketlens.sources.storage import fingerprints_by, folder_has_content, register_table, table_location
 
 RAW_DATABASE = "marketlens_raw"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -45,12 +45,6 @@ def quarantine_condition(table: str) -> Column:
     return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
 
 
-def split_valid(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, rows to quarantine) of one raw table."""
-    bad = quarantine_condition(table)
-    return df.filter(~bad), df.filter(bad)
-
-
 FLAG = "_quarantined"
 
 
@@ -125,24 +119,28 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
                     source_format: str = "parquet") -> DataFrame:
     """Load only the raw tables that are missing or incomplete; keep complete ones.
 
-    Each table is judged on its own by comparing an order-independent
-    fingerprint of the stored rows (loaded and quarantined halves) with that of
-    the rows a full load would store, so a run interrupted at any point is
-    finished by the next one and the stored tables always end equal to those of
-    :func:`load_raw_tables`. A half that was never written reads as empty.
+    Each table is judged on its own by comparing order-independent
+    fingerprints of its stored halves (loaded and quarantined, read together
+    in one scan) with those of the rows a full load would store (one scan of
+    the source, grouped by the quarantine flag), so a run interrupted at any
+    point is finished by the next one and the stored tables always end equal
+    to those of :func:`load_raw_tables`. A half never written counts as empty.
     """
     buckets = buckets or default_buckets(spark)
+    empty = (0, 0, 0)
     report = []
     for t in RAW_TABLES:
-        good, bad = split_valid(read_raw_table(spark, source_root, t, source_format), t)
-        stored, stored_bad = _register_halves(spark, t, database, location_root, buckets)
-        expected_good = table_fingerprint(good)
-        complete = (
-            folder_has_content(spark, table_location(spark, database, t, location_root))
-            or expected_good[0] == 0
-        ) and table_fingerprint(stored) == expected_good and table_fingerprint(stored_bad) == table_fingerprint(bad)
+        source = read_raw_table(spark, source_root, t, source_format).withColumn(FLAG, quarantine_condition(t))
+        expected = fingerprints_by(source, FLAG)
+        _register_halves(spark, t, database, location_root, buckets)
+        base = table_location(spark, database, t, location_root)
+        stored = {}
+        if folder_has_content(spark, base):
+            halves = spark.read.schema(f"{RAW_TABLE_DDL[t]}, {FLAG} boolean").parquet(base)
+            stored = fingerprints_by(halves, FLAG)
+        complete = all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True))
         if complete:
-            report.append((t, "kept", expected_good[0]))
+            report.append((t, "kept", expected.get(False, empty)[0]))
         else:
             loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets, source_format)
             report.append((t, "loaded", loaded))

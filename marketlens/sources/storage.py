@@ -104,3 +104,14 @@ def table_fingerprint(df: DataFrame) -> tuple:
         F.sum(F.hash(*cols).cast("bigint")).alias("h2"),
     ).first()
     return (row["n"], row["h1"] or 0, row["h2"] or 0)
+
+
+def fingerprints_by(df: DataFrame, flag: str) -> dict:
+    """:func:`table_fingerprint` of each group of rows sharing a value of ``flag``, in one scan."""
+    cols = [F.col(c) for c in df.columns if c != flag]
+    rows = df.groupBy(flag).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*cols).cast("bigint")).alias("h2"),
+    ).collect()
+    return {r[flag]: (r["n"], r["h1"] or 0, r["h2"] or 0) for r in rows}
