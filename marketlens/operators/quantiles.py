@@ -31,7 +31,8 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[flo
     """Per ``key``: the exact quantiles ``probs`` of non-NULL ``value``, linearly interpolated.
 
     Returns ``key`` and one column ``q0``, ``q1``, ... per probability; keys
-    whose values are all NULL are absent.
+    whose values are all NULL are absent. ``key`` must not be NULL (use an
+    identifier column, as the profile does).
     """
     spark = values.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -723,3 +723,27 @@ FROM routes GROUP BY 1, 2
 """)
 
 QUERY_SQL["late_delivery_by_route"] = LATE_DELIVERY_BY_ROUTE
+
+BI_REPORT_MEASURES = _with_marts("""
+, f AS (SELECT *, CAST(order_purchase_date_key // 10000 AS INTEGER) AS year,
+               CAST(order_purchase_date_key // 100 % 100 AS INTEGER) AS month FROM fact_sales),
+per_order AS (SELECT order_id, year, month, count(*) AS items, sum(total_cost) AS revenue,
+                     sum(freight_value) AS freight
+              FROM f WHERE order_id IS NOT NULL GROUP BY order_id, year, month),
+sellers AS (SELECT year, month, count(DISTINCT seller_id) AS active_sellers FROM f GROUP BY year, month),
+page AS (
+  SELECT p.year, p.month, count(*) AS orders, sum(p.items) AS items, sum(p.revenue) AS revenue,
+         sum(p.freight) / nullif(sum(p.revenue), 0) AS freight_share, avg(p.revenue) AS avg_order_value,
+         sum(y.payment_value) AS paid_value,
+         (count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date))
+           / nullif(count(o.order_delivered_customer_date), 0) AS late_delivery_rate,
+         avg(o.review_score) AS avg_review_score
+  FROM per_order p LEFT JOIN dim_order o ON p.order_id = o.order_id
+  LEFT JOIN dim_payments y ON p.order_id = y.order_id
+  GROUP BY p.year, p.month)
+SELECT page.year, page.month, orders, items, revenue, freight_share, avg_order_value, s.active_sellers,
+       paid_value, late_delivery_rate, avg_review_score
+FROM page LEFT JOIN sellers s ON page.year IS NOT DISTINCT FROM s.year AND page.month IS NOT DISTINCT FROM s.month
+""")
+
+QUERY_SQL["bi_report_measures"] = BI_REPORT_MEASURES

@@ -267,7 +267,10 @@ def bi_report_measures(fact_sales: DataFrame, dim_order: DataFrame, dim_payments
                      F.count("order_delivered_customer_date").cast("double")).alias("late_delivery_rate"),
         F.avg("review_score").alias("avg_review_score"),
     )
-    return page.join(sellers, ["year", "month"], "left").select(
+    # NULL-safe on both parts, so the undated group (orders missing from the order table) keeps its sellers.
+    s = sellers.select(F.col("year").alias("_y"), F.col("month").alias("_m"), "active_sellers")
+    same = page["year"].eqNullSafe(s["_y"]) & page["month"].eqNullSafe(s["_m"])
+    return page.join(s, same, "left").select(
         "year", "month", "orders", "items", "revenue", "freight_share", "avg_order_value", "active_sellers",
         "paid_value", "late_delivery_rate", "avg_review_score")
 
