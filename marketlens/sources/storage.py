@@ -64,9 +64,9 @@ def store_table(df: DataFrame, database: str, name: str, location_root: str | No
                 bucket_by: str | None = None, buckets: int | None = None) -> int:
     """Replace the stored table ``database.name`` with ``df``; return its row count.
 
-    With ``bucket_by`` the rows are hash-bucketed (and sorted) on that column
-    into ``buckets`` files per write task group, the layout Spark reuses to
-    join and group on the column without a shuffle.
+    With ``bucket_by`` the rows are hash-bucketed on that column into
+    ``buckets`` buckets and sorted within each, the layout Spark reuses to join
+    and group on the column without a shuffle.
     """
     spark = df.sparkSession
     path = table_location(spark, database, name, location_root)
