@@ -218,6 +218,13 @@ def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_cohort_retention(_model(spark, root).fact_seller_month)
 
 
+def decline_driver_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's late rate and review score in the early and recent half of the trend band."""
+    m = _model(spark, root)
+    return reports.decline_driver_shift(m.dim_seller, m.sales_lines, m.dim_order, m.stg_orders,
+                                        m.order_date_bounds)
+
+
 def late_delivery_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders and lateness per seller state and customer state."""
     m = _model(spark, root)

@@ -54,6 +54,9 @@ OUTPUT_DDL: dict[str, str] = {
 
 OUTPUT_DDL.update({
     "monthly_activity": "month_index int, active_sellers bigint, revenue double",
+    "decline_driver_shift": ("seller_id string, revenue_risk_score double, early_orders bigint, "
+                             "early_late_rate double, early_review_score double, recent_orders bigint, "
+                             "recent_late_rate double, recent_review_score double"),
     "late_delivery_by_route": ("seller_state string, customer_state string, delivered_orders bigint, "
                                "late_orders bigint, late_rate double"),
     "category_revenue_trend": ("category string, months_active bigint, n bigint, mean_revenue double, slope double, "

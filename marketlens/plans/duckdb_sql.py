@@ -747,3 +747,32 @@ FROM page LEFT JOIN sellers s ON page.year IS NOT DISTINCT FROM s.year AND page.
 """)
 
 QUERY_SQL["bi_report_measures"] = BI_REPORT_MEASURES
+
+DECLINE_DRIVER_SHIFT = _with_marts("""
+, b AS (SELECT min(order_purchase_timestamp) AS s FROM stg_orders),
+m AS (SELECT o.order_id, 12 * (year(o.order_purchase_timestamp) - year(b.s))
+                         + month(o.order_purchase_timestamp) - month(b.s) AS mon
+      FROM stg_orders o CROSS JOIN b),
+f AS (SELECT DISTINCT seller_id, order_id FROM fact_sales WHERE order_id IS NOT NULL),
+x AS (SELECT f.seller_id, d.*, m.mon,
+             d.order_delivered_customer_date IS NOT NULL AS dlv,
+             d.order_delivered_customer_date > d.order_estimated_delivery_date AS late
+      FROM f JOIN dim_order d ON f.order_id = d.order_id LEFT JOIN m ON f.order_id = m.order_id),
+per AS (
+  SELECT seller_id,
+         count(*) FILTER (WHERE mon BETWEEN 4 AND 13) AS early_orders,
+         (count(*) FILTER (WHERE mon BETWEEN 4 AND 13 AND late))
+           / nullif(count(*) FILTER (WHERE mon BETWEEN 4 AND 13 AND dlv), 0) AS early_late_rate,
+         avg(review_score) FILTER (WHERE mon BETWEEN 4 AND 13) AS early_review_score,
+         count(*) FILTER (WHERE mon BETWEEN 14 AND 23) AS recent_orders,
+         (count(*) FILTER (WHERE mon BETWEEN 14 AND 23 AND late))
+           / nullif(count(*) FILTER (WHERE mon BETWEEN 14 AND 23 AND dlv), 0) AS recent_late_rate,
+         avg(review_score) FILTER (WHERE mon BETWEEN 14 AND 23) AS recent_review_score
+  FROM x GROUP BY seller_id)
+SELECT s.seller_id, s.revenue_risk_score, coalesce(p.early_orders, 0) AS early_orders, p.early_late_rate,
+       p.early_review_score, coalesce(p.recent_orders, 0) AS recent_orders, p.recent_late_rate,
+       p.recent_review_score
+FROM dim_seller s LEFT JOIN per p ON s.seller_id = p.seller_id
+""")
+
+QUERY_SQL["decline_driver_shift"] = DECLINE_DRIVER_SHIFT

@@ -347,3 +347,47 @@ def late_delivery_by_route(fact_sales: DataFrame, dim_order: DataFrame, dim_sell
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(late).alias("late_orders"),
     ).withColumn("late_rate", F.col("late_orders") / F.col("delivered_orders"))
+
+
+def decline_driver_shift(dim_seller: DataFrame, fact_sales: DataFrame, dim_order: DataFrame,
+                         stg_orders: DataFrame, bounds: DataFrame,
+                         band: tuple[int, int] = DEFAULT_BAND) -> DataFrame:
+    """How each seller's service moved across the trend band, beside its risk score.
+
+    The band is split into an early half and a recent half by the order's
+    purchase month index; for each half: orders, late rate among delivered
+    orders and mean latest review score. A seller whose revenue declines while
+    its late rate rises or its reviews fall points at service as the driver.
+    Sales are reduced to distinct (seller, order) pairs first; the joins are on
+    the uniformly spread order ID, and the per-seller aggregate pre-combines.
+    """
+    lo, hi = band
+    mid = lo + (hi - lo + 1) // 2  # first month of the recent half
+    origin = calendar_origin_key(bounds)
+    ts = F.col("order_purchase_timestamp")
+    month_index = months_since(F.year(ts), F.month(ts), year_of_key(origin), month_of_key(origin))
+    months = stg_orders.select("order_id", month_index.alias("_month"))
+    pairs = fact_sales.filter(F.col("order_id").isNotNull()).select("seller_id", "order_id").distinct()
+    facts = pairs.join(dim_order, "order_id").join(months, "order_id", "left")
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    late = delivered & F.col("order_estimated_delivery_date").isNotNull() & (
+        F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    early = F.col("_month").between(lo, mid - 1)
+    recent = F.col("_month").between(mid, hi)
+
+    def half(cond, name):
+        return [
+            F.count_if(cond).alias(f"{name}_orders"),
+            F.try_divide(F.count_if(cond & late).cast("double"),
+                         F.when(F.count_if(cond & delivered) > 0, F.count_if(cond & delivered)).cast("double")
+                         ).alias(f"{name}_late_rate"),
+            F.avg(F.when(cond, F.col("review_score"))).alias(f"{name}_review_score"),
+        ]
+
+    per_seller = facts.groupBy("seller_id").agg(*half(early, "early"), *half(recent, "recent"))
+    out = dim_seller.select("seller_id", "revenue_risk_score").join(per_seller, "seller_id", "left")
+    return out.select(
+        "seller_id", "revenue_risk_score",
+        F.coalesce("early_orders", F.lit(0)).alias("early_orders"), "early_late_rate", "early_review_score",
+        F.coalesce("recent_orders", F.lit(0)).alias("recent_orders"), "recent_late_rate", "recent_review_score",
+    )
