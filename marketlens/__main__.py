@@ -3,9 +3,12 @@
     python -m marketlens at_risk_sellers /data/marketplace
     python -m marketlens fact_sales /data/marketplace --out /warehouse/fact_sales
     python -m marketlens build /data/marketplace --location /warehouse/marketlens
+    python -m marketlens stream_order_items_staging /landing --location /warehouse/stream --continuous
 
 ``build`` stores the marts and exits with status 1 when an error-severity
-quality check fails.
+quality check fails. ``--continuous`` keeps a streaming job running, picking up
+new files every ``--interval`` seconds, until it is stopped; its checkpoint
+under ``--location`` lets a restart resume where it stopped.
 """
 
 from __future__ import annotations
@@ -24,8 +27,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--location", help="where storing jobs keep their tables")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
+    parser.add_argument("--interval", type=int, default=60, help="seconds between stream batches")
     args = parser.parse_args(argv)
     spark = build_session()
+    if args.continuous:
+        return run_stream(spark, args)
     if args.job == "build":
         from marketlens.plans.build import QualityGateError, run_build
         from marketlens.sources.raw import RawTables
@@ -48,5 +55,28 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_stream(spark, args) -> int:
+    """Run a streaming job until it is stopped."""
+    from marketlens.plans.model import MarketModel
+    from marketlens.streaming import items as streams
+    if not args.location:
+        print("--continuous needs --location for the table and its checkpoint", file=sys.stderr)
+        return 2
+    table, checkpoint = f"{args.location}/table", f"{args.location}/checkpoint"
+    trigger = f"{args.interval} seconds"
+    if args.job == "stream_order_items_staging":
+        query = streams.start_items_staging(spark, args.root, table, checkpoint, available_now=False,
+                                            trigger_interval=trigger)
+    elif args.job == "stream_seller_month_revenue":
+        orders = MarketModel.from_folder(spark, args.root).stg_orders
+        query = streams.start_seller_month_revenue(spark, args.root, orders, table, checkpoint,
+                                                   available_now=False, trigger_interval=trigger)
+    else:
+        print(f"{args.job} is not a streaming job", file=sys.stderr)
+        return 2
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

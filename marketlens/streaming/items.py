@@ -46,7 +46,8 @@ def read_items_stream(spark: SparkSession, source_root: str, max_files_per_trigg
 
 
 def start_items_staging(spark: SparkSession, source_root: str, sink_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Start staging order items into a Parquet table at ``sink_dir``.
 
     Each raw row lands exactly once: the file sink only exposes files of
@@ -55,7 +56,7 @@ def start_items_staging(spark: SparkSession, source_root: str, sink_dir: str, ch
     """
     staged = staging.stg_order_items(read_items_stream(spark, source_root, max_files_per_trigger))
     writer = staged.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start(sink_dir)
 
 
@@ -88,7 +89,8 @@ def seller_month_revenue_stream(items: DataFrame, stg_orders: DataFrame) -> Data
 
 def start_seller_month_revenue(spark: SparkSession, source_root: str, stg_orders: DataFrame, result_dir: str,
                                checkpoint_dir: str, available_now: bool = True,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Keep ``result_dir`` holding the current revenue per (seller, month).
 
     Each batch updates the checkpointed aggregation state and rewrites the full
@@ -101,7 +103,7 @@ def start_seller_month_revenue(spark: SparkSession, source_root: str, stg_orders
         batch.write.mode("overwrite").parquet(result_dir)
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 

@@ -247,3 +247,22 @@ def test_csv_landing_folder_loads_like_parquet(spark, sf001, scratch_dir):
     assert from_csv == from_parquet
     for t in RAW_TABLES:
         assert_same_rows(spark_rows(spark.table(f"csv_raw.{t}")), spark_rows(spark.table(f"pq_raw.{t}")), rel=0)
+
+
+def test_continuous_staging_picks_up_new_files_and_stops(spark, sf01, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    items = _split_items(spark, sf01, src, parts=2)
+    files = sorted(f for f in os.listdir(os.path.join(src, "shop_order_items.parquet")) if f.endswith(".parquet"))
+    landing = os.path.join(scratch_dir, "landing", "shop_order_items.parquet")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(src, "shop_order_items.parquet", files[0]), landing)
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+    q = streams.start_items_staging(spark, os.path.dirname(landing), sink, ck, available_now=False,
+                                    trigger_interval="1 second")
+    try:
+        q.processAllAvailable()
+        shutil.copy(os.path.join(src, "shop_order_items.parquet", files[1]), landing)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(sink).count() == items.count()
