@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import cut_lineage
+from marketlens.session import shuffle_partitions
 
 
 def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[float],
@@ -35,7 +36,7 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[flo
     identifier column, as the profile does).
     """
     spark = values.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or shuffle_partitions(spark)
     counted = values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
     ranged = counted.repartitionByRange(n_parts, key, value).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)

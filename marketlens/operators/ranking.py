@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shuffle_partitions
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's reliable checkpoint folder.
@@ -37,7 +39,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     before the per-partition offsets are computed from them.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     local = cut_lineage(local)

@@ -40,3 +40,12 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

@@ -19,6 +19,7 @@ from marketlens.functions.dates import invalid_timestamp_text
 from marketlens.sources.raw import read_raw_table
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
 from marketlens.sources.storage import fingerprints_by, folder_has_content, register_table, table_location
+from marketlens.session import shuffle_partitions
 
 RAW_DATABASE = "marketlens_raw"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -36,7 +37,7 @@ BUCKET_COLUMN = {
 
 def default_buckets(spark: SparkSession) -> int:
     """One bucket per shuffle partition, so bucketed and shuffled sides line up."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(spark)
 
 
 def quarantine_condition(table: str) -> Column:
