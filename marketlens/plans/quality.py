@@ -88,7 +88,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _checks_frame(model: MarketModel, rows: list[tuple], ddl: str) -> DataFrame:
+def _declared_checks(model: MarketModel, rows: list[tuple], ddl: str) -> DataFrame:
     """The (fixed, small) list of declared checks as a DataFrame."""
     any_model = model.get("stg_orders")
     return any_model.sparkSession.createDataFrame(rows, ddl)
@@ -124,7 +124,7 @@ def check_unique_keys(model: MarketModel) -> DataFrame:
     columns, with a map-side partial count, so a value repeated across many
     rows is reduced before the shuffle.
     """
-    names = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
+    names = F.broadcast(_declared_checks(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
                                       "check_id int, model string, column_name string"))
     return _repeated(model).join(names, "check_id").select("model", "column_name", "key_value", "occurrences")
 
@@ -146,7 +146,7 @@ def check_not_null(model: MarketModel) -> DataFrame:
         for m, cols in by_model.items()
     ])
     counts = flags.groupBy("check_id").agg(F.sum("is_null").alias("null_rows"))
-    checks = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(NOT_NULL_CHECKS)],
+    checks = F.broadcast(_declared_checks(model, [(i, m, c) for i, (m, c) in enumerate(NOT_NULL_CHECKS)],
                                        "check_id int, model string, column_name string"))
     return checks.join(counts, "check_id", "left").select(
         "model", "column_name", F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"))
@@ -172,7 +172,7 @@ def check_relationships(model: MarketModel) -> DataFrame:
         F.sum("child_rows").alias("child_rows"), F.sum("parent_rows").alias("parent_rows"))
     orphans_per_check = per_key.filter(F.col("parent_rows") == 0).groupBy("check_id").agg(
         F.sum("child_rows").alias("orphan_rows"))
-    checks = F.broadcast(_checks_frame(
+    checks = F.broadcast(_declared_checks(
         model, [(i, *r) for i, r in enumerate(RELATIONSHIP_CHECKS)],
         "check_id int, child string, column_name string, parent string, parent_column string, severity string"))
     return checks.join(orphans_per_check, "check_id", "left").select(
@@ -233,7 +233,7 @@ def _status(failures: F.Column, severity: F.Column) -> F.Column:
 def quality_report(model: MarketModel) -> DataFrame:
     """All 57 checks with failures and status ('pass', 'warn' or 'fail')."""
     cols = ["model", "check_name", "column_name", "target", "severity", "failures"]
-    checks = F.broadcast(_checks_frame(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
+    checks = F.broadcast(_declared_checks(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
                                        "check_id int, model string, column_name string"))
     repeated = _repeated(model).groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
     unique = checks.join(repeated, "check_id", "left").select(
