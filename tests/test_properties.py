@@ -1,4 +1,4 @@
-"""Property tests of the revenue trend against a NumPy least-squares fit."""
+"""Property tests against brute force: the trend fit against NumPy, row selection against plain Python."""
 
 from __future__ import annotations
 
@@ -52,3 +52,29 @@ def test_top_row_per_key_keeps_first_row(spark):
     assert top == {"a": "y", "b": "w"}
     first = {r["k"]: r["v"] for r in first_by(df, ["k"], ["o"], ["v"]).collect()}
     assert first == top
+
+
+keys = st.sampled_from(["a", "b", None])
+small = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(keys, small, small, st.integers(min_value=0, max_value=9)), min_size=0, max_size=30),
+       descending=st.booleans())
+def test_first_by_matches_brute_force(spark, rows, descending):
+    from marketlens.operators.selection import first_by
+    df = spark.createDataFrame(rows, "k string, o1 int, o2 int, v int")
+    got = {r["k"]: r["v"] for r in first_by(df, ["k"], ["o1", "o2", "v"], ["v"], descending=descending).collect()}
+
+    def rank(row):
+        # NULLs last in either direction; among present values the wanted end first.
+        parts = []
+        for x in (row[1], row[2], row[3]):
+            parts.append((x is None, 0 if x is None else (-x if descending else x)))
+        return parts
+
+    expected = {}
+    for k in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == k]
+        expected[k] = min(group, key=rank)[3]
+    assert got == expected
