@@ -1,4 +1,4 @@
-"""Property tests against brute force: the trend fit against NumPy, row selection against plain Python."""
+"""Property tests against brute force: the trend fit and exact quantiles against NumPy, row selection against plain Python."""
 
 from __future__ import annotations
 
@@ -78,3 +78,23 @@ def test_first_by_matches_brute_force(spark, rows, descending):
         group = [r for r in rows if r[0] == k]
         expected[k] = min(group, key=rank)[3]
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(min_value=0, max_value=2),
+                               st.one_of(st.none(), st.integers(min_value=-5, max_value=5).map(float))),
+                     min_size=0, max_size=40),
+       probs=st.lists(st.floats(min_value=0.0, max_value=1.0), min_size=1, max_size=3))
+def test_exact_quantiles_match_numpy(spark, rows, probs):
+    from marketlens.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = {r["k"]: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "k", "v", probs, 3).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        vals = np.array([v for kk, v in rows if kk == k and v is not None])
+        if len(vals):
+            expected[k] = [float(np.quantile(vals, p)) for p in probs]
+    assert set(got) == set(expected)
+    for k, qs in expected.items():
+        for a, b in zip(got[k], qs):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
