@@ -1,4 +1,4 @@
-"""Property tests against brute force: the trend fit and exact quantiles against NumPy, row selection against plain Python."""
+"""Property tests against brute force: trend fit and exact quantiles against NumPy; row selection, global ranking and duplicate rows against plain Python."""
 
 from __future__ import annotations
 
@@ -98,3 +98,33 @@ def test_exact_quantiles_match_numpy(spark, rows, probs):
     for k, qs in expected.items():
         for a, b in zip(got[k], qs):
             assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scores=st.lists(st.integers(min_value=0, max_value=4), min_size=0, max_size=60),
+       parts=st.integers(min_value=1, max_value=6))
+def test_global_row_number_matches_sorting(spark, scores, parts):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.ranking import global_row_number
+    rows = [(f"id{i:03d}", float(s)) for i, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "id string, score double")
+    got = {r["id"]: r["pos"] for r in global_row_number(
+        df, [F.col("score").asc(), F.col("id").asc()], "pos", partitions=parts).collect()}
+    expected = {rid: i + 1 for i, (rid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("abc")),
+                               st.one_of(st.none(), st.integers(min_value=0, max_value=2))), max_size=25))
+def test_duplicate_rows_matches_brute_force(spark, rows):
+    from collections import Counter
+
+    from marketlens.operators.checks import duplicate_rows
+    df = spark.createDataFrame(rows, "k string, v int")
+    for cols, key in ((["k"], lambda r: r[0]), (["k", "v"], lambda r: r)):
+        counts = Counter(key(r) for r in rows)
+        expected = sorted((r for r in rows if counts[key(r)] > 1), key=repr)
+        got = sorted((tuple(r) for r in duplicate_rows(df, cols).collect()), key=repr)
+        assert got == expected
