@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.exact_dedup import exact_duplicates
 from marketlens.llm.quality_rules import fails, quality_ledger
 from marketlens.llm.secret_scan import KINDS, scan_secrets, span_text
+from marketlens.llm.simhash_dedup import near_duplicates
 from marketlens.llm.source_mixing import mix_sources
 
 
@@ -43,3 +45,15 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*names))
     return found.select("doc_id", *map(count, names), F.sha2(span_text(base), 256).alias("base_sha256"),
                         span_text(F.col("secrets")).alias("spans"))
+
+
+def exact_copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the document that stays of its equal texts, how many there are, and whether it is the one."""
+    found = exact_duplicates(documents(spark, folder))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint, and the smallest doc_id among its near copies."""
+    found = near_duplicates(documents(spark, folder), shingle=3, bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
