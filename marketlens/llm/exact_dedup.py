@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import one_row_per_key, row_key, stored
 from marketlens.llm.text import lower_ascii
 from marketlens.session import shuffle_partitions
 
@@ -127,3 +127,9 @@ def exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     return repeats.unionByName(others).select(
         "doc_id", "digest", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("again")).alias("kept"))
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The document that stays of each group of equal texts, with all columns of ``docs``."""
+    kept = exact_duplicates(docs).filter("kept")
+    return one_row_per_key(docs, row_key(F.hex(text_digest(F.col("text")))), kept.select(row_key(F.hex("digest")).alias("_key")))

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.exact_dedup import exact_duplicates
+from marketlens.llm.lm_scoring import score_texts
+from marketlens.llm.packed_tokens import read_tokens, write_tokens
+from marketlens.llm.pairwise_quality import score_quality
 from marketlens.llm.quality_rules import fails, quality_ledger
 from marketlens.llm.secret_scan import KINDS, scan_secrets, span_text
+from marketlens.llm.sentencepiece_codec import round_trip
 from marketlens.llm.simhash_dedup import near_duplicates
 from marketlens.llm.source_mixing import mix_sources
+from marketlens.llm.storage import shared_folder
+from marketlens.llm.toxicity_grammar import score_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +65,48 @@ def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint, and the smallest doc_id among its near copies."""
     found = near_duplicates(documents(spark, folder), shingle=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the corpus as packed token ids, reads it back, and says where each document lies and what it holds."""
+    path = shared_folder(spark, "tokens")
+    write_tokens(documents(spark, folder), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many pieces its text has, and digests of their ids and of the text they decode to."""
+    pieces = round_trip(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """True for the share of documents that no model may learn from. Rows without an id are learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from three quarters of the labels."""
+    scored = score_toxicity(documents(spark, folder), labels(spark, folder), ~held_out(4, 2))
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its rank in quality as a number from 0 to 1, learned from two thirds of the labels."""
+    scored = score_quality(documents(spark, folder), labels(spark, folder), ~held_out(3, 1))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log probability under word counts and under the n-gram model of four fifths of the corpus."""
+    scored = score_texts(documents(spark, folder), ~held_out(5, 1))
+    return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

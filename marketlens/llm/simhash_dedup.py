@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import component_roots
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import one_row_per_key, row_key, stored
 from marketlens.llm.text import let, lower_ascii, words
 
 MAX_BITS = 3
@@ -52,11 +52,12 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             lists = part.column("hashes")
             lengths = np.diff(lists.offsets.to_numpy()).astype(np.int64)
             prints = majority_bits(lists.flatten().to_numpy(), lengths)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_hash"), pa.array(prints)], ["doc_id", "text_hash", "fingerprint"])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint): the SimHash of every document over its word shingles.
+    """(doc_id, text_hash, fingerprint): the SimHash of every document over its word shingles.
 
     Letters A to Z are lowered; shingles are ``shingle`` words joined by spaces, repeats
     included, hashed by XXH64 with seed 42. A shorter text is one shingle, and a text
@@ -67,9 +68,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: s
         return F.transform(starts, lambda first, i: F.xxhash64(
             F.concat_ws(" ", first, *[F.get(w, i + k) for k in range(1, shingle)])))
 
-    rows = docs.select(F.col(key).alias("doc_id"), let(words(lower_ascii(F.col(text))), hashed).alias("hashes"))
+    rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                       let(words(lower_ascii(F.col(text))), hashed).alias("hashes"))
     kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInArrow(_fingerprint_batches, f"doc_id {kind}, fingerprint long")
+    return rows.mapInArrow(_fingerprint_batches, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def links_within(prints: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -124,19 +126,29 @@ def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = MAX_BITS, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every document.
+    """(doc_id, text_hash, fingerprint, component_id, kept) for every document.
 
     Documents are linked when their fingerprints differ in at most ``bits`` bits, and
     ``component_id`` is the smallest doc_id that links lead to, the document's own included.
-    Texts without words share fingerprint zero and are linked like others; repeated rows
-    give repeated results; a component whose ids are all NULL has a NULL id; an empty table
-    gives an empty result. Other columns of ``docs`` are not read.
+    ``kept`` marks the document with that id; where several rows have it, those with the
+    smallest hash of their text. Texts without words share fingerprint zero and are linked like
+    others; repeated rows give repeated results; NULL ids count as larger than any other; an
+    empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     rows = stored(fingerprints(docs, shingle, key, text), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = rows.groupBy("fingerprint").agg(F.min(identity).alias("least"))
     roots = component_roots(fingerprint_links(distinct, bits))
     members = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
-    least = members.groupBy("root").agg(F.min("least").alias("component_id"))
-    component = members.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    winners = members.groupBy("root").agg(F.min("least").alias("winner"))
+    component = members.join(winners, "root").select("fingerprint", "winner")
+    return rows.join(component, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", F.col("winner.doc_id").alias("component_id"),
+        (F.col("winner") == identity).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 3, bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near copies, with all columns of ``docs``."""
+    kept = near_duplicates(docs, shingle, bits).filter("kept")
+    return one_row_per_key(docs, row_key(F.xxhash64("text")), kept.select(row_key(F.col("text_hash")).alias("_key")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -24,3 +25,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = shared_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(text_digest: Column) -> Column:
+    """Names a row by its text and doc_id, also where the id is NULL."""
+    return F.concat_ws("/", text_digest.cast("string"), F.col("doc_id").cast("string"))
+
+
+def one_row_per_key(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in the column ``_key`` of ``keys``; of rows with the same key, one."""
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    found = docs.withColumn("_key", key).join(keys, "_key", "left_semi")
+    again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return found.withColumn("_again", again).filter("_again = 1").select(*names)
