@@ -28,7 +28,10 @@ BLOCK_IDS = 1 << 18
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``ids`` at ``width`` bits each, lowest bit first."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    raw = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if width % 8 == 0:
+        return raw[:, :width // 8].tobytes()
+    bits = np.unpackbits(raw, axis=1, count=width, bitorder="little")
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -36,6 +39,10 @@ def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
     """Ids number ``start`` to ``end`` of a block, reading only the bytes that hold them."""
     first = start * width // 8
     raw = np.frombuffer(packed, np.uint8, -(-end * width // 8) - first, first)
+    if width % 8 == 0:
+        whole = np.zeros((end - start, 4), np.uint8)
+        whole[:, :width // 8] = raw.reshape(-1, width // 8)
+        return whole.view("<u4").ravel()
     skip = start * width - first * 8
     bits = np.unpackbits(raw, count=skip + (end - start) * width, bitorder="little")[skip:].reshape(-1, width)
     padded = np.zeros((end - start, 32), np.uint8)
@@ -44,7 +51,8 @@ def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
 
 
 #: A word of plain letters and the ASCII marks after it, which the tokenizer always encodes apart.
-PLAIN = re.compile("([a-zß-öø-ÿ]+)([!-~]*)").fullmatch
+ASCII_WORD = re.compile(rb"([A-Za-z]+)([!-~]*)").fullmatch
+LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([!-~]*)").fullmatch
 
 
 def byte_characters() -> dict[int, int]:
@@ -66,19 +74,22 @@ class WordTokenizer:
         self.model, self.characters = self.tokenizer.model, byte_characters()
         self.words, self.letters, self.others = Memo(self._word, 600_000), Memo(self._letters), Memo(self._any, 50_000)
 
-    def _any(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _any(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, letters: str) -> bytes:
-        pieces = self.model.tokenize(letters.encode().decode("latin-1").translate(self.characters))
+    def _letters(self, letters: bytes) -> bytes:
+        """Ids of letters in lower case."""
+        pieces = self.model.tokenize(letters.decode("latin-1").translate(self.characters))
         return struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
 
     def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = PLAIN(text.lower())
-        if not plain:
-            return self.others[text]
-        letters, rest = plain.groups()
+        if plain := ASCII_WORD(word):
+            letters, rest = plain.groups()
+            letters = letters.lower()
+        elif plain := LATIN_WORD(word.decode().lower()):
+            letters, rest = (part.encode() for part in plain.groups())
+        else:
+            return self.others[word]
         return self.letters[letters] + self.others[rest] if rest else self.letters[letters]
 
     def encode(self, text: bytes) -> bytes:
