@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,21 +42,24 @@ def word_hash(word: bytes) -> int:
 
 
 class CommonWords:
-    """Numbers for the common words: 0 is the end of a text, RARE any other word."""
+    """Numbers for the common words: 0 is the end of a text, RARE stands for any other word.
+
+    With ``tell_rare``, rare words get numbers of their own instead, which end in RARE and hold
+    the word's hash above it.
+    """
 
     RARE = (1 << WORD_BITS) - 1
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, tell_rare: bool = False):
         self.numbers = {h: n for n, h in enumerate(hashes.tolist(), 1)}
-        self.words = Memo(self._number)
+        self.words, self.tell_rare = Memo(self._number), tell_rare
 
     def _number(self, word: bytes) -> int:
-        """The word's number, or its hash beyond all numbers."""
         h = word_hash(word)
-        return self.numbers.get(h, (h << WORD_BITS) | self.RARE)
+        return self.numbers.get(h) or (h << WORD_BITS | self.RARE if self.tell_rare else self.RARE)
 
     def read(self, text: bytes) -> list[int]:
-        return list(map(self.words.__getitem__, text.split()))
+        return [*map(self.words.__getitem__, text.split()), 0]
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -73,8 +77,8 @@ def common_ngrams(training: DataFrame, common: np.ndarray, shorter: np.ndarray |
         reader, mask = CommonWords(common), (1 << WORD_BITS * (length - 1)) - 1
         for batch in batches:
             # A rare word between texts keeps n-grams from reaching over an end.
-            read = [n for t in batch.column(0) for n in (*reader.read(t.as_py() or b""), 0, reader.RARE)]
-            numbers = np.fromiter((n & reader.RARE for n in read), np.int64, len(read))
+            texts = (part for t in batch.column(0) for part in (reader.read(t.as_py() or b""), (reader.RARE,)))
+            numbers = np.fromiter(chain.from_iterable(texts), np.int64)
             size = max(len(numbers) - length + 1, 0)
             grams, valid = np.zeros(size, np.int64), np.ones(size, bool)
             for k in range(length):
@@ -95,64 +99,54 @@ class Automaton:
     """States are the contexts that some n-gram continues. Arcs carry log10 probabilities.
 
     A word without an arc follows the state's failure arc, at its weight, to the context
-    without its first word, until a state has the word or none is left. Rare words leave
-    the last state free of charge: their own probability is known elsewhere.
+    without its first word, until a state has the word. The first state has no context and
+    an arc for every common word. Rare words end there free of charge: their own probability
+    is known elsewhere.
     """
 
     def __init__(self, grams: list[dict[int, int]], total: int, types: int):
-        #: For each context length: contexts by number, with the arcs' probabilities and the weight of failure.
-        self.unigrams = {g: self.smoothed(n, total, types) for g, n in grams[0].items()}
-        self.arcs: list[dict[int, float]] = [self.unigrams]
-        self.failures: list[dict[int, float]] = [{0: 0.0}]
+        #: By state and word: log10 probability and next state. By state: weight of failure and the state it leads to.
+        self.arcs: dict[int, tuple[float, int]] = {}
+        self.failures: list[tuple[float, int]] = [(0.0, 0)]
+        contexts = {(length, gram >> WORD_BITS) for length, longer in enumerate(grams[1:], 1) for gram in longer}
+        self.states = {context: n for n, context in enumerate(sorted(contexts), 1)}
+        for gram, n in grams[0].items():
+            p = math.log10((n + 0.5) / (total + 0.5 * (types + 1)))
+            self.arcs[gram] = (p, self._state(1, gram))
+        self.single = {gram: self.arcs[gram][0] for gram in grams[0]}
         for length, longer in enumerate(grams[1:], 1):
-            kept, lower, arcs = {}, {}, {}
+            given, lower = {}, {}
             for gram, n in longer.items():
-                context = gram >> WORD_BITS
+                context, word = gram >> WORD_BITS, gram & CommonWords.RARE
                 p = (n - DISCOUNT) / grams[length - 1][context]
-                arcs[gram] = math.log10(p)
-                kept[context] = kept.get(context, 0.0) + p
-                lower[context] = lower.get(context, 0.0) + 10 ** self._probability(gram, length - 1)
-            self.arcs.append(arcs)
-            self.failures.append({c: math.log10(max(1 - kept[c], 1e-9) / max(1 - lower[c], 1e-9)) for c in kept})
-        self.steps = Memo(self._step, 300_000)
-
-    @staticmethod
-    def smoothed(n: int, total: int, types: int) -> float:
-        return math.log10((n + 0.5) / (total + 0.5 * (types + 1)))
-
-    def _probability(self, gram: int, length: int) -> float:
-        """log10 probability of the last word of ``gram`` after the ``length`` words before it."""
-        weight = 0.0
-        while length:
-            part = gram & ((1 << WORD_BITS * (length + 1)) - 1)
-            if part in self.arcs[length]:
-                return weight + self.arcs[length][part]
-            weight += self.failures[length].get(part >> WORD_BITS, 0.0)
-            length -= 1
-        return weight + self.unigrams.get(gram & CommonWords.RARE, 0.0)
-
-    def _step(self, move: tuple[int, int, int]) -> tuple[float, int, int]:
-        """From a context and its length, by a word: the log10 probability, and the next context and length."""
-        context, length, word = move
-        gram = context << WORD_BITS | word
-        p = self._probability(gram, length)
-        if word == CommonWords.RARE:
-            return p, 0, 0
-        length = min(length + 1, len(self.arcs) - 1)
-        while length:
-            gram &= (1 << WORD_BITS * length) - 1
-            if gram in self.failures[length]:
-                break
+                shorter = self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))
+                given[context] = given.get(context, 0.0) + p
+                lower[context] = lower.get(context, 0.0) + 10 ** self.read([word], shorter)[0]
+                self.arcs[self.states[length, context] << WORD_BITS | word] = (math.log10(p), self._state(length + 1, gram))
+            for context in sorted(given):
+                weight = math.log10(max(1 - given[context], 1e-9) / max(1 - lower[context], 1e-9))
+                self.failures.append((weight, self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))))
+
+    def _state(self, length: int, context: int) -> int:
+        """The state of the longest end of ``context`` that is one."""
+        while length and (length, context) not in self.states:
             length -= 1
-        return p, gram if length else 0, length
+            context &= (1 << WORD_BITS * length) - 1
+        return self.states[length, context] if length else 0
 
-    def score(self, numbers: list[int]) -> float:
-        """log10 probability of the words, without that of rare ones."""
-        total, context, length, steps = 0.0, 0, 0, self.steps
+    def read(self, numbers: list[int], state: int = 0) -> tuple[float, list[int]]:
+        """log10 probability of the words without that of rare ones, and the hashes of the rare ones."""
+        total, rare, arcs, failures = 0.0, [], self.arcs, self.failures
         for word in numbers:
-            p, context, length = steps[context, length, word]
-            total += p
-        return total
+            while (arc := arcs.get(state << WORD_BITS | word)) is None and state:
+                weight, state = failures[state]
+                total += weight
+            if arc:
+                total += arc[0]
+                state = arc[1]
+            else:
+                rare.append(word >> WORD_BITS)
+        return total, rare
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
@@ -182,16 +176,13 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, grams, total, types = model.value
-        reader, automaton = CommonWords(hashes), Automaton(grams, total, types)
-        single = automaton.unigrams
+        reader, automaton = CommonWords(hashes, tell_rare=True), Automaton(grams, total, types)
         for batch in batches:
             out = []
             for t in batch.column(1):
-                read = [*reader.read(t.as_py()), 0]
-                numbers = [n & reader.RARE for n in read]
-                rare = [n >> WORD_BITS for n in read if n & reader.RARE == reader.RARE]
-                base = sum(map(single.get, (n for n in numbers if n != reader.RARE)))
-                out.append((len(read), base, automaton.score(numbers), rare))
+                numbers = reader.read(t.as_py())
+                base = sum(map(automaton.single.get, numbers, repeat(0.0)))
+                out.append((len(numbers), base, *automaton.read(numbers)))
             sizes, bases, scores, rares = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()),
