@@ -5,8 +5,8 @@
     python -m marketlens build /data/marketplace --location /warehouse/marketlens
     python -m marketlens stream_order_items_staging /landing --location /warehouse/stream --continuous
 
-``build`` stores the marts and exits with status 1 when an error-severity
-quality check fails. ``--continuous`` keeps a streaming job running, picking up
+``build`` stores the marts; it and ``quality_report`` exit with status 1 when an
+error-severity quality check fails. ``--continuous`` keeps the staging stream running, picking up
 new files every ``--interval`` seconds, until it is stopped; its checkpoint
 under ``--location`` lets a restart resume where it stopped.
 """
@@ -33,10 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.continuous:
         return run_stream(spark, args)
-    if args.job == "build":
+    if args.job in ("build", "build_marts"):
         from marketlens.plans.build import QualityGateError, run_build
         from marketlens.sources.raw import RawTables
-        run = run_build(spark, RawTables.from_folder(spark, args.root), location_root=args.location)
+        from marketlens.sources.storage import new_run_dir
+        run = run_build(spark, RawTables.from_folder(spark, args.root),
+                        location_root=args.location or new_run_dir(spark, "marts"))
         run.marts.show()
         try:
             run.raise_for_status()
@@ -48,16 +50,19 @@ def main(argv: list[str] | None = None) -> int:
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
     df = fn(spark, args.root, args.location) if args.location else fn(spark, args.root)
+    failed = False
+    if args.job == "quality_report":
+        df = spark.createDataFrame(df.collect(), df.schema)  # one row per check
+        failed = df.filter("status = 'fail'").count() > 0
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
-    return 0
+    return int(failed)
 
 
 def run_stream(spark, args) -> int:
     """Run a streaming job until it is stopped."""
-    from marketlens.plans.model import MarketModel
     from marketlens.streaming import items as streams
     if not args.location:
         print("--continuous needs --location for the table and its checkpoint", file=sys.stderr)
@@ -67,12 +72,8 @@ def run_stream(spark, args) -> int:
     if args.job == "stream_order_items_staging":
         query = streams.start_items_staging(spark, args.root, table, checkpoint, available_now=False,
                                             trigger_interval=trigger)
-    elif args.job == "stream_seller_month_revenue":
-        orders = MarketModel.from_folder(spark, args.root).stg_orders
-        query = streams.start_seller_month_revenue(spark, args.root, orders, table, checkpoint,
-                                                   available_now=False, trigger_interval=trigger)
     else:
-        print(f"{args.job} is not a streaming job", file=sys.stderr)
+        print(f"{args.job} cannot run continuously", file=sys.stderr)
         return 2
     query.awaitTermination()
     return 0

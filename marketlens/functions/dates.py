@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd' (midnight).
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 # Full English month names, January first.
 MONTH_NAMES = (

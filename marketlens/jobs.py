@@ -9,6 +9,8 @@ their writes before returning a summary.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import build, explore, profiling, quality, reports
@@ -387,14 +389,19 @@ def payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
 # by default that is a fresh run folder under the session's shared folder, so a
 # bare call never touches earlier output. Scheduled runs pass their stable
 # location to replace, resume or keep what is there.
+def _database(name: str, location: str | None) -> str:
+    """The catalog database of a run: the shared one with a stable location, else one of its own."""
+    return name if location else f"{name}_{uuid.uuid4().hex}"
+
+
 def load_raw_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load the nine raw tables with quarantine of invalid timestamp text."""
-    return load.load_raw_tables(spark, root, location_root=location or new_run_dir(spark, "raw"))
+    return load.load_raw_tables(spark, root, _database(load.RAW_DATABASE, location), location or new_run_dir(spark, "raw"))
 
 
 def resume_raw_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load only the raw tables that are missing or incomplete at ``location``."""
-    return load.resume_raw_load(spark, root, location_root=location or new_run_dir(spark, "raw"))
+    return load.resume_raw_load(spark, root, _database(load.RAW_DATABASE, location), location or new_run_dir(spark, "raw"))
 
 
 def check_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +416,7 @@ def build_marts(spark: SparkSession, root: str, location: str | None = None) ->
     checks); use :func:`marketlens.plans.build.run_build` and
     ``raise_for_status()`` to fail the run on error checks.
     """
-    run = build.run_build(spark, RawTables.from_folder(spark, root),
+    run = build.run_build(spark, RawTables.from_folder(spark, root), _database(build.MART_DATABASE, location),
                           location_root=location or new_run_dir(spark, "marts"))
     return run.marts
 
@@ -418,7 +425,8 @@ def export_marts_csv(spark: SparkSession, root: str, location: str | None = None
     """Build the marts, then export each as a CSV folder with a header row."""
     location = location or new_run_dir(spark, "export")
     model = MarketModel.from_folder(spark, root)
-    build.store_marts(spark, model, location_root=f"{location}/tables")
+    # An export has tables of its own: it never replaces the marts of a build.
+    build.store_marts(spark, model, _database(build.MART_DATABASE, None), f"{location}/tables")
     written = build.export_csv(model.marts(), f"{location}/csv")
     return spark.createDataFrame(written, "mart string, rows_written bigint")
 

@@ -146,13 +146,14 @@ def read_exported_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
 def write_profile_once(spark: SparkSession, raw: RawTables, profile_dir: str) -> DataFrame:
     """Store the column profile in ``profile_dir`` unless that folder already has content.
 
-    An existing empty folder counts as absent; a stored profile is never
-    overwritten. Returns table_name, column_name and whether this run wrote.
+    An existing empty folder counts as absent; anything else in the folder is
+    left as it is. Returns table_name, column_name and whether this run wrote.
     """
     if folder_has_content(spark, profile_dir):
         written = False
     else:
         profile_columns(raw).write.mode("overwrite").parquet(profile_dir)
         written = True
-    return spark.read.parquet(profile_dir).select("table_name", "column_name", F.lit(written).alias("written"))
+    columns = [(table, column, written) for table in raw for column in raw[table].columns]
+    return spark.createDataFrame(columns, "table_name string, column_name string, written boolean")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import days_between
 from marketlens.operators.checks import duplicate_rows
 from marketlens.operators.profile import null_counts_by, value_counts
-from marketlens.operators.joins import broadcast_if_small
 
 
 def undelivered_orders(stg_orders: DataFrame) -> DataFrame:
@@ -47,8 +46,7 @@ def untranslated_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     """Local categories in use that have no English name, with how many products carry them."""
     used = products.filter(F.col("product_category_name").isNotNull()).groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("products"))
-    known = broadcast_if_small(names.select("product_category_name"))
-    return used.join(known, "product_category_name", "left_anti")
+    return used.join(names.select("product_category_name"), "product_category_name", "left_anti")
 
 
 def sellers_without_geolocation(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from marketlens.functions.dates import (
     months_since,
     year_of_key,
 )
-from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.trend import DEFAULT_BAND, DEFAULT_MIN_PERIODS, series_trend
 
 MART_NAMES = (
@@ -124,13 +123,8 @@ def dim_seller(stg_sellers: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def dim_product(stg_products: DataFrame, stg_translation: DataFrame) -> DataFrame:
-    """Products with the category replaced by its English name; no fallback.
-
-    The translation is a fixed lookup of a few dozen rows, broadcast after a
-    bounded size check.
-    """
-    lookup = broadcast_if_small(stg_translation)
-    return stg_products.join(lookup, "product_category_name", "left").select(
+    """Products with the category replaced by its English name; no fallback."""
+    return stg_products.join(stg_translation, "product_category_name", "left").select(
         "product_id", "product_category_name_english", "product_weight_g",
         "product_length_cm", "product_height_cm", "product_width_cm",
     )

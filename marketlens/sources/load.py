@@ -11,7 +11,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,22 +48,25 @@ def quarantine_condition(table: str) -> Column:
 
 
 FLAG = "_quarantined"
+# The bucket count is part of the folder's path, so a table can never be
+# registered with another count than its files were written with.
+BUCKETS = "_buckets"
 
 
 def split_locations(spark: SparkSession, database: str, table: str,
-                    location_root: str | None) -> tuple[str, str]:
+                    location_root: str | None, buckets: int) -> tuple[str, str]:
     """Folders of the loaded and the quarantined rows of one raw table.
 
     Both are halves of one write partitioned by the quarantine flag, so a load
     reads its source once.
     """
-    base = table_location(spark, database, table, location_root)
+    base = f"{table_location(spark, database, table, location_root)}/{BUCKETS}={buckets}"
     return f"{base}/{FLAG}=false", f"{base}/{FLAG}=true"
 
 
 def _register_halves(spark: SparkSession, table: str, database: str, location_root: str | None,
                      buckets: int) -> tuple[DataFrame, DataFrame]:
-    good_path, bad_path = split_locations(spark, database, table, location_root)
+    good_path, bad_path = split_locations(spark, database, table, location_root, buckets)
     ddl = RAW_TABLE_DDL[table]
     good = register_table(spark, database, table, good_path, ddl, BUCKET_COLUMN.get(table), buckets)
     bad = register_table(spark, database, table + QUARANTINE_SUFFIX, bad_path, ddl)
@@ -78,11 +82,15 @@ def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
     flag selects; both counts are observed during that write.
     """
     buckets = buckets or default_buckets(spark)
-    flagged = read_raw_table(spark, source_root, table, source_format).withColumn(FLAG, quarantine_condition(table))
+    flagged = read_raw_table(spark, source_root, table, source_format).withColumns(
+        {BUCKETS: F.lit(buckets), FLAG: quarantine_condition(table)})
     obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
     counted = flagged.observe(obs, F.count_if(~F.col(FLAG)).alias("loaded"), F.count_if(F.col(FLAG)).alias("bad"))
-    writer = counted.write.mode("overwrite").format("parquet").partitionBy(FLAG)
     bucket = BUCKET_COLUMN.get(table)
+    if bucket:
+        # Each task then holds whole buckets and writes one file for each, not one per task and bucket.
+        counted = counted.repartition(buckets, bucket)
+    writer = counted.write.mode("overwrite").format("parquet").partitionBy(BUCKETS, FLAG)
     if bucket:
         writer = writer.bucketBy(buckets, bucket).sortBy(bucket)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -115,6 +123,21 @@ def load_raw_tables(spark: SparkSession, source_root: str, database: str = RAW_D
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
+def _stored_state(spark: SparkSession, table: str, base: str) -> tuple[dict, int | None]:
+    """Fingerprints of a stored table's halves and the bucket count of its files.
+
+    A table that cannot be read, such as one with a truncated file, counts as not stored.
+    """
+    if not folder_has_content(spark, base):
+        return {}, None
+    halves = spark.read.schema(f"{RAW_TABLE_DDL[table]}, {BUCKETS} int, {FLAG} boolean").parquet(base)
+    try:
+        counts = [r[0] for r in halves.select(BUCKETS).distinct().collect()]
+        return (fingerprints_by(halves.drop(BUCKETS), FLAG), counts[0]) if len(counts) == 1 else ({}, None)
+    except (PySparkException, Py4JJavaError):
+        return {}, None
+
+
 def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
                     location_root: str | None = None, buckets: int | None = None,
                     source_format: str = "parquet") -> DataFrame:
@@ -133,12 +156,8 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     for t in RAW_TABLES:
         source = read_raw_table(spark, source_root, t, source_format).withColumn(FLAG, quarantine_condition(t))
         expected = fingerprints_by(source, FLAG)
-        _register_halves(spark, t, database, location_root, buckets)
-        base = table_location(spark, database, t, location_root)
-        stored = {}
-        if folder_has_content(spark, base):
-            halves = spark.read.schema(f"{RAW_TABLE_DDL[t]}, {FLAG} boolean").parquet(base)
-            stored = fingerprints_by(halves, FLAG)
+        stored, written_buckets = _stored_state(spark, t, table_location(spark, database, t, location_root))
+        _register_halves(spark, t, database, location_root, written_buckets or buckets)
         complete = all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True))
         if complete:
             report.append((t, "kept", expected.get(False, empty)[0]))

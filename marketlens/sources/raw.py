@@ -44,14 +44,15 @@ def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parqu
 
     CSV follows RFC 4180 quoting (doubled quotes inside quoted fields); an empty
     unquoted field is NULL and a quoted empty field is empty text. Numbers are
-    parsed by the schema, so zip prefixes lose leading zeros as declared.
+    parsed by the schema, so zip prefixes lose leading zeros as declared. A header
+    whose names or order differ from the schema is an error.
     """
     reader = spark.read.schema(raw_schema(table))
     if fmt == "parquet":
         return reader.parquet(raw_table_path(root, table))
     if fmt == "csv":
         return restore_empty_text(reader.options(
-            header="true", quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8",
+            header="true", enforceSchema="false", quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8",
             emptyValue=EMPTY_TEXT_MARKER, multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
         ).csv(raw_table_path(root, table, "csv")))
     raise ValueError(f"unsupported raw format: {fmt}")

@@ -3,8 +3,7 @@
 Stored tables are Parquet folders registered as external catalog tables, so
 they can be replaced in place on every run and re-registered by any later
 session. Locations default to a folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``), which a cluster points at shared storage;
-the warehouse folder is the fallback.
+folder (``spark.checkpoint.dir``), which a cluster points at shared storage.
 """
 
 from __future__ import annotations
@@ -12,13 +11,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for job output."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (shared storage) or pass a location")
     return f"{base.rstrip('/')}/marketlens"
 
 
@@ -90,6 +91,11 @@ def folder_has_content(spark: SparkSession, folder: str) -> bool:
     return files.select("path").limit(1).count() > 0
 
 
+def hashed_columns(names: list[str]) -> list[Column]:
+    """What a row's hash covers. Hashes skip NULLs, so which columns are NULL is hashed as well."""
+    return [F.col(c) for c in names] + [F.concat(*[F.isnull(c).cast("int").cast("string") for c in names])]
+
+
 def table_fingerprint(df: DataFrame) -> tuple:
     """Order-independent fingerprint of a table's rows: count and two hash sums.
 
@@ -97,7 +103,7 @@ def table_fingerprint(df: DataFrame) -> tuple:
     collide only with negligible probability. One aggregate with a map-side
     partial step, so it costs a single scan.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = hashed_columns(df.columns)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -108,7 +114,7 @@ def table_fingerprint(df: DataFrame) -> tuple:
 
 def fingerprints_by(df: DataFrame, flag: str) -> dict:
     """:func:`table_fingerprint` of each group of rows sharing a value of ``flag``, in one scan."""
-    cols = [F.col(c) for c in df.columns if c != flag]
+    cols = hashed_columns([c for c in df.columns if c != flag])
     rows = df.groupBy(flag).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),

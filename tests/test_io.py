@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
+from marketlens.functions.dates import parse_timestamp
 from marketlens.plans import build
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
@@ -59,7 +62,7 @@ def test_resume_finishes_an_interrupted_load(spark, sf001, scratch_dir):
     done = ["shop_orders", "shop_customers", "shop_sellers"]
     for t in done:
         load._load_one(spark, sf001, t, "ri_raw", scratch_dir)
-    good_half, _ = load.split_locations(spark, "ri_raw", "shop_orders", scratch_dir)
+    good_half, _ = load.split_locations(spark, "ri_raw", "shop_orders", scratch_dir, load.default_buckets(spark))
     spark.read.parquet(os.path.join(sf001, "shop_orders.parquet")).limit(3).write.mode("overwrite").parquet(good_half)
     out = {r["table_name"]: r for r in load.resume_raw_load(spark, sf001, "ri_raw", scratch_dir).collect()}
     assert out["shop_customers"]["action"] == "kept" and out["shop_sellers"]["action"] == "kept"
@@ -266,3 +269,40 @@ def test_continuous_staging_picks_up_new_files_and_stops(spark, sf01, scratch_di
     finally:
         q.stop()
     assert spark.read.parquet(sink).count() == items.count()
+
+
+def test_resumed_load_keeps_the_bucket_count_of_stored_files(spark, sf01, scratch_dir):
+    load.load_raw_tables(spark, sf01, "bc_raw", scratch_dir, buckets=4)
+    items = [f for f in glob.glob(f"{scratch_dir}/bc_raw/shop_order_items/**/*.parquet", recursive=True)]
+    assert len(items) <= 2 * 4  # loaded and quarantined rows of each bucket
+    with open(items[0], "r+b") as f:  # corrupted on purpose: the load must notice and replace it
+        f.truncate(100)
+    actions = dict(load.resume_raw_load(spark, sf01, "bc_raw", scratch_dir, buckets=8).select("table_name", "action").collect())
+    assert {t for t, action in actions.items() if action == "loaded"} == {"shop_order_items"}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = [t["shop_order_items"].join(t["shop_orders"], "order_id").count()
+                  for t in (RawTables.from_catalog(spark, "bc_raw"), RawTables.from_folder(spark, sf01))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert joined[0] == joined[1] > 0
+
+
+def test_fingerprint_sees_a_value_move_to_a_null_column(spark):
+    a = spark.createDataFrame([("x", None)], "a string, b string")
+    b = spark.createDataFrame([(None, "x")], "a string, b string")
+    assert table_fingerprint(a) != table_fingerprint(b)
+
+
+def test_timestamp_text_with_a_line_break_is_invalid(spark):
+    df = spark.createDataFrame([("2020-01-01\n",), ("2020-01-01",)], "t string")
+    assert [r[0] is None for r in df.select(parse_timestamp("t")).collect()] == [True, False]
+
+
+def test_bare_jobs_leave_shared_tables_alone(spark, sf001, scratch_dir):
+    jobs.build_marts(spark, sf001, scratch_dir)
+    before = spark.table("marketlens_marts.fact_sales").inputFiles()
+    jobs.export_marts_csv(spark, sf001)
+    assert spark.table("marketlens_marts.fact_sales").inputFiles() == before
