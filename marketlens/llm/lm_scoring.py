@@ -13,7 +13,9 @@ Words are known by 64-bit hashes.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.memo import Memo
 from marketlens.llm.storage import stored
-from marketlens.llm.text import lower_ascii, words
 
 #: Least share of the training tokens for an n-gram in the automaton.
 COMMON = 1e-6
@@ -59,13 +60,30 @@ class CommonWords:
         return self.numbers.get(h) or (h << WORD_BITS | self.RARE if self.tell_rare else self.RARE)
 
     def read(self, text: bytes) -> list[int]:
-        return [*map(self.words.__getitem__, text.split()), 0]
+        return [*map(self.words.__getitem__, split_words(text)), 0]
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    """The words of a UTF-8 text; ``bytes`` methods lower and split by ASCII characters only."""
+    return text.lower().split() if text else []
 
 
 def word_counts(training: DataFrame) -> DataFrame:
     """(word, n): how often each word hash occurs in the training texts."""
-    found = training.select(F.explode(F.transform(words(F.col("text")), lambda w: F.xxhash64(w))).alias("word"))
-    return found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for t in batch.column(0):
+                found.update(split_words(t.as_py()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(word_hash, found), pa.int64()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    return training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted, non-empty ``known``."""
+    return known[np.searchsorted(known[:-1], values)] == values
 
 
 def common_ngrams(training: DataFrame, common: np.ndarray, shorter: np.ndarray | None, length: int, least: int) -> dict[int, int]:
@@ -77,26 +95,37 @@ def common_ngrams(training: DataFrame, common: np.ndarray, shorter: np.ndarray |
         reader, mask = CommonWords(common), (1 << WORD_BITS * (length - 1)) - 1
         for batch in batches:
             # A rare word between texts keeps n-grams from reaching over an end.
-            texts = (part for t in batch.column(0) for part in (reader.read(t.as_py() or b""), (reader.RARE,)))
+            texts = (part for t in batch.column(0) for part in (reader.read(t.as_py()), (reader.RARE,)))
             numbers = np.fromiter(chain.from_iterable(texts), np.int64)
             size = max(len(numbers) - length + 1, 0)
             grams, valid = np.zeros(size, np.int64), np.ones(size, bool)
             for k in range(length):
                 part = numbers[k:k + size]
                 grams, valid = grams << WORD_BITS | part, valid & (part != reader.RARE)
-            grams = grams[valid]
+            seen, n = np.unique(grams[valid], return_counts=True)
             if shorter is not None:
-                grams = grams[np.isin(grams >> WORD_BITS, shorter) & np.isin(grams & mask, shorter)]
-            seen, n = np.unique(grams, return_counts=True)
+                kept = among(seen >> WORD_BITS, shorter) & among(seen & mask, shorter)
+                seen, n = seen[kept], n[kept]
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["gram", "n"])
 
-    counts = (training.select(F.col("text").cast("binary")).mapInArrow(count, "gram long, n long")
+    counts = (training.mapInArrow(count, "gram long, n long")
               .groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas())
     return dict(zip(counts["gram"].tolist(), counts["n"].tolist(), strict=True))
 
 
+class State:
+    """A context that some n-gram continues: its arcs by word, and its failure arc."""
+
+    __slots__ = ("arcs", "shorter", "weight")
+
+    def __init__(self):
+        #: log10 probability and next state.
+        self.arcs: dict[int, tuple[float, State]] = {}
+        self.weight, self.shorter = 0.0, self
+
+
 class Automaton:
-    """States are the contexts that some n-gram continues. Arcs carry log10 probabilities.
+    """States joined by arcs that carry log10 probabilities.
 
     A word without an arc follows the state's failure arc, at its weight, to the context
     without its first word, until a state has the word. The first state has no context and
@@ -105,50 +134,63 @@ class Automaton:
     """
 
     def __init__(self, grams: list[dict[int, int]], total: int, types: int):
-        #: By state and word: log10 probability and next state. By state: weight of failure and the state it leads to.
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failures: list[tuple[float, int]] = [(0.0, 0)]
         contexts = {(length, gram >> WORD_BITS) for length, longer in enumerate(grams[1:], 1) for gram in longer}
-        self.states = {context: n for n, context in enumerate(sorted(contexts), 1)}
+        self.start, self.states = State(), {context: State() for context in contexts}
         for gram, n in grams[0].items():
-            p = math.log10((n + 0.5) / (total + 0.5 * (types + 1)))
-            self.arcs[gram] = (p, self._state(1, gram))
-        self.single = {gram: self.arcs[gram][0] for gram in grams[0]}
+            self.start.arcs[gram] = (math.log10((n + 0.5) / (total + 0.5 * (types + 1))), self._state(1, gram))
+        self.single = {gram: p for gram, (p, _) in self.start.arcs.items()}
         for length, longer in enumerate(grams[1:], 1):
             given, lower = {}, {}
             for gram, n in longer.items():
                 context, word = gram >> WORD_BITS, gram & CommonWords.RARE
                 p = (n - DISCOUNT) / grams[length - 1][context]
-                shorter = self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))
                 given[context] = given.get(context, 0.0) + p
-                lower[context] = lower.get(context, 0.0) + 10 ** self.read([word], shorter)[0]
-                self.arcs[self.states[length, context] << WORD_BITS | word] = (math.log10(p), self._state(length + 1, gram))
-            for context in sorted(given):
-                weight = math.log10(max(1 - given[context], 1e-9) / max(1 - lower[context], 1e-9))
-                self.failures.append((weight, self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))))
-
-    def _state(self, length: int, context: int) -> int:
+                lower[context] = lower.get(context, 0.0) + 10 ** self.read([word], self._shorter(length, context))[0]
+                self.states[length, context].arcs[word] = (math.log10(p), self._state(length + 1, gram))
+            for context in given:
+                state = self.states[length, context]
+                state.weight = math.log10(max(1 - given[context], 1e-9) / max(1 - lower[context], 1e-9))
+                state.shorter = self._shorter(length, context)
+
+    def _state(self, length: int, context: int) -> State:
         """The state of the longest end of ``context`` that is one."""
-        while length and (length, context) not in self.states:
-            length -= 1
-            context &= (1 << WORD_BITS * length) - 1
-        return self.states[length, context] if length else 0
+        return self.states.get((length, context)) or (self._shorter(length, context) if length else self.start)
 
-    def read(self, numbers: list[int], state: int = 0) -> tuple[float, list[int]]:
+    def _shorter(self, length: int, context: int) -> State:
+        """The state for ``context`` without its first word."""
+        return self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))
+
+    def read(self, numbers: list[int], state: State | None = None) -> tuple[float, list[int]]:
         """log10 probability of the words without that of rare ones, and the hashes of the rare ones."""
-        total, rare, arcs, failures = 0.0, [], self.arcs, self.failures
+        total, rare, start = 0.0, [], self.start
+        state = state or start
         for word in numbers:
-            while (arc := arcs.get(state << WORD_BITS | word)) is None and state:
-                weight, state = failures[state]
-                total += weight
+            while (arc := state.arcs.get(word)) is None and state is not start:
+                total += state.weight
+                state = state.shorter
             if arc:
-                total += arc[0]
-                state = arc[1]
+                p, state = arc
+                total += p
             else:
                 rare.append(word >> WORD_BITS)
         return total, rare
 
 
+class LanguageModel:
+    """What scoring needs, sent to every worker as counts and built there once for all of its tasks."""
+
+    def __init__(self, common: np.ndarray, grams: list[dict[int, int]], total: int, types: int):
+        self.common, self.counts = common, (grams, total, types)
+
+    @cached_property
+    def reader(self) -> CommonWords:
+        return CommonWords(self.common, tell_rare=True)
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        return Automaton(*self.counts)
+
+
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
@@ -158,8 +200,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     are scored each. Without training rows all counts are zero. An empty table gives an empty
     result. Other columns are not read.
     """
-    rows = docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
-    learned = docs.filter(training).select(lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
+    rows = docs.select("doc_id", F.col("text").cast("binary"))
+    learned = docs.filter(training).select(F.col("text").cast("binary"))
     texts = learned.count()
     counts = stored(word_counts(learned), "word-counts")
     n_words, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -172,11 +214,10 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
         shorter = np.array(sorted(grams[-1]), np.int64) if length > 2 else None
         grams.append(common_ngrams(learned, hashes, shorter, length, least) if grams[-1] else {})
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((hashes, grams, total, types))
+    model = spark.sparkContext.broadcast(LanguageModel(hashes, grams, total, types))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, grams, total, types = model.value
-        reader, automaton = CommonWords(hashes, tell_rare=True), Automaton(grams, total, types)
+        reader, automaton = model.value.reader, model.value.automaton
         for batch in batches:
             out = []
             for t in batch.column(1):
@@ -189,7 +230,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
                  pa.array(rares, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "base", "automaton", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = rows.select("doc_id", F.col("text").cast("binary")).mapInArrow(
+    scored = rows.mapInArrow(
         score, f"doc_id {kind}, n_tokens long, base double, automaton double, rare array<long>")
     # Stored with a number for each row, so that repeated ids stay apart.
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
