@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that each gains from the words of those before it."""
+    return WordTokenizer(tokenizer)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str = "doc_id",
                  text: str = "text") -> None:
     """Encode every whole text, add ``end_id`` to each, and store the ids at ``path`` in ascending order of ``key``.
@@ -112,7 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordTokenizer(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_tokenizer(tokenizer), TaskContext.get().partitionId()
         keys, parts, size, before = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
