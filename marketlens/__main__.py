@@ -3,6 +3,7 @@
     python -m marketlens at_risk_sellers /data/marketplace
     python -m marketlens fact_sales /data/marketplace --out /warehouse/fact_sales
     python -m marketlens build /data/marketplace --location /warehouse/marketlens
+    python -m marketlens at_risk_sellers /data/marketplace --marts /warehouse/marketlens/marketlens_marts
     python -m marketlens stream_order_items_staging /landing --location /warehouse/stream --continuous
 
 ``build`` stores the marts; it and ``quality_report`` exit with status 1 when an
@@ -14,6 +15,7 @@ under ``--location`` lets a restart resume where it stopped.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from marketlens import jobs
@@ -26,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding <table>.parquet raw tables")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--location", help="where storing jobs keep their tables")
+    parser.add_argument("--marts", help="folder of stored marts for reports and checks to read")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
     parser.add_argument("--interval", type=int, default=60, help="seconds between stream batches")
@@ -49,7 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job, None)
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
-    df = fn(spark, args.root, args.location) if args.location else fn(spark, args.root)
+    if args.marts and "marts" not in inspect.signature(fn).parameters:
+        parser.error(f"{args.job} does not read marts")
+    folder = args.marts or args.location
+    df = fn(spark, args.root, folder) if folder else fn(spark, args.root)
     failed = False
     if args.job == "quality_report":
         df = spark.createDataFrame(df.collect(), df.schema)  # one row per check

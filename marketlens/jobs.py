@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import build, explore, profiling, quality, reports
+from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
 from marketlens.sources.raw import RawTables
@@ -21,8 +22,9 @@ from marketlens.sources.storage import new_run_dir
 from marketlens.streaming import items as item_streams
 
 
-def _model(spark: SparkSession, root: str) -> MarketModel:
-    return MarketModel.from_folder(spark, root)
+def _model(spark: SparkSession, root: str, marts: str | None = None) -> MarketModel:
+    stored = {name: spark.read.parquet(f"{marts.rstrip('/')}/{name}") for name in MART_NAMES} if marts else None
+    return MarketModel.from_folder(spark, root, stored=stored)
 
 
 # Staging
@@ -138,148 +140,151 @@ def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).dim_geolocation
 
 
-# Reports
-def at_risk_sellers(spark: SparkSession, root: str) -> DataFrame:
+# Reports. With ``marts``, the folder where a build stored its marts, they read those instead of
+# building their own; what is not stored as a mart still comes from the raw tables.
+def at_risk_sellers(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The ten sellers whose revenue declines fastest, with the scored cohort size."""
-    return reports.at_risk_sellers(_model(spark, root).dim_seller, k=10)
+    return reports.at_risk_sellers(_model(spark, root, marts).dim_seller, k=10)
 
 
-def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+def monthly_activity(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Active sellers and revenue per month."""
-    return reports.monthly_activity(_model(spark, root).fact_seller_month)
+    return reports.monthly_activity(_model(spark, root, marts).fact_seller_month)
 
 
-def decline_drivers(spark: SparkSession, root: str) -> DataFrame:
+def decline_drivers(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Delivery and review rates beside each seller's risk score."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.decline_drivers(m.dim_seller, m.fact_sales, m.dim_order)
 
 
-def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sellers with place, coordinates, decline drivers and risk rank."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
+    if not marts:
+        m.materialize(("dim_seller",))  # read for the ranks, the drivers and the output
     drivers = reports.decline_drivers(m.dim_seller, m.fact_sales, m.dim_order)
     return reports.seller_scorecard(m.dim_seller, drivers, m.dim_geolocation)
 
 
-def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_payments(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Items' total against amount paid, per order."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.reconcile_payments(m.sales_lines, m.stg_order_payments)
 
 
-def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_category_month(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sales per English category and purchase month."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.sales_by_category_month(m.fact_sales, m.dim_product)
 
 
-def top_categories_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+def top_categories_by_revenue(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The ten categories with the highest revenue."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.top_categories_by_revenue(m.sales_lines, m.dim_product, k=10)
 
 
-def sales_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_customer_state(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sales per customer state."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.sales_by_customer_state(m.fact_sales, m.dim_customer)
 
 
-def sales_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+def sales_calendar_rollup(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sales rolled up over year, quarter and month."""
-    return reports.sales_calendar_rollup(_model(spark, root).fact_sales)
+    return reports.sales_calendar_rollup(_model(spark, root, marts).fact_sales)
 
 
-def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Orders and value by primary payment type and purchase month."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.payment_mix_by_month(m.dim_payments, m.stg_orders)
 
 
-def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+def review_score_by_category(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Mean latest review score per English category."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.review_score_by_category(m.sales_lines, m.dim_product, m.dim_order)
 
 
-def bi_report_measures(spark: SparkSession, root: str) -> DataFrame:
+def bi_report_measures(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Monthly measures of the reporting model."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.bi_report_measures(m.fact_sales, m.dim_order, m.dim_payments)
 
 
-def category_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+def category_revenue_trend(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Revenue trend score per English category."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.category_revenue_trend(m.fact_sales, m.dim_product, m.order_date_bounds)
 
 
-def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+def seller_cohort_retention(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Share of each first-sale cohort of sellers still selling k months later."""
-    return reports.seller_cohort_retention(_model(spark, root).fact_seller_month)
+    return reports.seller_cohort_retention(_model(spark, root, marts).fact_seller_month)
 
 
-def decline_driver_shift(spark: SparkSession, root: str) -> DataFrame:
+def decline_driver_shift(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Each seller's late rate and review score in the early and recent half of the trend band."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.decline_driver_shift(m.dim_seller, m.sales_lines, m.dim_order, m.stg_orders,
                                         m.order_date_bounds)
 
 
-def late_delivery_by_route(spark: SparkSession, root: str) -> DataFrame:
+def late_delivery_by_route(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Delivered orders and lateness per seller state and customer state."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return reports.late_delivery_by_route(m.fact_sales, m.dim_order, m.dim_seller, m.dim_customer)
 
 
-def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+def delivery_performance_by_state(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Delivery days and lateness per customer state."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return explore.delivery_performance_by_state(m.stg_orders, m.raw["shop_customers"])
 
 
-def approx_delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_delivery_days_quantiles(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Approximate delivery-day quantiles per customer state."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return explore.approx_delivery_days_quantiles(m.stg_orders, m.raw["shop_customers"])
 
 
 # Quality suite
-def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Repeated values of the declared unique keys."""
-    return quality.check_unique_keys(_model(spark, root))
+    return quality.check_unique_keys(_model(spark, root, marts))
 
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+def check_not_null(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """NULL counts of the declared not-null columns."""
-    return quality.check_not_null(_model(spark, root))
+    return quality.check_not_null(_model(spark, root, marts))
 
 
-def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+def check_relationships(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Orphan counts of the declared relationships."""
-    return quality.check_relationships(_model(spark, root))
+    return quality.check_relationships(_model(spark, root, marts))
 
 
-def check_delivery_after_purchase(spark: SparkSession, root: str) -> DataFrame:
+def check_delivery_after_purchase(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Orders delivered before purchase."""
-    return quality.check_delivery_after_purchase(_model(spark, root).stg_orders)
+    return quality.check_delivery_after_purchase(_model(spark, root, marts).stg_orders)
 
 
-def check_months_active_positive(spark: SparkSession, root: str) -> DataFrame:
+def check_months_active_positive(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sellers with months_active below one."""
-    return quality.check_months_active_positive(_model(spark, root).dim_seller)
+    return quality.check_months_active_positive(_model(spark, root, marts).dim_seller)
 
 
-def check_non_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+def check_non_negative_amounts(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Negative amounts in the sales, payment and seller-month marts."""
-    m = _model(spark, root)
+    m = _model(spark, root, marts)
     return quality.check_non_negative_amounts(m.sales_lines, m.dim_payments, m.fact_seller_month)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
+def quality_report(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """All 57 declared checks with failures and status."""
-    return quality.quality_report(_model(spark, root))
+    return quality.quality_report(_model(spark, root, marts))
 
 
 # Profiling and exploration of the raw tables

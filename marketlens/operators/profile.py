@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, StringType
+from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from marketlens.operators.quantiles import exact_quantiles
 
-INTEGRAL = (IntegerType, LongType)
-
 
 def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
     """Rows per distinct value of ``col`` (NULL is one value), counted with a map-side partial step."""
@@ -98,44 +96,40 @@ def null_summary(df: DataFrame, table: str) -> DataFrame:
     return _unpivot_one_row(wide, rows)
 
 
-def plain_number_text(c: Column, integral: bool) -> Column:
+def plain_number_text(c: Column) -> Column:
     """A number as text in plain decimal form: the shortest round-trip digits, no exponent.
 
     Spark writes doubles from 1e7 up, and below 1e-3, in exponent form
-    (1.23456789E7); those are rewritten through an exact decimal of that same
-    shortest text, so no binary-expansion digits appear (12345678.9, not
-    12345678.900000000372...). A whole number keeps one decimal (10000000.0).
+    (1.23456789E7). There the decimal point is moved within the text, so every
+    digit stays as it is, whatever the size of the number. A whole number keeps
+    one decimal (10000000.0).
     """
-    if integral:
-        return c.cast("string")
     s = c.cast("string")
-    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
-
-
-def _value_rows(df: DataFrame, table: str) -> DataFrame:
-    """One row per (row, column) of ``df``: table, column, kind flags, text and number."""
-    triples = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        numeric = isinstance(f.dataType, NumericType)
-        triples.append(F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(numeric).alias("is_numeric"),
-            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-            (plain_number_text(c, isinstance(f.dataType, INTEGRAL)) if numeric else c.cast("string")).alias("text"),
-            (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-        ))
-    return df.select(F.inline(F.array(*triples)))
+    sign, first, rest, power = (F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    shift = power.try_cast("int")
+    rest = F.when(rest == "0", "").otherwise(rest)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), first, rest)
+    decimals = F.substring(rest, shift + 1, F.length(rest))
+    large = F.concat(sign, first, F.rpad(rest, shift, F.lit("0")), F.lit("."),
+                     F.when(decimals == "", "0").otherwise(decimals))
+    return F.when(shift < 0, small).when(shift >= 0, large).otherwise(s)
+
+
+def _value_rows(df: DataFrame, first_id: int) -> DataFrame:
+    """One row per (row, column) of ``df``: the column's number from ``first_id`` on, text and number."""
+    cells = []
+    for i, f in enumerate(df.schema.fields, first_id):
+        number = F.col(f.name) if isinstance(f.dataType, NumericType) else F.lit(None)
+        cells.append(F.struct(F.lit(i).alias("_id"), number.cast("double").alias("num"),
+                              F.col(f.name).cast("string").alias("text")))
+    return df.select(F.inline(F.array(*cells)))
 
 
 def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
     """Minimal per-column profile of several tables: rows, NULLs, distinct values,
     zeros, negatives, range (as text), text lengths and the most frequent value.
 
-    All tables are unpivoted into one stream of (table, column, value) rows and
+    All tables are unpivoted into one stream of (column number, value) rows and
     reduced to one row per distinct value and column, with map-side partial
     counting; every statistic comes from that reduced table in a second
     aggregate. Two shuffles in total, whatever the number of tables and
@@ -146,19 +140,16 @@ def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
     values = None
     columns = []
     for table, df in frames.items():
-        v = _value_rows(df, table)
+        v = _value_rows(df, len(columns))
         values = v if values is None else values.unionByName(v)
-        columns += [(table, f.name, isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType))
-                    for f in df.schema.fields]
-    counted = values.groupBy("table_name", "column_name", "is_numeric", "is_text", "num", "text").agg(
-        F.count(F.lit(1)).alias("cnt"))
+        columns += [(len(columns) + i, table, f.name, isinstance(f.dataType, NumericType),
+                     isinstance(f.dataType, StringType)) for i, f in enumerate(df.schema.fields)]
+    counted = values.groupBy("_id", "num", "text").agg(F.count(F.lit(1)).alias("cnt"))
     present = F.col("text").isNotNull()
-    order = F.when(
-        F.col("is_numeric"), F.struct(F.col("num").alias("n"), F.lit(None).cast("string").alias("t"))
-    ).otherwise(F.struct(F.lit(None).cast("double").alias("n"), F.col("text").alias("t")))
+    order = F.struct(F.col("num").alias("n"), F.when(F.col("num").isNull(), F.col("text")).alias("t"))
     # Most frequent first, then the smallest value; absent values rank last.
     top_order = F.struct((~present).alias("absent"), (-F.col("cnt")).alias("neg"), order.alias("o"))
-    stats = counted.groupBy("table_name", "column_name").agg(
+    stats = counted.groupBy("_id").agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("nulls"),
         F.count("text").alias("distinct_values"),
@@ -172,19 +163,23 @@ def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
     )
     spark = next(iter(frames.values())).sparkSession
     declared = F.broadcast(spark.createDataFrame(
-        columns, "table_name string, column_name string, is_numeric boolean, is_text boolean"))
+        columns, "_id int, table_name string, column_name string, is_numeric boolean, is_text boolean"))
     is_num, is_txt = F.col("is_numeric"), F.col("is_text")
-    return declared.join(stats, ["table_name", "column_name"], "left").select(
+
+    def shown(value: str) -> Column:
+        return F.when(is_num, plain_number_text(F.col(value))).otherwise(F.col(value))
+
+    return declared.join(stats, "_id", "left").select(
         "table_name", "column_name",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         F.when(is_num, F.coalesce("zeros", F.lit(0))).cast("bigint").alias("zeros"),
         F.when(is_num, F.coalesce("negatives", F.lit(0))).cast("bigint").alias("negatives"),
-        "min_value", "max_value",
+        shown("min_value").alias("min_value"), shown("max_value").alias("max_value"),
         F.when(is_txt, F.col("min_length")).cast("int").alias("min_length"),
         F.when(is_txt, F.col("max_length")).cast("int").alias("max_length"),
-        F.col("top.text").alias("top_value"),
+        shown("top.text").alias("top_value"),
         F.when(F.col("top.text").isNotNull(), F.col("top.cnt")).cast("bigint").alias("top_count"),
     )
 

@@ -66,7 +66,8 @@ def orders_without_payment(orders: DataFrame, payments: DataFrame, items: DataFr
     paid = payments.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     unpaid = orders.join(paid, "order_id", "left_anti").select("order_id", "order_status")
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
-    per_order = items.groupBy("order_id").agg(
+    # Few orders are unpaid: the other orders' items leave before they are summed.
+    per_order = items.join(unpaid.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("items_total"),
     )

@@ -228,6 +228,20 @@ def test_materialized_model_gives_the_same_report(spark, sf001):
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, stored), key=str)
 
 
+def test_reports_read_stored_marts(spark, sf001, scratch_dir, capsys):
+    from conftest import assert_same_rows, spark_rows
+    from marketlens import jobs
+    jobs.build_marts(spark, sf001, scratch_dir)
+    marts = f"{scratch_dir}/marketlens_marts"
+    for name in ("at_risk_sellers", "seller_scorecard", "sales_by_category_month", "bi_report_measures", "quality_report"):
+        job = getattr(jobs, name)
+        assert_same_rows(spark_rows(job(spark, sf001, marts)), spark_rows(job(spark, sf001)))
+    capsys.readouterr()
+    jobs.at_risk_sellers(spark, sf001, marts).explain()
+    plan = capsys.readouterr().out
+    assert "marketlens_marts/dim_seller" in plan and "shop_order" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 def test_sales_lines_equal_the_fact_item_columns(spark, request, folder):
     from conftest import assert_same_rows, spark_rows

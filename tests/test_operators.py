@@ -146,11 +146,13 @@ def test_fact_sized_plans_never_gather_to_one_partition(spark, sf001, name, caps
 
 @pytest.mark.parametrize("value,text", [
     (58.9, "58.9"), (100.0, "100.0"), (1.0e7, "10000000.0"), (12345678.9, "12345678.9"),
-    (0.0001, "0.0001"), (-2.5e-5, "-0.000025"), (0.001, "0.001"), (123456.789, "123456.789")])
+    (0.0001, "0.0001"), (-2.5e-5, "-0.000025"), (0.001, "0.001"), (123456.789, "123456.789"),
+    (1e-20, "0.00000000000000000001"), (1.2345678901234568e-5, "0.000012345678901234568"), (-0.0, "-0.0"),
+    (1e25, "10000000000000000000000000.0"), (-1.5e21, "-1500000000000000000000.0"), (float("inf"), "Infinity"), (None, None)])
 def test_plain_number_text(spark, value, text):
     from marketlens.operators.profile import plain_number_text
     df = spark.createDataFrame([(value,)], "x double")
-    assert df.select(plain_number_text(F.col("x"), integral=False)).first()[0] == text
+    assert df.select(plain_number_text(F.col("x"))).first()[0] == text
 
 
 def test_exact_quantiles_match_numpy_with_ties_and_a_hot_value(spark):
