@@ -1,7 +1,8 @@
 """Loading the raw tables: full load with quarantine, restartable load, preflight.
 
 Every table is read with its declared schema. Rows whose timestamp text is
-present but invalid go to a ``<table>_quarantine`` table beside the loaded one,
+present but invalid, and CSV records that do not fit the schema, go to a
+``<table>_quarantine`` table beside the loaded one, such records with their text,
 so no row is silently lost and the staged timestamps can be trusted.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import invalid_timestamp_text
-from marketlens.sources.raw import read_raw_table
+from marketlens.sources.raw import MALFORMED, read_raw_table
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
 from marketlens.sources.storage import fingerprints_by, folder_has_content, register_table, table_location
 from marketlens.session import shuffle_partitions
@@ -48,6 +49,14 @@ def quarantine_condition(table: str) -> Column:
 
 
 FLAG = "_quarantined"
+
+
+def flagged_rows(spark: SparkSession, source_root: str, table: str, source_format: str) -> DataFrame:
+    """All source rows of ``table``, with the flag that says which are quarantined."""
+    rows = read_raw_table(spark, source_root, table, source_format, malformed=True)
+    return rows.withColumn(FLAG, quarantine_condition(table) | F.col(MALFORMED).isNotNull())
+
+
 # The bucket count is part of the folder's path, so a table can never be
 # registered with another count than its files were written with.
 BUCKETS = "_buckets"
@@ -69,7 +78,7 @@ def _register_halves(spark: SparkSession, table: str, database: str, location_ro
     good_path, bad_path = split_locations(spark, database, table, location_root, buckets)
     ddl = RAW_TABLE_DDL[table]
     good = register_table(spark, database, table, good_path, ddl, BUCKET_COLUMN.get(table), buckets)
-    bad = register_table(spark, database, table + QUARANTINE_SUFFIX, bad_path, ddl)
+    bad = register_table(spark, database, table + QUARANTINE_SUFFIX, bad_path, f"{ddl}, {MALFORMED} STRING")
     return good, bad
 
 
@@ -82,8 +91,7 @@ def _load_one(spark: SparkSession, source_root: str, table: str, database: str,
     flag selects; both counts are observed during that write.
     """
     buckets = buckets or default_buckets(spark)
-    flagged = read_raw_table(spark, source_root, table, source_format).withColumns(
-        {BUCKETS: F.lit(buckets), FLAG: quarantine_condition(table)})
+    flagged = flagged_rows(spark, source_root, table, source_format).withColumn(BUCKETS, F.lit(buckets))
     obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
     counted = flagged.observe(obs, F.count_if(~F.col(FLAG)).alias("loaded"), F.count_if(F.col(FLAG)).alias("bad"))
     bucket = BUCKET_COLUMN.get(table)
@@ -130,7 +138,7 @@ def _stored_state(spark: SparkSession, table: str, base: str) -> tuple[dict, int
     """
     if not folder_has_content(spark, base):
         return {}, None
-    halves = spark.read.schema(f"{RAW_TABLE_DDL[table]}, {BUCKETS} int, {FLAG} boolean").parquet(base)
+    halves = spark.read.schema(f"{RAW_TABLE_DDL[table]}, {MALFORMED} string, {BUCKETS} int, {FLAG} boolean").parquet(base)
     try:
         counts = [r[0] for r in halves.select(BUCKETS).distinct().collect()]
         return (fingerprints_by(halves.drop(BUCKETS), FLAG), counts[0]) if len(counts) == 1 else ({}, None)
@@ -154,8 +162,7 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     empty = (0, 0, 0)
     report = []
     for t in RAW_TABLES:
-        source = read_raw_table(spark, source_root, t, source_format).withColumn(FLAG, quarantine_condition(t))
-        expected = fingerprints_by(source, FLAG)
+        expected = fingerprints_by(flagged_rows(spark, source_root, t, source_format), FLAG)
         stored, written_buckets = _stored_state(spark, t, table_location(spark, database, t, location_root))
         _register_halves(spark, t, database, location_root, written_buckets or buckets)
         complete = all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True))

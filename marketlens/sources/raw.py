@@ -24,6 +24,9 @@ MULTILINE_CSV_TABLES = ("shop_order_reviews",)
 # field is NULL), and the marker is then turned back into empty text.
 EMPTY_TEXT_MARKER = "\u0000"
 
+# Holds the text of a CSV record that does not fit the schema, such as one with letters in a number.
+MALFORMED = "malformed_record"
+
 
 def restore_empty_text(df: DataFrame) -> DataFrame:
     """Turn the empty-text marker of a CSV read back into empty strings."""
@@ -39,21 +42,24 @@ def raw_table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}.{fmt}"
 
 
-def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
+                   malformed: bool = False) -> DataFrame:
     """Read one raw table with its declared schema, from Parquet or from CSV with a header.
 
     CSV follows RFC 4180 quoting (doubled quotes inside quoted fields); an empty
     unquoted field is NULL and a quoted empty field is empty text. Numbers are
     parsed by the schema, so zip prefixes lose leading zeros as declared. A header
-    whose names or order differ from the schema is an error.
+    whose names or order differ from the schema is an error. Values that do not fit
+    are NULL; ``malformed`` adds a column with the text of such records.
     """
-    reader = spark.read.schema(raw_schema(table))
+    schema = raw_schema(table)
+    reader = spark.read.schema(schema.add(MALFORMED, "string") if malformed else schema)
     if fmt == "parquet":
         return reader.parquet(raw_table_path(root, table))
     if fmt == "csv":
         return restore_empty_text(reader.options(
             header="true", enforceSchema="false", quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8",
-            emptyValue=EMPTY_TEXT_MARKER, multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
+            columnNameOfCorruptRecord=MALFORMED, emptyValue=EMPTY_TEXT_MARKER, multiLine=str(table in MULTILINE_CSV_TABLES).lower(),
         ).csv(raw_table_path(root, table, "csv")))
     raise ValueError(f"unsupported raw format: {fmt}")
 

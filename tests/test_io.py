@@ -306,3 +306,21 @@ def test_bare_jobs_leave_shared_tables_alone(spark, sf001, scratch_dir):
     before = spark.table("marketlens_marts.fact_sales").inputFiles()
     jobs.export_marts_csv(spark, sf001)
     assert spark.table("marketlens_marts.fact_sales").inputFiles() == before
+
+
+def test_malformed_csv_records_are_quarantined_with_their_text(spark, sf001, scratch_dir):
+    raw = RawTables.from_folder(spark, sf001)
+    landing = os.path.join(scratch_dir, "landing")
+    for t in RAW_TABLES:
+        raw[t].limit(5).coalesce(1).write.options(**build.CSV_OPTIONS).csv(os.path.join(landing, f"{t}.csv"))
+    # Made up for the test: a zip prefix with letters, and a record that ends early.
+    broken = ["s1,12x4,santos,SP", "s2,123"]
+    with open(os.path.join(landing, "shop_sellers.csv", "more.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(["seller_id,seller_zip_code_prefix,seller_city,seller_state", *broken, "s3,77,santos,SP", ""]))
+    report = {r["table_name"]: r for r in load.load_raw_tables(
+        spark, landing, "broken_raw", scratch_dir, source_format="csv").collect()}
+    assert (report["shop_sellers"]["rows_loaded"], report["shop_sellers"]["rows_quarantined"]) == (6, 2)
+    assert sorted(r["malformed_record"] for r in spark.table("broken_raw.shop_sellers_quarantine").collect()) == broken
+    assert spark.table("broken_raw.shop_sellers").columns == raw["shop_sellers"].columns
+    again = load.resume_raw_load(spark, landing, "broken_raw", scratch_dir, source_format="csv").collect()
+    assert {r["action"] for r in again} == {"kept"}
