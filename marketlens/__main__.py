@@ -4,6 +4,7 @@
     python -m marketlens fact_sales /data/marketplace --out /warehouse/fact_sales
     python -m marketlens build /data/marketplace --location /warehouse/marketlens
     python -m marketlens at_risk_sellers /data/marketplace --marts /warehouse/marketlens/marketlens_marts
+    python -m marketlens publish_reports /data/marketplace --marts /warehouse/marketlens/marketlens_marts --location /warehouse/marketlens
     python -m marketlens stream_order_items_staging /landing --location /warehouse/stream --continuous
 
 ``build`` stores the marts; it and ``quality_report`` exit with status 1 when an
@@ -52,10 +53,17 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job, None)
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
-    if args.marts and "marts" not in inspect.signature(fn).parameters:
-        parser.error(f"{args.job} does not read marts")
-    folder = args.marts or args.location
-    df = fn(spark, args.root, folder) if folder else fn(spark, args.root)
+    *_, last = accepted = list(inspect.signature(fn).parameters)
+    folders = {}
+    if args.marts:
+        if "marts" not in accepted:
+            parser.error(f"{args.job} does not read marts")
+        folders["marts"] = args.marts
+    if args.location:
+        if last in ("root", "marts"):
+            parser.error(f"{args.job} stores nothing")
+        folders[last] = args.location
+    df = fn(spark, args.root, **folders)
     failed = False
     if args.job == "quality_report":
         df = spark.createDataFrame(df.collect(), df.schema)  # one row per check

@@ -158,6 +158,17 @@ def decline_drivers(spark: SparkSession, root: str, marts: str | None = None) ->
     return reports.decline_drivers(m.dim_seller, m.fact_sales, m.dim_order)
 
 
+def decline_driver_effects(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """How strongly each decline driver goes with the risk score, alone and beside the others."""
+    return reports.decline_driver_effects(decline_drivers(spark, root, marts))
+
+
+def late_order_causes(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """Per seller, late deliveries after a late and after a timely handover to the carrier."""
+    m = _model(spark, root, marts)
+    return reports.late_order_causes(m.dim_seller, m.stg_order_items, m.stg_orders)
+
+
 def seller_scorecard(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Sellers with place, coordinates, decline drivers and risk rank."""
     m = _model(spark, root, marts)
@@ -170,7 +181,7 @@ def seller_scorecard(spark: SparkSession, root: str, marts: str | None = None) -
 def reconcile_payments(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Items' total against amount paid, per order."""
     m = _model(spark, root, marts)
-    return reports.reconcile_payments(m.sales_lines, m.stg_order_payments)
+    return reports.reconcile_payments(m.sales_lines, m.dim_payments if marts else m.stg_order_payments)
 
 
 def sales_by_category_month(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
@@ -426,6 +437,32 @@ def build_marts(spark: SparkSession, root: str, location: str | None = None) ->
     return run.marts
 
 
+def publish_reports(spark: SparkSession, root: str, marts: str | None = None,
+                    location: str | None = None) -> DataFrame:
+    """Store the seller and sales reports as tables, all from the same stored marts.
+
+    ``marts`` is the folder where a build stored its marts; they are read as they
+    are and no raw table is. Without it, the marts are built and stored first.
+    Earlier reports at ``location`` are replaced.
+    """
+    folder = location or new_run_dir(spark, "reports")
+    if not marts:
+        database = _database(build.MART_DATABASE, location)
+        build.run_build(spark, RawTables.from_folder(spark, root), database, location_root=folder)
+        marts = f"{folder.rstrip('/')}/{database}"
+    frames = {report.__name__: report(spark, root, marts) for report in PUBLISHED_REPORTS}
+    rows = build.store_tables(frames, _database(build.REPORT_DATABASE, location), folder)
+    return spark.createDataFrame(list(rows.items()), "report string, rows bigint")
+
+
+#: What publish_reports refreshes; every one can be built from the marts alone.
+PUBLISHED_REPORTS = (
+    at_risk_sellers, monthly_activity, reconcile_payments, sales_by_category_month, sales_by_customer_state,
+    sales_calendar_rollup, decline_drivers, seller_scorecard, review_score_by_category, top_categories_by_revenue,
+    bi_report_measures, decline_driver_effects,
+)
+
+
 def export_marts_csv(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Build the marts, then export each as a CSV folder with a header row."""
     location = location or new_run_dir(spark, "export")

@@ -66,6 +66,10 @@ OUTPUT_DDL.update({
     "bi_report_measures": ("year int, month int, orders bigint, items bigint, revenue double, freight_share double, "
                            "avg_order_value double, active_sellers bigint, paid_value double, "
                            "late_delivery_rate double, avg_review_score double"),
+    "decline_driver_effects": "driver string, sellers bigint, correlation double, effect double",
+    "late_order_causes": ("seller_id string, revenue_risk_score double, late_orders bigint, "
+                          "late_after_late_handover bigint, late_after_timely_handover bigint, "
+                          "late_handover_unknown bigint, late_handover_rate double"),
     "decline_drivers": ("seller_id string, revenue_risk_score double, orders bigint, delivered_orders bigint, "
                         "late_rate double, never_shipped_rate double, never_delivered_rate double, "
                         "avg_review_score double"),
@@ -134,6 +138,8 @@ OUTPUT_DDL.update({
     "load_raw_tables": "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint",
     "resume_raw_load": "table_name string, action string, rows bigint",
     "build_marts": "mart string, rows bigint",
+    "publish_reports": "report string, rows bigint",
+    "update_marts": "mart string, rows_before bigint, rows_after bigint, rows_removed bigint, rows_added bigint",
     "export_marts_csv": "mart string, rows_written bigint",
     "write_profile_once": "table_name string, column_name string, written boolean",
     "stream_order_items_staging": ("order_id string, order_item_id bigint, product_id string, seller_id string, "

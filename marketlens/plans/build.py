@@ -10,6 +10,7 @@ once and read back by its dependants, so no upstream plan runs twice.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,6 +27,7 @@ from marketlens.sources.storage import folder_has_content, store_table, write_co
 log = logging.getLogger(__name__)
 
 MART_DATABASE = "marketlens_marts"
+REPORT_DATABASE = "marketlens_reports"
 REPORT_TABLE = "quality_report"
 
 # Build waves: every mart after the marts it reads; marts of one wave are independent.
@@ -69,22 +71,25 @@ def publish_views(model: MarketModel) -> None:
         model.get(name).createOrReplaceTempView(name)
 
 
-def store_marts(spark: SparkSession, model: MarketModel, database: str = MART_DATABASE,
-                location_root: str | None = None, parallelism: int = DEFAULT_PARALLELISM) -> dict[str, int]:
-    """Store the nine marts, replacing earlier versions; later marts read earlier stored ones.
+def store_tables(frames: Mapping[str, DataFrame], database: str, location_root: str | None = None,
+                 parallelism: int = DEFAULT_PARALLELISM) -> dict[str, int]:
+    """Store independent frames as tables, replacing earlier versions; returns their row counts.
 
-    Independent marts of a wave are written by concurrent Spark jobs (up to
-    ``parallelism`` at once), so the scheduler can fill idle executors with
-    one mart's tasks while another's stage finishes.
+    They are written by concurrent Spark jobs (up to ``parallelism`` at once), so
+    the scheduler can fill idle executors with one table's tasks while another's
+    stage finishes.
     """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(store_table, df, database, name, location_root) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def store_marts(spark: SparkSession, model: MarketModel, database: str = MART_DATABASE,
+                location_root: str | None = None, parallelism: int = DEFAULT_PARALLELISM) -> dict[str, int]:
+    """Store the nine marts, replacing earlier versions; later marts read earlier stored ones."""
     counts = {}
     for wave in BUILD_WAVES:
-        plans = {name: model.get(name) for name in wave}
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = {name: pool.submit(store_table, df, database, name, location_root)
-                       for name, df in plans.items()}
-            for name, future in futures.items():
-                counts[name] = future.result()
+        counts |= store_tables({name: model.get(name) for name in wave}, database, location_root, parallelism)
         for name in wave:
             # Dependants now read the stored table instead of re-running its plan.
             model.__dict__[name] = spark.table(f"`{database}`.`{name}`")

@@ -776,3 +776,23 @@ FROM dim_seller s LEFT JOIN per p ON s.seller_id = p.seller_id
 """)
 
 QUERY_SQL["decline_driver_shift"] = DECLINE_DRIVER_SHIFT
+
+LATE_ORDER_CAUSES = _with_marts(f"""
+, stg_order_items AS ({STG_ORDER_ITEMS}),
+h AS (
+  SELECT i.seller_id, i.order_id,
+         any_value(o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late,
+         any_value(o.order_delivered_carrier_date) > min(i.shipping_limit_date) AS slow
+  FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id GROUP BY 1, 2),
+per AS (
+  SELECT seller_id, count(*) FILTER (WHERE late) AS late_orders, count(*) FILTER (WHERE late AND slow) AS after_late,
+         count(*) FILTER (WHERE late AND NOT slow) AS after_timely,
+         count(*) FILTER (WHERE late AND slow IS NULL) AS unknown,
+         count(*) FILTER (WHERE slow) / nullif(count(slow), 0) AS late_handover_rate
+  FROM h GROUP BY 1)
+SELECT s.seller_id, s.revenue_risk_score, coalesce(p.late_orders, 0), coalesce(p.after_late, 0),
+       coalesce(p.after_timely, 0), coalesce(p.unknown, 0), p.late_handover_rate
+FROM dim_seller s LEFT JOIN per p ON s.seller_id = p.seller_id
+""")
+
+QUERY_SQL["late_order_causes"] = LATE_ORDER_CAUSES

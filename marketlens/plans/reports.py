@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,6 +191,73 @@ def decline_drivers(dim_seller: DataFrame, fact_sales: DataFrame, dim_order: Dat
     )
 
 
+DRIVERS = ("late_rate", "never_shipped_rate", "never_delivered_rate", "avg_review_score")
+
+
+def decline_driver_effects(drivers: DataFrame) -> DataFrame:
+    """How strongly each decline driver goes with the sellers' risk score, alone and beside the others.
+
+    ``drivers`` holds the rows of :func:`decline_drivers`; sellers without a score
+    or with a missing driver are left out. ``correlation`` is Pearson's, ``effect``
+    the coefficient of a least-squares fit on all drivers, everything scaled to
+    standard deviation 1. Such a fit depends on the pairwise covariances alone,
+    so the sellers are reduced to one row of them before it is solved. Drivers that
+    never vary get NULLs and stay out of the fit; ``effect`` is NULL when the fit
+    has no single solution.
+    """
+    names = ("revenue_risk_score", *DRIVERS)
+    used = drivers.select(*names).dropna()
+    # Scores are quotients of sums, so a spread below rounding noise counts as none.
+    spread = [F.coalesce(F.max(c) - F.min(c) > 1e-12, F.lit(False)) for c in names]
+    pairs = [F.covar_pop(a, b) for a in names for b in names]
+    summary = used.agg(F.count(F.lit(1)).alias("sellers"), F.array(*spread).alias("varies"),
+                       F.array(*pairs).alias("covariances"))
+    return summary.mapInPandas(_standardised_fit, "driver string, sellers bigint, correlation double, effect double")
+
+
+def _standardised_fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The driver rows of :func:`decline_driver_effects` from its one row of covariances."""
+    size = len(DRIVERS) + 1
+    for batch in batches:
+        for sellers, varies, covariances in batch.itertuples(index=False):
+            correlation, effect = np.full(size, np.nan), np.full(size, np.nan)
+            used = [i for i in range(size) if varies[i]]  # the score comes first
+            if varies[0] and len(used) > 1:
+                among = np.array(covariances, dtype=float).reshape(size, size)[np.ix_(used, used)]
+                deviation = np.sqrt(np.diag(among))
+                among = among / np.outer(deviation, deviation)
+                correlation[used] = among[0]
+                if sellers >= len(used) and np.linalg.eigvalsh(among[1:, 1:])[0] > 1e-10:
+                    effect[used[1:]] = np.linalg.solve(among[1:, 1:], among[0, 1:])
+            rows = pd.DataFrame({"driver": DRIVERS, "sellers": sellers, "correlation": correlation[1:],
+                                 "effect": effect[1:]})
+            yield rows.astype(object).where(rows.notna(), None)
+
+
+def late_order_causes(dim_seller: DataFrame, stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per seller, late deliveries split by whether the seller handed the order over in time.
+
+    A seller must hand an order to the carrier by the earliest shipping limit among
+    its own items in it. Late orders after a late handover point at the seller,
+    those after a timely one at the carrier. Items are reduced to one row per
+    seller and order before they meet the orders, on the evenly spread order ID.
+    """
+    limits = stg_items.filter(F.col("order_id").isNotNull()).groupBy("seller_id", "order_id").agg(
+        F.min("shipping_limit_date").alias("limit"))
+    late_handover = F.col("order_delivered_carrier_date") > F.col("limit")
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    per_seller = limits.join(stg_orders, "order_id").groupBy("seller_id").agg(
+        F.count_if(late).alias("late_orders"),
+        F.count_if(late & late_handover).alias("late_after_late_handover"),
+        F.count_if(late & ~late_handover).alias("late_after_timely_handover"),
+        F.count_if(late & late_handover.isNull()).alias("late_handover_unknown"),
+        F.avg(late_handover.cast("int")).alias("late_handover_rate"),
+    )
+    counts = ("late_orders", "late_after_late_handover", "late_after_timely_handover", "late_handover_unknown")
+    return dim_seller.select("seller_id", "revenue_risk_score").join(per_seller, "seller_id", "left").select(
+        "seller_id", "revenue_risk_score", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "late_handover_rate")
+
+
 def seller_scorecard(dim_seller: DataFrame, drivers: DataFrame, dim_geolocation: DataFrame) -> DataFrame:
     """Sellers with place, coordinates, decline drivers and their rank by risk score."""
     scored = dim_seller.filter(F.col("revenue_risk_score").isNotNull()).select(

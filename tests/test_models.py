@@ -315,3 +315,61 @@ def test_every_check_that_can_fail_does(spark):
             assert r["status"] == "pass", key
         else:
             assert r["failures"] > 0 and r["status"] == ("warn" if r["severity"] == "warn" else "fail"), key
+
+
+def expected_effects(rows):
+    """Driver effects by a plain least-squares fit with intercept over scaled columns."""
+    import numpy as np
+    data = np.array([r for r in rows if None not in r], dtype=float)
+    scaled = (data - data.mean(axis=0)) / data.std(axis=0)
+    design = np.column_stack([np.ones(len(data)), scaled[:, 1:]])
+    return np.corrcoef(data.T)[0, 1:], np.linalg.lstsq(design, scaled[:, 0], rcond=None)[0][1:]
+
+
+def test_driver_effects_match_a_least_squares_fit(spark, sf01):
+    from marketlens import jobs
+    from marketlens.plans.reports import DRIVERS
+    rows = jobs.decline_drivers(spark, sf01).select("revenue_risk_score", *DRIVERS).collect()
+    correlations, effects = expected_effects([tuple(r) for r in rows])
+    got = jobs.decline_driver_effects(spark, sf01).collect()
+    assert [r["driver"] for r in got] == list(DRIVERS)
+    for r, correlation, effect in zip(got, correlations, effects):
+        assert math.isclose(r["correlation"], correlation, abs_tol=1e-9)
+        assert math.isclose(r["effect"], effect, abs_tol=1e-9)
+
+
+DRIVER_DDL = ("revenue_risk_score double, late_rate double, never_shipped_rate double, "
+              "never_delivered_rate double, avg_review_score double")
+
+
+@pytest.mark.parametrize("rows, correlated, fitted", [
+    ([], 0, 0),
+    ([(0.1, 0.0, 0.0, 0.0, 4.0)], 0, 0),
+    # A constant driver stays out; the others are fitted.
+    ([(0.1, 0.0, 0.5, 0.1, 4.0), (0.2, 0.1, 0.5, 0.4, 3.0), (0.4, 0.3, 0.5, 0.2, 5.0), (0.3, 0.7, 0.5, 0.9, 1.0),
+      (None, 0.7, 0.1, 0.9, 1.0)], 3, 3),
+    # As many sellers as drivers, and a driver that doubles another: no single solution.
+    ([(0.1, 0.0, 0.5, 0.1, 4.0), (0.2, 0.1, 0.5, 0.4, 3.0), (0.4, 0.3, 0.5, 0.2, 5.0)], 3, 0),
+    ([(0.1, 0.1, 0.2, 0.1, 4.0), (0.2, 0.2, 0.4, 0.4, 4.0), (0.4, 0.3, 0.6, 0.2, 4.0), (0.3, 0.7, 1.4, 0.9, 4.0),
+      (0.6, 0.3, 0.6, 0.5, 4.0)], 3, 0),
+    # A constant score has no drivers.
+    ([(0.1, 0.0, 0.5, 0.1, 4.0), (0.1, 0.1, 0.2, 0.4, 3.0)], 0, 0),
+])
+def test_driver_effects_without_a_fit(spark, rows, correlated, fitted):
+    from marketlens.plans.reports import decline_driver_effects
+    got = decline_driver_effects(spark.createDataFrame(rows, DRIVER_DDL)).collect()
+    assert len(got) == 4 and {r["sellers"] for r in got} == {sum(None not in r for r in rows)}
+    assert sum(r["correlation"] is not None for r in got) == correlated
+    assert sum(r["effect"] is not None for r in got) == fitted
+
+
+def test_published_reports_come_from_the_given_marts_alone(spark, sf001, scratch_dir):
+    from conftest import assert_same_rows, spark_rows
+    from marketlens import jobs
+    built = {r["report"]: r["rows"] for r in jobs.publish_reports(spark, sf001, location=scratch_dir).collect()}
+    again = jobs.publish_reports(spark, "/no/such/folder", f"{scratch_dir}/marketlens_marts", scratch_dir).collect()
+    assert built == {r["report"]: r["rows"] for r in again} and len(built) == 12
+    for name in built:
+        stored = spark.read.parquet(f"{scratch_dir}/marketlens_reports/{name}")
+        assert stored.count() == built[name]
+        assert_same_rows(spark_rows(stored), spark_rows(getattr(jobs, name)(spark, sf001)))
