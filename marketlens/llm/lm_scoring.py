@@ -1,66 +1,55 @@
 """Scores texts by an n-gram language model that runs as a weighted backoff automaton.
 
-Counts cover every training document. An n-gram joins the automaton when it makes up at
-least a millionth of all training tokens, so there are at most a million of each length
-however large the corpus is, and the automaton can be sent to every task. An n-gram can only
-be that common if its parts are, which keeps the counting of longer ones small. All other
-words are rare: their counts stay in a table and are joined to the rare words of the
-documents, where no word can be frequent enough to crowd a task.
-
-Words are known by 64-bit hashes.
+The model has every n-gram that occurs ``LEAST`` times or more in the training texts, however
+large the corpus is, so no process holds all of it. Texts are kept in blocks of bounded size.
+A block asks for the n-grams that occur in it, and builds its own part of the automaton from
+the answers. Its questions are dealt by the n-grams' hashes, so that each task that answers
+gets an even share of them: it adds up what all blocks say of an n-gram and tells every block
+that has it.
+
+Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Generator, Iterator
+from contextlib import contextmanager
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.memo import Memo
 from marketlens.llm.storage import stored
 
-#: Least share of the training tokens for an n-gram in the automaton.
-COMMON = 1e-6
-ORDER = 3
+#: Least count of an n-gram of two words or more in the model.
+LEAST = 2
 #: Taken from each n-gram count and given to the shorter context.
 DISCOUNT = 0.5
-#: Place of a common word in an n-gram's number.
-WORD_BITS = 20
+#: A block is full when it has so many tokens.
+BLOCK_TOKENS = 1 << 20
+#: Stands for the end of a text; no word is empty.
+END = b""
 
+#: Hashes, and two numbers for each, of which the sums over all blocks are wanted.
+Question = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: Both sums for each hash, and whether this block is the one that speaks for it.
+Answer = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def word_hash(word: bytes) -> int:
-    """The hash that Spark's xxhash64 gives for the word."""
-    h = xxhash.xxh64_intdigest(word, 42)
-    return h - (1 << 64) if h >> 63 else h
 
+def packed(values: np.ndarray) -> bytes:
+    """The array compressed with bytes of the same place together, where sorted or small numbers are alike."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(places.tobytes(), "zstd", asbytes=True)
 
-class CommonWords:
-    """Numbers for the common words: 0 is the end of a text, RARE stands for any other word.
 
-    With ``tell_rare``, rare words get numbers of their own instead, which end in RARE and hold
-    the word's hash above it.
-    """
-
-    RARE = (1 << WORD_BITS) - 1
-
-    def __init__(self, hashes: np.ndarray, tell_rare: bool = False):
-        self.numbers = {h: n for n, h in enumerate(hashes.tolist(), 1)}
-        self.words, self.tell_rare = Memo(self._number), tell_rare
-
-    def _number(self, word: bytes) -> int:
-        h = word_hash(word)
-        return self.numbers.get(h) or (h << WORD_BITS | self.RARE if self.tell_rare else self.RARE)
-
-    def read(self, text: bytes) -> list[int]:
-        return [*map(self.words.__getitem__, split_words(text)), 0]
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(data[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(width, n).T).view(kind).ravel()
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -68,130 +57,165 @@ def split_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """(word, n): how often each word hash occurs in the training texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for t in batch.column(0):
-                found.update(split_words(t.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(word_hash, found), pa.int64()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-    return training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which ``values`` are in the sorted, non-empty ``known``."""
-    return known[np.searchsorted(known[:-1], values)] == values
-
-
-def common_ngrams(training: DataFrame, common: np.ndarray, shorter: np.ndarray | None, length: int, least: int) -> dict[int, int]:
-    """Counts of the n-grams of ``length`` common words that occur ``least`` times or more.
-
-    ``shorter`` has the common n-grams of one word less: a longer one must start and end with them.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, mask = CommonWords(common), (1 << WORD_BITS * (length - 1)) - 1
-        for batch in batches:
-            # A rare word between texts keeps n-grams from reaching over an end.
-            texts = (part for t in batch.column(0) for part in (reader.read(t.as_py()), (reader.RARE,)))
-            numbers = np.fromiter(chain.from_iterable(texts), np.int64)
-            size = max(len(numbers) - length + 1, 0)
-            grams, valid = np.zeros(size, np.int64), np.ones(size, bool)
-            for k in range(length):
-                part = numbers[k:k + size]
-                grams, valid = grams << WORD_BITS | part, valid & (part != reader.RARE)
-            seen, n = np.unique(grams[valid], return_counts=True)
-            if shorter is not None:
-                kept = among(seen >> WORD_BITS, shorter) & among(seen & mask, shorter)
-                seen, n = seen[kept], n[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["gram", "n"])
-
-    counts = (training.mapInArrow(count, "gram long, n long")
-              .groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas())
-    return dict(zip(counts["gram"].tolist(), counts["n"].tolist(), strict=True))
-
-
-class State:
-    """A context that some n-gram continues: its arcs by word, and its failure arc."""
-
-    __slots__ = ("arcs", "shorter", "weight")
-
-    def __init__(self):
-        #: log10 probability and next state.
-        self.arcs: dict[int, tuple[float, State]] = {}
-        self.weight, self.shorter = 0.0, self
-
-
-class Automaton:
-    """States joined by arcs that carry log10 probabilities.
-
-    A word without an arc follows the state's failure arc, at its weight, to the context
-    without its first word, until a state has the word. The first state has no context and
-    an arc for every common word. Rare words end there free of charge: their own probability
-    is known elsewhere.
+class Numbers(dict):
+    """Numbers words in the order in which they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        n = self[word] = len(self)
+        return n
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, learned) gathered into blocks of whole texts."""
+    made = 0
+
+    def block() -> pa.RecordBatch:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+        arrays = [np.fromiter(chain.from_iterable(texts), np.uint32, tokens), np.array(sizes, np.int64), np.array(learned, bool)]
+        name = TaskContext.get().partitionId() << 32 | made
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name]), pa.array([ids], pa.list_(kind)), pa.array([sum(n for n, known in zip(sizes, learned, strict=True) if known)]),
+             *(pa.array([packed(a)], pa.binary()) for a in (hashes, *arrays))],
+            ["block", "ids", "n_learned", "hashes", "tokens", "sizes", "learned"])
+
+    numbers, texts, ids, sizes, learned, tokens = Numbers({END: 0}), [], [], [], [], 0
+    for batch in batches:
+        kind = batch.schema.field(0).type
+        for doc_id, text, known in zip(*batch.columns, strict=True):
+            texts.append(np.array([*map(numbers.__getitem__, split_words(text.as_py())), 0], np.uint32))
+            ids.append(doc_id.as_py())
+            sizes.append(len(texts[-1]))
+            learned.append(known.as_py())
+            tokens += sizes[-1]
+            if tokens >= BLOCK_TOKENS:
+                yield block()
+                made += 1
+                numbers, texts, ids, sizes, learned, tokens = Numbers({END: 0}), [], [], [], [], 0
+    if texts:
+        yield block()
+
+
+def longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of the contexts with one more word."""
+    h = context * np.uint64(0x9E3779B97F4A7C15) + word
+    h = (h ^ h >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ h >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return h ^ h >> np.uint64(31)
+
+
+def failure_weight(given: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """log10 weight of a context's failure arc: what its own arcs leave, over what the shorter context leaves for it."""
+    return np.log10(np.maximum(1 - given, 1e-9) / np.maximum(1 - lower, 1e-9))
+
+
+def read_block(hashes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, total: int, types: int,
+               ) -> Generator[Question, Answer, tuple[np.ndarray, ...]]:
+    """Asks for the n-grams of a block; returns the known tokens, base score and score of each text.
+
+    States of the automaton are contexts of up to two words, and arcs carry log10
+    probabilities. A word without an arc follows the state's failure arc, at its weight, to
+    the context without its first word; the state without context has an arc for every word.
+    The state before a token depends on the two tokens before it alone, so all tokens are read
+    at once. Of the blocks that have an n-gram, one adds it to the sums of its context.
     """
-
-    def __init__(self, grams: list[dict[int, int]], total: int, types: int):
-        contexts = {(length, gram >> WORD_BITS) for length, longer in enumerate(grams[1:], 1) for gram in longer}
-        self.start, self.states = State(), {context: State() for context in contexts}
-        for gram, n in grams[0].items():
-            self.start.arcs[gram] = (math.log10((n + 0.5) / (total + 0.5 * (types + 1))), self._state(1, gram))
-        self.single = {gram: p for gram, (p, _) in self.start.arcs.items()}
-        for length, longer in enumerate(grams[1:], 1):
-            given, lower = {}, {}
-            for gram, n in longer.items():
-                context, word = gram >> WORD_BITS, gram & CommonWords.RARE
-                p = (n - DISCOUNT) / grams[length - 1][context]
-                given[context] = given.get(context, 0.0) + p
-                lower[context] = lower.get(context, 0.0) + 10 ** self.read([word], self._shorter(length, context))[0]
-                self.states[length, context].arcs[word] = (math.log10(p), self._state(length + 1, gram))
-            for context in given:
-                state = self.states[length, context]
-                state.weight = math.log10(max(1 - given[context], 1e-9) / max(1 - lower[context], 1e-9))
-                state.shorter = self._shorter(length, context)
-
-    def _state(self, length: int, context: int) -> State:
-        """The state of the longest end of ``context`` that is one."""
-        return self.states.get((length, context)) or (self._shorter(length, context) if length else self.start)
-
-    def _shorter(self, length: int, context: int) -> State:
-        """The state for ``context`` without its first word."""
-        return self._state(length - 1, context & ((1 << WORD_BITS * (length - 1)) - 1))
-
-    def read(self, numbers: list[int], state: State | None = None) -> tuple[float, list[int]]:
-        """log10 probability of the words without that of rare ones, and the hashes of the rare ones."""
-        total, rare, start = 0.0, [], self.start
-        state = state or start
-        for word in numbers:
-            while (arc := state.arcs.get(word)) is None and state is not start:
-                total += state.weight
-                state = state.shorter
-            if arc:
-                p, state = arc
-                total += p
-            else:
-                rare.append(word >> WORD_BITS)
-        return total, rare
-
-
-class LanguageModel:
-    """What scoring needs, sent to every worker as counts and built there once for all of its tasks."""
-
-    def __init__(self, common: np.ndarray, grams: list[dict[int, int]], total: int, types: int):
-        self.common, self.counts = common, (grams, total, types)
-
-    @cached_property
-    def reader(self) -> CommonWords:
-        return CommonWords(self.common, tell_rare=True)
-
-    @cached_property
-    def automaton(self) -> Automaton:
-        return Automaton(*self.counts)
-
-
-def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    counted = learned[text].astype(float)
+    words = len(hashes)
+
+    second = np.flatnonzero(place >= 1)
+    pairs, found = np.unique(longer(hashes[tokens[second - 1]], hashes[tokens[second]]), return_inverse=True)
+    pair = np.zeros(len(tokens), np.int64)
+    pair[second] = found
+    at = np.zeros(len(pairs), np.int64)
+    at[found] = second
+    first, last = tokens[at - 1], tokens[at]
+    n = np.concatenate([np.bincount(tokens, counted, words), np.bincount(found, counted[second], len(pairs))])
+    n, _, speaks = yield np.concatenate([hashes, pairs]), n, np.zeros(len(n))
+    n_word, n_pair, speaks = n[:words], n[words:], speaks[words:]
+    p_word = (n_word + 0.5) / (total + 0.5 * (types + 1))
+    in_model = n_pair >= LEAST
+    p_pair = np.where(in_model, n_pair - DISCOUNT, 1.0) / np.where(in_model, n_word[first], 1.0)
+
+    # A triple can only be in the model if both of its pairs are.
+    third = np.flatnonzero(place >= 2)
+    third = third[in_model[pair[third - 1]] & in_model[pair[third]]]
+    triples, triple = np.unique(longer(pairs[pair[third - 1]], hashes[tokens[third]]), return_inverse=True)
+    own = speaks & in_model
+    n, lower, speaks = yield (
+        np.concatenate([hashes, triples]),
+        np.concatenate([np.bincount(first[own], p_pair[own], words), np.bincount(triple, counted[third], len(triples))]),
+        np.concatenate([np.bincount(first[own], p_word[last[own]], words), np.zeros(len(triples))]))
+    word_fails = failure_weight(n[:words], lower[:words])
+    n_triple, speaks = n[words:], speaks[words:]
+    at = np.zeros(len(triples), np.int64)
+    at[triple] = third
+    context, end = pair[at - 1], pair[at]
+    known = n_triple >= LEAST
+    p_triple = np.where(known, n_triple - DISCOUNT, 1.0) / np.where(known, n_pair[context], 1.0)
+
+    own = speaks & known
+    given, lower, _ = yield (
+        pairs[in_model], np.bincount(context[own], p_triple[own], len(pairs))[in_model],
+        np.bincount(context[own], p_pair[end[own]], len(pairs))[in_model])
+    pair_fails = np.zeros(len(pairs))
+    pair_fails[in_model] = failure_weight(given, lower)
+
+    base = np.log10(p_word)[tokens]
+    score = base.copy()
+    score[second] = np.where(in_model[found], np.log10(p_pair)[found], word_fails[tokens[second - 1]] + base[second])
+    after_pair = np.flatnonzero(place >= 2)
+    score[after_pair] += pair_fails[pair[after_pair - 1]]
+    score[third] = np.where(known[triple], np.log10(p_triple)[triple], score[third])
+    return tuple(np.bincount(text, x, len(sizes)) for x in (n_word[tokens] > 0, base, score))
+
+
+def answer(questions: pa.Table) -> pa.Table:
+    """Sums for each hash over the blocks that ask for it, told to each of them in its own order."""
+    hashes = [unpacked(x.as_py(), np.uint64) for x in questions["hashes"]]
+    _, at, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    speaks = np.zeros(len(same), bool)
+    speaks[at] = True
+    ends = np.cumsum([*map(len, hashes)])[:-1]
+    columns = [np.bincount(same, np.concatenate([unpacked(x.as_py(), np.float64) for x in questions[c]]))[same] for c in ("a", "b")]
+    return pa.table([questions["block"], questions["share"],
+                     *(pa.array(map(packed, np.split(c, ends)), pa.binary()) for c in (*columns, speaks))],
+                    ["block", "share", "a", "b", "speaks"])
+
+
+def replay(block: dict, answers: list[list[dict]], total: int, types: int) -> Question | tuple[np.ndarray, ...]:
+    """Reads the block with the answers so far; gives its next question, sorted by hash, or the result."""
+    reading = read_block(*(unpacked(block[c], kind) for c, kind in (
+        ("hashes", np.uint64), ("tokens", np.uint32), ("sizes", np.int64), ("learned", bool))), total, types)
+    question = next(reading)
+    for parts in answers:
+        order, parts = np.argsort(question[0], kind="stable"), sorted(parts, key=lambda x: x["share"])
+        told = []
+        for name, kind in (("a", np.float64), ("b", np.float64), ("speaks", bool)):
+            values = np.empty(len(order), kind)
+            values[order] = np.concatenate([np.empty(0, kind), *(unpacked(x[name], kind) for x in parts)])
+            told.append(values)
+        try:
+            question = reading.send(tuple(told))
+        except StopIteration as end:
+            return end.value
+    order = np.argsort(question[0], kind="stable")
+    return tuple(x[order] for x in question)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Has Spark delete each step's shuffle files when the step ends, which else stay until plans are collected as garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     Tokens are words, with A to Z lowered, and one end for each text. ``training`` says which
@@ -200,50 +224,60 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     are scored each. Without training rows all counts are zero. An empty table gives an empty
     result. Other columns are not read.
     """
-    rows = docs.select("doc_id", F.col("text").cast("binary"))
-    learned = docs.filter(training).select(F.col("text").cast("binary"))
-    texts = learned.count()
-    counts = stored(word_counts(learned), "word-counts")
-    n_words, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    total, types = n_words + texts, types + (texts > 0)
-    least = max(math.ceil(COMMON * total), 2)
-    common = counts.filter(F.col("n") >= least).orderBy("word").toPandas()
-    hashes = common["word"].to_numpy(np.int64)
-    grams = [{0: texts, **dict(enumerate(common["n"].tolist(), 1))}]
-    for length in range(2, order + 1):
-        shorter = np.array(sorted(grams[-1]), np.int64) if length > 2 else None
-        grams.append(common_ngrams(learned, hashes, shorter, length, least) if grams[-1] else {})
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(LanguageModel(hashes, grams, total, types))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, automaton = model.value.reader, model.value.automaton
-        for batch in batches:
-            out = []
-            for t in batch.column(1):
-                numbers = reader.read(t.as_py())
-                base = sum(map(automaton.single.get, numbers, repeat(0.0)))
-                out.append((len(numbers), base, *automaton.read(numbers)))
-            sizes, bases, scores, rares = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()),
-                 pa.array(rares, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "base", "automaton", "rare"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, base double, automaton double, rare array<long>")
-    # Stored with a number for each row, so that repeated ids stay apart.
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word"))
-    known = rare.join(counts.filter(F.col("n") < least), "word", "left")
-    smoothed = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (types + 1)))
-    sums = known.groupBy("row").agg(F.sum(smoothed).alias("rare_sum"), F.count("n").alias("rare_known"),
-                                    F.count(F.lit(1)).alias("n_rare"))
-    none = F.lit(0)
-    end_unknown = F.lit(int(not texts))
-    return scored.drop("rare").join(sums, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("n_tokens") - F.coalesce("n_rare", none) + F.coalesce("rare_known", none) - end_unknown).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_sum", none)).alias("base_score"),
-        (F.col("automaton") + F.coalesce("rare_sum", none)).alias("score"))
+    rows = docs.select("doc_id", F.col("text").cast("binary"), F.coalesce(training, F.lit(False)))
+    blocks = stored(rows.mapInArrow(text_blocks, f"block long, ids array<{kind}>, n_learned long, hashes binary, tokens binary, "
+                                    "sizes binary, learned binary"), "text-blocks")
+    n_blocks, total = blocks.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
+    types = blocks.select("hashes", "tokens", "sizes", "learned").mapInArrow(learned_words, "word long").distinct().count()
+    shares = max(n_blocks, 1)
+
+    def questions(block: dict, answers: list[list[dict]]) -> pa.Table:
+        hashes, a, b = replay(block, answers, total, types)
+        share = (hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+        asked, starts = np.unique(share, return_index=True)
+        cut = [[*map(packed, np.split(x, starts[1:]))] if len(asked) else [] for x in (hashes, a, b)]
+        return pa.table([pa.array(repeat(block["block"], len(asked)), pa.int64()), pa.array(asked.astype(np.int64)),
+                         *(pa.array(x, pa.binary()) for x in cut)], ["block", "share", "hashes", "a", "b"])
+
+    def result(block: dict, answers: list[list[dict]]) -> pa.Table:
+        known, base, score = replay(block, answers, total, types)
+        n = len(known)
+        return pa.table([block["ids"], pa.array(unpacked(block["sizes"], np.int64)), pa.array(known.astype(np.int64)),
+                         pa.array(np.full(n, total, np.int64)), pa.array(base), pa.array(score)],
+                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def with_answers(step: Callable, answers: list[DataFrame], schema: str) -> DataFrame:
+        turns = len(answers)
+
+        def run(block: pa.Table, told: pa.Table) -> pa.Table:
+            parts = told.to_pylist()
+            row = {c: block[c][0].as_py() for c in block.column_names if c != "ids"} | {"ids": block["ids"].chunk(0).flatten()}
+            return step(row, [[x for x in parts if x["turn"] == k] for k in range(turns)])
+
+        told = answers[0].withColumn("turn", F.lit(0))
+        for k, more in enumerate(answers[1:], 1):
+            told = told.unionByName(more.withColumn("turn", F.lit(k)))
+        return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, schema)
+
+    def first_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield from questions(block, []).to_batches()
+
+    answers, asked = [], "block long, share long, hashes binary, a binary, b binary"
+    with shuffles_released(docs.sparkSession):
+        for turn in range(3):
+            now = with_answers(questions, answers, asked) if turn else blocks.drop("ids").mapInArrow(first_questions, asked)
+            told = now.groupBy("share").applyInArrow(answer, "block long, share long, a binary, b binary, speaks binary")
+            answers.append(stored(told, "n-gram-sums"))
+    return with_answers(result, answers, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def learned_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the words in each block's training texts."""
+    for batch in batches:
+        for hashes, tokens, sizes, learned in zip(*batch.columns, strict=True):
+            known = np.repeat(unpacked(learned.as_py(), bool), unpacked(sizes.as_py(), np.int64))
+            seen = np.bincount(unpacked(tokens.as_py(), np.uint32)[known], minlength=1) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(unpacked(hashes.as_py(), np.uint64)[:len(seen)][seen].view(np.int64))], ["word"])

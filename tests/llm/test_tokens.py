@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -81,3 +82,31 @@ def test_language_model(spark):
     assert all(r["base_score"] < r["score"] < 0 for r in known)
     assert score_texts(docs, F.lit(False)).agg(F.max("n_known"), F.max("train_tokens")).first() == (0, 0)
     assert score_texts(docs.limit(0), training).count() == 0
+
+
+def test_language_model_keeps_every_repeated_ngram_of_a_large_corpus(spark):
+    draw = random.Random(3)
+    texts = ["hum " * 50_000] * 60 + [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", [1 / k for k in range(1, 27)], k=12)) for _ in range(150)]
+    texts += ["blue whale", "a blue whale", "one blue whale"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    tokens = [(*t.split(), "") for t in texts]
+    counts = Counter(t[i:i + k] for n, t in enumerate(tokens) if n % 7 for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    total, types = sum(n for g, n in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
+
+    @cache
+    def probability(context: tuple[str, ...], word: str) -> float:
+        n = counts[*context, word]
+        if not context:
+            return (n + 0.5) / (total + 0.5 * (types + 1))
+        if n >= 2:
+            return (n - 0.5) / counts[context]
+        arcs = [(g[-1], n) for g, n in counts.items() if g[:-1] == context and n >= 2]
+        left = max(1 - sum((n - 0.5) / counts[context] for _, n in arcs), 1e-9)
+        return left / max(1 - sum(probability(context[1:], w) for w, _ in arcs), 1e-9) * probability(context[1:], word)
+
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 7 != 0).collect()}
+    for n, t in enumerate(tokens):
+        expected = sum(math.log10(probability(t[max(i - 2, 0):i], w)) for i, w in enumerate(t))
+        assert found[n]["score"] == pytest.approx(expected, rel=1e-7), texts[n][:50]
+    assert total > 2_000_000 and counts["blue", "whale"] == 2
+    assert found[len(texts) - 1]["score"] > found[len(texts) - 1]["base_score"] + 1
