@@ -21,7 +21,7 @@ KINDS: list[tuple[str, str, str | None]] = [
 ]
 
 WINDOW = 20
-#: Runs that may be keys. They must hold a digit: a run of letters alone is a long word.
+#: Runs that may be keys. Long words are among them, but repeat their letters too much to reach the least entropy.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Least entropy in bits a character of a 20-character window, by the class of characters in the run.
 LEAST_ENTROPY = {"hex": 3.0, "mixed": 3.7}
@@ -94,7 +94,7 @@ def _random_runs(text: Column, known: Column) -> Column:
         for pattern in ALLOWED:
             allowed = allowed | run.rlike(pattern)
         overlaps = F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return F.when(~run.rlike("[0-9]") | allowed | overlaps, F.lit(False)).otherwise(window_entropy(run) >= least)
+        return F.when(allowed | overlaps, F.lit(False)).otherwise(window_entropy(run) >= least)
 
     return F.filter(_spans(text, "entropy", CANDIDATE), suspicious)
 
