@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.exact_dedup import exact_duplicates
 from marketlens.llm.lm_scoring import score_texts
+from marketlens.llm.merkle_manifest import folded_root, leaf_digest, merkle_manifest
 from marketlens.llm.packed_tokens import read_tokens, write_tokens
 from marketlens.llm.pairwise_quality import score_quality
 from marketlens.llm.quality_rules import fails, quality_ledger
@@ -110,3 +111,20 @@ def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(documents(spark, folder), ~held_out(5, 1))
     return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def manifest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its leaf and proof in the dataset's Merkle tree, and whether its text still proves to be in it.
+
+    To show that the proofs notice changes, documents with an even crc32 of their id are
+    verified as if their text had lost its line breaks.
+    """
+    docs = documents(spark, folder)
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = merkle_manifest(docs, leaf_digest(*columns, F.col("text")),
+                            {"doc_id": F.col("doc_id"), "changed_leaf": leaf_digest(*columns, joined)})
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    found = found.withColumn("folded_root", folded_root(F.col("changed_leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
