@@ -13,11 +13,13 @@ from marketlens.llm.merkle_manifest import folded_root, leaf_digest, merkle_mani
 from marketlens.llm.packed_tokens import read_tokens, write_tokens
 from marketlens.llm.pairwise_quality import score_quality
 from marketlens.llm.quality_rules import fails, quality_ledger
+from marketlens.llm.repeated_passages import repeated_passages
 from marketlens.llm.secret_scan import KINDS, scan_secrets, span_text
 from marketlens.llm.sentencepiece_codec import round_trip
 from marketlens.llm.simhash_dedup import near_duplicates
 from marketlens.llm.source_mixing import mix_sources
 from marketlens.llm.storage import shared_folder
+from marketlens.llm.token_alignment import align_tokens
 from marketlens.llm.toxicity_grammar import score_toxicity
 
 
@@ -128,3 +130,19 @@ def manifest_report(spark: SparkSession, folder: str) -> DataFrame:
     found = found.withColumn("folded_root", folded_root(F.col("changed_leaf"), F.col("proof")))
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and of a piece vocabulary line up, and how usual their links are."""
+    models = os.environ["TOKENIZER_DIR"]
+    found = align_tokens(documents(spark, folder), f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats passages of 400 bytes, and a digest of what stays without them."""
+    found = repeated_passages(documents(spark, folder), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
