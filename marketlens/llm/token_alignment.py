@@ -27,11 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.lm_scoring import packed, unpacked
 from marketlens.llm.packed_tokens import byte_characters
 from marketlens.llm.storage import stored
 
 #: A block of texts is full when it has so many characters.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 #: What byte-level tokenizers keep together before they merge bytes.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space at which no word may be cut off: for that, both neighbours must be letters, digits or ASCII signs.
@@ -95,33 +96,51 @@ class Aligner:
         half = len(words) // 2  # only parts with such a word are looked at more closely
         return np.concatenate([self.give_back(words[:half], a[:half], b[:half]), self.give_back(words[half:], a[half:], b[half:])])
 
-    def align(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, list[np.ndarray]]:
-        """For words with a space before each: whether both sides give the word back, its groups as text, the links
-        ``a << 32 | b`` of all words in turn, and how many links, tokens of each side and groups a word has.
+    def encode(self, words: list[str]) -> dict[str, np.ndarray]:
+        """The tokens of words with a space before each, one word after the other.
+
+        ``a`` and ``b`` are the ids, ``n_a`` and ``n_b`` how many a word has, and ``good`` says
+        whether they spell it; words that they don't spell have none.
         """
-        encoded = [self.a.encode_ordinary(f" {w}") for w in words], self.b.encode(words, num_threads=1)
-        good = self.give_back(words, *encoded)
+        a, b = [self.a.encode_ordinary(f" {w}") for w in words], self.b.encode(words, num_threads=1)
+        good = self.give_back(words, a, b)
         if not good.all():
-            encoded = [[ids if ok else [] for ids, ok in zip(side, good, strict=True)] for side in encoded]
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in encoded)
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in encoded)
+            a, b = ([ids if ok else [] for ids, ok in zip(side, good, strict=True)] for side in (a, b))
+        return {"a": np.fromiter(chain.from_iterable(a), np.uint32), "b": np.fromiter(chain.from_iterable(b), np.uint32),
+                "n_a": np.fromiter(map(len, a), np.uint32, len(a)), "n_b": np.fromiter(map(len, b), np.uint32, len(b)), "good": good}
+
+    def ends(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where tokens of both sides and words end, in bytes of all words joined."""
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = np.concatenate([[0], a_ends])[np.cumsum(n_a)]  # of words, as byte offsets in all words joined
+        return a_ends, b_ends, np.concatenate([[0], a_ends])[np.cumsum(n_a, dtype=np.int64)]
+
+    def group_ends(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> np.ndarray:
+        """Whether each token of side A is the last of its group."""
+        a_ends, b_ends, ends = self.ends(a, b, n_a)
         shared = shared_ends(a_ends, b_ends, np.unique(ends[ends > 0]))
+        return np.bincount(np.searchsorted(a_ends, shared), minlength=len(a)).astype(bool)
+
+    def links(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of all words in turn, each as ``a << 32 | b``, and how many a word has."""
+        a_ends, b_ends, ends = self.ends(a, b, n_a)
         # Between an end on either side and the next, one token of each side overlap.
-        a_ended, b_ended = (np.bincount(x, minlength=1) for x in (a_ends, b_ends))
+        size = int(a_ends[-1]) + 1 if len(a) else 1
+        a_ended, b_ended = (np.bincount(x, minlength=size) for x in (a_ends, b_ends))
         cuts = np.flatnonzero(a_ended + b_ended)
-        links = a[(np.cumsum(a_ended) - a_ended)[cuts]] << 32 | b[(np.cumsum(b_ended) - b_ended)[cuts]]
-        n_links, n_groups = (np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (cuts, shared))
-
-        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-        a_signs = a + len(self.a_bytes) * (shared[a_group] == a_ends)
+        links = a.astype(np.int64)[(np.cumsum(a_ended) - a_ended)[cuts]] << 32 | b[(np.cumsum(b_ended) - b_ended)[cuts]]
+        return links, np.diff(np.searchsorted(cuts, ends, "right"), prepend=0)
+
+    def write(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, last: np.ndarray) -> list[str]:
+        """The groups of each word, as ``a1,a2|b1;``."""
+        a_ends, b_ends, _ = self.ends(a, b, n_a)
+        shared = a_ends[last]
+        a_group, b_group = np.cumsum(last) - last, np.searchsorted(shared, b_ends)
+        a_signs = a + len(self.a_bytes) * last
         b_signs = b + 2 * len(self.a_bytes) + len(self.b_bytes) * (shared[b_group] == b_ends)
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         signs = [*map(self.written.__getitem__, np.concatenate([a_signs, b_signs])[order].tolist())]
         stops = np.cumsum(n_a + n_b).tolist()
-        written = ["".join(signs[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
-        return good, written, links, [n_links, n_a, n_b, n_groups]
+        return ["".join(signs[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -143,25 +162,26 @@ class Numbers(dict):
         return n
 
 
-BLOCK = ("block long, ids array<{kind}>, sizes array<int>, words array<int>, groups array<string>, links array<long>, "
-         "n_links array<int>, n_a array<int>, n_b array<int>, n_groups array<int>")
+#: Numbers kept for a block: the texts' words and how many they have, then the tokens of the different words.
+KEPT = {"words": np.uint32, "sizes": np.int64, "a": np.uint32, "b": np.uint32, "n_a": np.uint32, "n_b": np.uint32, "last": bool}
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, model: bytes) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) gathered into blocks of whole texts: the numbers of each text's words, and each word aligned."""
+def text_blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) gathered into blocks of whole texts."""
     def block() -> pa.RecordBatch:
-        good, written, links, counts = shared_aligner(tokenizer, model).align([*numbers])
-        words = np.fromiter(chain.from_iterable(texts), np.int32)
+        new = [*numbers]
+        parts = [aligner.encode(new[i:i + 20_000]) for i in range(0, max(len(new), 1), 20_000)]
+        found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        words = np.fromiter(chain.from_iterable(texts), np.uint32)
         text = np.repeat(np.arange(len(texts)), [*map(len, texts)])
-        whole = np.bincount(text, ~good[words], len(texts)) == 0
+        whole = np.bincount(text, ~found["good"][words], len(texts)) == 0
         words, text = words[whole[text]], text[whole[text]]
-        columns = [np.bincount(text, minlength=len(texts)), words, written, links, *counts]
+        found |= {"words": words, "sizes": np.bincount(text, minlength=len(texts)),
+                  "last": aligner.group_ends(found["a"], found["b"], found["n_a"])}
         name = TaskContext.get().partitionId() << 32 | made
-        types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), *[pa.int32()] * 4]
         return pa.RecordBatch.from_arrays(
             [pa.array([name]), pa.array([ids], pa.list_(kind)),
-             *(pa.ListArray.from_arrays([0, len(c)], pa.array(c, t)) for c, t in zip(columns, types, strict=True))],
-            ["block", "ids", "sizes", "words", "groups", "links", "n_links", "n_a", "n_b", "n_groups"])
+             *(pa.array([packed(found[c].astype(t))], pa.binary()) for c, t in KEPT.items())], ["block", "ids", *KEPT])
 
     made, numbers, texts, ids, size = 0, Numbers(), [], [], 0
     for batch in batches:
@@ -169,7 +189,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, model: bytes)
         for doc_id, text in zip(*batch.columns, strict=True):
             text = text.as_py()
             words = split_words(text) if text else []
-            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
             ids.append(doc_id.as_py())
             size += len(text or "")
             if size >= BLOCK_CHARS:
@@ -179,15 +199,16 @@ def text_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, model: bytes)
         yield block()
 
 
-def arrays(row: pa.Table | pa.RecordBatch, n: int, *names: str) -> list[np.ndarray]:
-    return [row[name][n].values.to_numpy() for name in names]
+def kept(block: pa.Table | pa.RecordBatch, n: int, *names: str) -> list[np.ndarray]:
+    return [unpacked(block[name][n].as_py(), KEPT[name]) for name in names]
 
 
-def block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_pairs(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
     """(block, pair, n): how many links of each block hold each pair of ids."""
     for batch in batches:
         for n in range(batch.num_rows):
-            words, links, n_links = arrays(batch, n, "words", "links", "n_links")
+            words, a, b, n_a = kept(batch, n, "words", "a", "b", "n_a")
+            links, n_links = aligner.links(a, b, n_a)
             times = np.repeat(np.bincount(words, minlength=len(n_links)), n_links)
             pairs, at = np.unique(links, return_inverse=True)
             counts = np.bincount(at, times, len(pairs)).astype(np.int64)
@@ -196,31 +217,29 @@ def block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["block", "pair", "n"])
 
 
-def finish(block: pa.Table, known: pa.Table) -> pa.Table:
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums over so many values in turn."""
+    until = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.cumsum(counts, dtype=np.int64)]
+    return np.diff(until, prepend=0)
+
+
+def finish(block: pa.Table, known: pa.Table, aligner: Aligner) -> pa.Table:
     """The texts of a block, with what the corpus says of their links."""
-    words, links, n_links, sizes = arrays(block, 0, "words", "links", "n_links", "sizes")
+    words, sizes, a, b, n_a, n_b, last = kept(block, 0, *KEPT)
+    links, n_links = aligner.links(a, b, n_a)
     pairs = known["pair"].to_numpy()
     order = np.argsort(pairs)
     at = np.searchsorted(pairs[order], links)
-    seen = at < len(order)  # pairs that only texts without tokens hold have no count
-    at[~seen] = 0
-
-    def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Sums over so many values in turn."""
-        until = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.cumsum(counts)]
-        return np.diff(until, prepend=0)
-
-    def total(by_word: np.ndarray) -> pa.Array:
-        return pa.array(sums(by_word[words], sizes))
+    at[at == len(order)] = -1  # only texts without tokens hold such pairs, and their words are not counted
 
     def of_links(column: str) -> np.ndarray:
         values = known[column].to_numpy()[order]
-        return sums(np.where(seen, values[at], 0) if len(values) else np.zeros(len(links)), n_links)
+        return sums(values[at] if len(values) else np.zeros(len(links)), n_links)
 
-    written, ends = block["groups"][0].as_py(), np.cumsum(sizes)
+    by_word = [n_a, n_b, sums(last, n_a), n_links, of_links("best"), of_links("count")]
+    written, ends = aligner.write(a, b, n_a, n_b, last), np.cumsum(sizes)
     texts = ["".join(map(written.__getitem__, words[end - size:end].tolist()))[:-1] for size, end in zip(sizes, ends, strict=True)]
-    return pa.table([block["ids"].combine_chunks().flatten(), *map(total, (*arrays(block, 0, "n_a", "n_b", "n_groups"), n_links)),
-                     total(of_links("best")), total(of_links("count")), pa.array(texts, pa.string())],
+    return pa.table([block["ids"].combine_chunks().flatten(), *(pa.array(sums(x[words], sizes)) for x in by_word), pa.array(texts, pa.string())],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
@@ -251,12 +270,20 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataF
     if any(" " in library.id_to_piece(i).lstrip("▁").replace("▁", " ") for i in range(library.get_piece_size())):
         raise ValueError("side B must be a model without pieces that reach over the start of a word")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stored(docs.select("doc_id", "text").mapInArrow(lambda batches: text_blocks(batches, tokenizer, model),
-                                                             BLOCK.format(kind=kind)), "aligned-blocks")
-    pairs = stored(blocks.select("block", "words", "links", "n_links").mapInArrow(block_pairs, "block long, pair long, n long"), "pairs")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return text_blocks(batches, shared_aligner(tokenizer, model))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return block_pairs(batches, shared_aligner(tokenizer, model))
+
+    columns = ", ".join(f"{name} binary" for name in KEPT)
+    blocks = stored(docs.select("doc_id", "text").mapInArrow(read, f"block long, ids array<{kind}>, {columns}"), "aligned-blocks")
+    pairs = stored(blocks.select("block", "words", "a", "b", "n_a").mapInArrow(count, "block long, pair long, n long"), "pairs")
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     known = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     told = pairs.select("block", "pair").join(known, "pair")
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-        finish, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+        lambda block, known: finish(block, known, shared_aligner(tokenizer, model)),
+        f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
