@@ -78,6 +78,7 @@ def main(argv: list[str] | None = None) -> int:
 def run_stream(spark, args) -> int:
     """Run a streaming job until it is stopped."""
     from marketlens.streaming import items as streams
+    from marketlens.streaming import revenue
     if not args.location:
         print("--continuous needs --location for the table and its checkpoint", file=sys.stderr)
         return 2
@@ -86,6 +87,8 @@ def run_stream(spark, args) -> int:
     if args.job == "stream_order_items_staging":
         query = streams.start_items_staging(spark, args.root, table, checkpoint, available_now=False,
                                             trigger_interval=trigger)
+    elif args.job == "stream_revenue_any_order":
+        query = revenue.start_revenue(spark, args.root, args.location, available_now=False, trigger_interval=trigger)
     else:
         print(f"{args.job} cannot run continuously", file=sys.stderr)
         return 2

@@ -13,13 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import build, explore, profiling, quality, reports
+from marketlens.plans import build, explore, profiling, quality, reports, versions
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
 from marketlens.sources.raw import RawTables
 from marketlens.sources.storage import new_run_dir
 from marketlens.streaming import items as item_streams
+from marketlens.streaming import revenue as revenue_streams
 
 
 def _model(spark: SparkSession, root: str, marts: str | None = None) -> MarketModel:
@@ -294,7 +295,13 @@ def check_non_negative_amounts(spark: SparkSession, root: str, marts: str | None
 
 
 def quality_report(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    """All 57 declared checks with failures and status."""
+    """All 57 declared checks with failures and status, over stored marts.
+
+    ``marts`` is the folder where a build stored them; without it, they are stored first.
+    """
+    if not marts:
+        marts = new_run_dir(spark, "checked-marts")
+        versions.write_marts(spark, _model(spark, root), marts)
     return quality.quality_report(_model(spark, root, marts))
 
 
@@ -490,3 +497,10 @@ def stream_seller_month_revenue(spark: SparkSession, root: str, location: str |
     location = location or new_run_dir(spark, "stream-revenue")
     return item_streams.stream_seller_month_revenue(
         spark, root, _model(spark, root).stg_orders, f"{location}/table", f"{location}/checkpoint")
+
+
+def stream_revenue_any_order(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Keep seller monthly revenue current from streamed orders and items, whichever come first; returns the result."""
+    location = location or new_run_dir(spark, "stream-any-order")
+    revenue_streams.start_revenue(spark, root, location).awaitTermination()
+    return revenue_streams.current_revenue(spark, location)

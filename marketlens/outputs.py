@@ -145,6 +145,14 @@ OUTPUT_DDL.update({
     "stream_order_items_staging": ("order_id string, order_item_id bigint, product_id string, seller_id string, "
                                    "shipping_limit_date timestamp_ntz, price double, freight_value double"),
     "stream_seller_month_revenue": "seller_id string, month_index int, revenue double",
+    "stream_revenue_any_order": "seller_id string, month_index int, revenue double",
+    "version_marts": "version int, mart string, rows bigint, current boolean",
+    "seller_decline_start": ("seller_id string, revenue_risk_score double, decline_start int, mean_before double, "
+                             "mean_after double, explained double"),
+    "seller_trend_net_of_market": "seller_id string, revenue_risk_score double, net_trend double",
+    "nearest_sellers": "zip_code_prefix bigint, rank int, seller_id string, km double, revenue_risk_score double",
+    "late_rate_for_distance": ("seller_id string, revenue_risk_score double, deliveries bigint, avg_km double, "
+                               "late_rate double, expected_late_rate double"),
 })
 
 

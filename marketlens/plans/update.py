@@ -10,24 +10,23 @@ row, all its items, all its payments. So a delivery repeats an order's items or
 payments in full or leaves them out, and delivering it twice changes nothing.
 An order's reviews may be spread over deliveries.
 
-Each update writes the changed tables to a new folder and then points the
-catalog at them. Readers see the earlier version until then, and a run that was
-interrupted is repaired by running it again.
+Each delivery gives a new version of the marts (see :mod:`marketlens.plans.versions`). Readers
+get the earlier one until the new one is complete, also if the run is interrupted; then it is
+run again.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.selection import first_by
-from marketlens.plans import build, marts
+from marketlens.plans import marts, versions
 from marketlens.plans.intermediate import order_date_bounds
 from marketlens.plans.model import MarketModel
-from marketlens.sources.storage import register_table, store_table, write_counted
 
 ORDERS = "current_orders"
 REVIEWS = "current_reviews"
@@ -39,13 +38,12 @@ def newest_reviews(reviews: DataFrame) -> DataFrame:
     return first_by(reviews, keys=["order_id"], order=REVIEW_ORDER, values=REVIEW_ORDER, descending=True)
 
 
-def start_marts(spark: SparkSession, raw: Mapping[str, DataFrame], database: str, location: str) -> build.BuildRun:
-    """Build the marts from a first delivery, and keep what later updates need."""
-    run = build.run_build(spark, raw, database, location)
-    model = MarketModel(raw)
-    store_table(model.stg_orders, database, ORDERS, location)
-    store_table(newest_reviews(model.stg_order_reviews), database, REVIEWS, location)
-    return run
+def start_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: str) -> int:
+    """Build the marts from a first delivery, and keep what later updates need; returns the version's number."""
+    model, folder = MarketModel(raw), versions.new_folder(location)
+    tables = versions.write_marts(spark, model, folder)
+    tables |= versions.write_tables({ORDERS: model.stg_orders, REVIEWS: newest_reviews(model.stg_order_reviews)}, folder)
+    return versions.store_version(spark, location, tables)
 
 
 def replace_orders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -55,42 +53,39 @@ def replace_orders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.unionByName(delivered)
 
 
-def update_marts(spark: SparkSession, delivery: Mapping[str, DataFrame], database: str, location: str) -> DataFrame:
-    """Update the marts of ``database`` with a delivery of raw orders, items, payments and reviews.
+def update_marts(spark: SparkSession, delivery: Mapping[str, DataFrame], location: str) -> DataFrame:
+    """Update the current version at ``location`` with a delivery of raw orders, items, payments and reviews.
 
     Returns per mart its rows before and after, and how many were removed and
-    added; a changed row counts as both.
+    added; a changed row counts as both. A delivery that changes nothing gives no
+    new version.
     """
-    folder = f"{location.rstrip('/')}/{database}/update-{uuid.uuid4().hex}"
-    new = MarketModel(delivery)
-    before = {name: spark.table(f"`{database}`.`{name}`") for name in (*marts.MART_NAMES, ORDERS, REVIEWS)}
+    tables, folder, new = versions.version_tables(spark, location), versions.new_folder(location), MarketModel(delivery)
+    before = {name: spark.read.parquet(path) for name, (path, _) in tables.items()}
     after = dict(before)
 
-    def write(name: str, rows: DataFrame) -> None:
-        write_counted(rows, f"{folder}/{name}")
-        after[name] = spark.read.parquet(f"{folder}/{name}")
+    def write(**frames: DataFrame) -> None:
+        written = versions.write_tables(frames, folder)
+        tables.update(written)
+        after.update({name: spark.read.parquet(path) for name, (path, _) in written.items()})
 
-    write(ORDERS, replace_orders(before[ORDERS], new.stg_orders))
-    write(REVIEWS, newest_reviews(before[REVIEWS].unionByName(new.stg_order_reviews)))
+    write(**{ORDERS: replace_orders(before[ORDERS], new.stg_orders),
+             REVIEWS: newest_reviews(before[REVIEWS].unionByName(new.stg_order_reviews)),
+             "dim_payments": replace_orders(before["dim_payments"], new.dim_payments)})
     lines = replace_orders(before["fact_sales"].select(*marts.SALES_LINE_COLUMNS), new.sales_lines)
-    write("fact_sales", marts.fact_sales(lines, after[ORDERS]))
-    write("dim_payments", replace_orders(before["dim_payments"], new.dim_payments))
-    write("dim_order", marts.dim_order(after[ORDERS], after[REVIEWS].select("order_id", "review_score")))
     bounds = order_date_bounds(after[ORDERS])
-    write("dim_date", marts.dim_date(bounds))
-    write("fact_seller_month", marts.fact_seller_month(after["fact_sales"], bounds))
+    write(fact_sales=marts.fact_sales(lines, after[ORDERS]), dim_date=marts.dim_date(bounds),
+          dim_order=marts.dim_order(after[ORDERS], after[REVIEWS].select("order_id", "review_score")))
+    write(fact_seller_month=marts.fact_seller_month(after["fact_sales"], bounds))
     sellers = before["dim_seller"].drop("months_active", "revenue_risk_score")
-    write("dim_seller", marts.dim_seller(sellers, marts.seller_stats(after["fact_seller_month"])))
-
-    changes = [changed_rows(name, before[name], after[name]) for name in marts.MART_NAMES]
-    report = changes[0]
-    for change in changes[1:]:
-        report = report.unionByName(change)
-    rows = report.collect()  # one row per mart, counted before the catalog moves on
-    for name in after:
-        if after[name] is not before[name]:
-            register_table(spark, database, name, f"{folder}/{name}")
-    return spark.createDataFrame(rows, report.schema)
+    write(dim_seller=marts.dim_seller(sellers, marts.seller_stats(after["fact_seller_month"])))
+
+    changes = reduce(DataFrame.unionByName, (changed_rows(name, before[name], after[name]) for name in before))
+    report = changes.collect()  # one row per table
+    if any(r["rows_removed"] or r["rows_added"] for r in report):
+        versions.store_version(spark, location, tables)
+    by_name = {r["mart"]: r for r in report}
+    return spark.createDataFrame([by_name[name] for name in marts.MART_NAMES], changes.schema)
 
 
 def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -30,14 +30,14 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0]["path"].rstrip("/").endswith("/" + posixpath.basename(path.rstrip("/")))
 
 
-def read_items_stream(spark: SparkSession, source_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw order items as a stream, with the declared schema.
+def read_table_stream(spark: SparkSession, source_root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table as a stream, with the declared schema.
 
     The table may be a folder of files (new files are new input) or a single
     file, which is then read from its parent folder through a name filter.
     """
-    path = raw_table_path(source_root, ITEMS)
-    reader = spark.readStream.schema(raw_schema(ITEMS))
+    path = raw_table_path(source_root, table)
+    reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):
@@ -45,6 +45,11 @@ def read_items_stream(spark: SparkSession, source_root: str, max_files_per_trigg
     return reader.parquet(path)
 
 
+def read_items_stream(spark: SparkSession, source_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw order items as a stream."""
+    return read_table_stream(spark, source_root, ITEMS, max_files_per_trigger)
+
+
 def start_items_staging(spark: SparkSession, source_root: str, sink_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         trigger_interval: str = "10 seconds") -> StreamingQuery:
