@@ -66,9 +66,12 @@ def _as_numbers(digests: pd.Series) -> np.ndarray:
 
 
 def look_up(_: tuple, rows: pd.DataFrame, history: pd.DataFrame) -> pd.DataFrame:
-    """The slot's keep_id and copies for each row whose digest the history holds; NULL for the others."""
+    """The slot's keep_id and copies for each row whose digest the history holds; NULL for the others.
+
+    Ids are text here: pandas has no whole numbers beside missing ones, and would round large ids.
+    """
     found = pd.DataFrame({"doc_id": rows["doc_id"], "digest": rows["digest"],
-                          "keep_id": pd.array([pd.NA] * len(rows), "Int64"),
+                          "keep_id": np.full(len(rows), None),
                           "group_size": pd.array([pd.NA] * len(rows), "Int64"),
                           "again": rows.duplicated(["doc_id", "digest"])})
     if len(history) and len(rows):
@@ -76,10 +79,10 @@ def look_up(_: tuple, rows: pd.DataFrame, history: pd.DataFrame) -> pd.DataFrame
         perfect = PerfectHash(known)
         at = perfect.slots(known)
         slots, winner, copies = np.empty_like(known), np.empty(len(known), object), np.empty(len(known), np.int64)
-        slots[at], winner[at], copies[at] = known, history["keep_id"].astype("Int64"), history["group_size"]
+        slots[at], winner[at], copies[at] = known, history["keep_id"], history["group_size"]
         place = perfect.slots(asked)
         same = (place >= 0) & (slots[place] == asked).all(axis=1)
-        found.loc[same, "keep_id"] = pd.array(winner[place[same]], "Int64")
+        found.loc[same, "keep_id"] = winner[place[same]]
         found.loc[same, "group_size"] = pd.array(copies[place[same]], "Int64")
     return found
 
@@ -117,11 +120,11 @@ def exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     n_parts = F.lit(1)
     if parts:
         n_parts = F.coalesce(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])[F.col("shard")], F.lit(1))
-    asked = rows.select("*", shard).withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts).cast("int"))
-    known = history.select("*", shard).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    asked = rows.select(F.col("doc_id").cast("string"), "digest", shard).withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts).cast("int"))
+    known = history.select("digest", F.col("keep_id").cast("string"), "group_size", shard).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     found = asked.groupBy("shard", "part").cogroup(known.groupBy("shard", "part")).applyInPandas(
-        look_up, "doc_id long, digest binary, keep_id long, group_size long, again boolean")
-    found = stored(found, "lookups")
+        look_up, "doc_id string, digest binary, keep_id string, group_size long, again boolean")
+    found = stored(found.withColumns({c: F.col(c).cast("long") for c in ("doc_id", "keep_id")}), "lookups")
     repeats, others = found.filter("group_size IS NOT NULL"), found.filter("group_size IS NULL")
     others = others.drop("keep_id", "group_size").join(group_by_digest(others), "digest")
     return repeats.unionByName(others).select(

@@ -33,6 +33,12 @@ ALLOWED = [
 ]
 
 
+#: Spans that are gathered before they are joined to those before.
+GROUP = 200
+#: Characters of a run that are looked at in one go: reaching a character takes as long as it is far from the start.
+STRETCH = 200
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Spans of all leftmost matches, in code points: text between matches and matches alternate."""
     place = [k for k, _, _ in KINDS].index(kind) if kind in {k for k, _, _ in KINDS} else len(KINDS)
@@ -40,14 +46,24 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
 
     def located(found: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
-            first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, lambda acc, i: let(
-                acc["at"] + F.length(gaps[i]), lambda start: F.struct(
+            def add(acc: Column, i: Column) -> Column:
+                return let(acc["at"] + F.length(gaps[i]), lambda start: F.struct(
                     (start + F.length(found[i])).alias("at"),
                     F.array_append(acc["spans"], F.struct(
                         start.alias("start"), F.lit(place).alias("place"),
                         (start + F.length(found[i])).alias("end"), F.lit(kind).alias("kind"),
-                        found[i].alias("found"))).alias("spans"))), lambda acc: acc["spans"])
+                        found[i].alias("found"))).alias("spans")))
+
+            def add_group(acc: Column, first: Column) -> Column:
+                # Appending copies the array, so spans are gathered in groups that stay short.
+                some = F.sequence(first, F.least(first + GROUP, F.size(found)) - 1)
+                start = F.struct(acc["at"].alias("at"), empty.alias("spans"))
+                return let(F.aggregate(some, start, add), lambda group: F.struct(
+                    group["at"].alias("at"), F.array_append(acc["groups"], group["spans"]).alias("groups")))
+
+            start = F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("groups"))
+            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1, F.lit(GROUP)), start, add_group,
+                               lambda acc: F.flatten(acc["groups"]))
         return F.when(F.size(found) == 0, empty).otherwise(let(F.split(text, pattern, -1), with_gaps))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
@@ -85,18 +101,30 @@ def window_entropy(run: Column, window: int = WINDOW) -> Column:
                        lambda acc: F.log2(F.lit(float(window))) - acc["least"] / window)
 
 
+def run_entropy(run: Column, window: int = WINDOW) -> Column:
+    """:func:`window_entropy` of a run of any length, by stretches that overlap by all but one character of a window."""
+    def with_next(stretches: Column) -> Column:
+        return F.array_max(F.transform(stretches, lambda part, i: window_entropy(
+            F.concat(part, F.coalesce(F.left(F.get(stretches, i + 1), F.lit(window - 1)), F.lit(""))), window)))
+
+    return let(F.regexp_extract_all(run, F.lit(f".{{1,{STRETCH}}}"), F.lit(0)), with_next)
+
+
 def _random_runs(text: Column, known: Column) -> Column:
     """Runs that are random enough, on no allow-list and not part of a known secret."""
-    def suspicious(s: Column) -> Column:
+    def suspicious(s: Column, assigned: Column) -> Column:
         run = s["found"]
         least = F.when(run.rlike("^[0-9a-fA-F]+$"), LEAST_ENTROPY["hex"]).otherwise(LEAST_ENTROPY["mixed"])
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | run.rlike(pattern)
-        overlaps = F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return F.when(allowed | overlaps, F.lit(False)).otherwise(window_entropy(run) >= least)
+        # A known key or digest lies wholly in a run, so the run tells by itself; only values of assignments may reach over its ends.
+        overlaps = run.rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}") | F.exists(
+            assigned, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        return F.when(allowed | overlaps, F.lit(False)).otherwise(run_entropy(run) >= least)
 
-    return F.filter(_spans(text, "entropy", CANDIDATE), suspicious)
+    return let(F.filter(known, lambda k: k["kind"] == "assign"), lambda assigned: F.filter(
+        _spans(text, "entropy", CANDIDATE), lambda s: suspicious(s, assigned)))
 
 
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -74,13 +74,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], rest: float = 0.0, s
         if name is not None:
             steps = F.when(F.col(source) == name, F.lit(poisson_steps(rate)).cast("array<double>")).otherwise(steps)
     identity = [F.col(key), F.length("text"), F.xxhash64("text")] if "text" in docs.columns else [F.col(key)]
-    draw = hashed_uniform(seed, *identity)
+    rows = docs.select(F.struct("*").alias("document"), steps.alias("steps"), hashed_uniform(seed, *identity).alias("draw"),
+                       F.xxhash64(F.lit(seed + 1), *identity).alias("identity"))
     # An empty list of steps is a rate of zero: no copies. Else the count is how many steps the draw has passed.
-    copies = F.size(F.filter(F.col("_steps"), lambda p: p <= F.col("_draw")))
-    copied = (docs.withColumns({"_steps": steps, "_draw": draw}).withColumn("_copies", copies)
-              .filter(F.col("_copies") > 0)
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    copies = F.size(F.filter(F.col("steps"), lambda p: p <= F.col("draw")))
+    copied = rows.withColumn("copies", copies).filter(F.col("copies") > 0).select(
+        "document", "identity", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     # Hashing the place in the shuffle from the document and copy spreads hot sources and copies evenly.
-    order = F.xxhash64(F.lit(seed + 1), F.col("_copy"), *identity)
-    mixed = copied.withColumn("_order", order).repartition(shuffle_partitions(docs.sparkSession), "_order")
-    return mixed.sortWithinPartitions("_order").select(*[F.col(f"`{c}`") for c in docs.columns])
+    copied = copied.select("document", F.xxhash64("identity", "copy").alias("place"))
+    mixed = copied.repartition(shuffle_partitions(docs.sparkSession), "place").sortWithinPartitions("place")
+    return mixed.select("document.*")

@@ -34,7 +34,6 @@ def row_key(text_digest: Column) -> Column:
 
 def one_row_per_key(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in the column ``_key`` of ``keys``; of rows with the same key, one."""
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    found = docs.withColumn("_key", key).join(keys, "_key", "left_semi")
+    found = docs.select(key.alias("_key"), F.struct("*").alias("document")).join(keys, "_key", "left_semi")
     again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return found.withColumn("_again", again).filter("_again = 1").select(*names)
+    return found.withColumn("_again", again).filter("_again = 1").select("document.*")

@@ -35,7 +35,6 @@ THREAT_WEIGHT = 4.0
 
 #: Stems are the first so many letters of a word, and words that are shorter.
 STEM_LENGTHS = (8, 6, 4)
-LEXICON_SIZE = 5_000
 #: Standard deviations by which a stem's toxic documents exceed its share.
 LEAST_SURPLUS = 6.0
 SAMPLE_ROWS = 12_000
@@ -119,7 +118,7 @@ def clause_scores(docs: DataFrame, lexicon: dict[str, float], text: str = "text"
 
 
 def learn_lexicon(labelled: DataFrame, label: str, text: str = "text") -> dict[str, float]:
-    """Stems that are more common in toxic documents, with their log odds; at most LEXICON_SIZE of them."""
+    """Stems that are more common in toxic documents, with their log odds. ``labelled`` bounds their number."""
     core = F.transform(words(lower_ascii(F.col(text))), lambda w: F.btrim(w, F.lit(".,!?;:\"'()")))
     stems = F.array_distinct(F.flatten(F.transform(core, lambda w: F.array(*[F.left(w, F.lit(n)) for n in STEM_LENGTHS]))))
     n_toxic, n = labelled.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(F.lit(1))).first()
@@ -129,9 +128,8 @@ def learn_lexicon(labelled: DataFrame, label: str, text: str = "text") -> dict[s
     # Of the many stems, some are in toxic documents by chance: the count must stand far above the expected one.
     share = n_toxic / max(n, 1)
     surplus = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share) + 1e-9))
-    top = (counts.filter(surplus >= LEAST_SURPLUS).select("stem", "toxic", odds.alias("odds")).filter("odds > 1")
-           .orderBy(F.desc(F.col("odds") * F.col("toxic")), "stem").limit(LEXICON_SIZE))
-    return {r["stem"]: r["odds"] for r in top.collect()}
+    telling = counts.filter(surplus >= LEAST_SURPLUS).select("stem", odds.alias("odds")).filter("odds > 1")
+    return {r["stem"]: r["odds"] for r in telling.collect()}
 
 
 #: What the likelihood depends on, for Spark and for pandas. A finding says less in a long text.
