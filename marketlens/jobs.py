@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import build, explore, profiling, quality, reports, versions
+from marketlens.plans import build, decline, distance, explore, periods, profiling, quality, reports, versions
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
@@ -244,6 +244,37 @@ def decline_driver_shift(spark: SparkSession, root: str, marts: str | None = Non
                                         m.order_date_bounds)
 
 
+def seller_decline_start(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """The month from which each seller's revenue stayed lower."""
+    m = _model(spark, root, marts)
+    return decline.seller_decline_start(m.fact_seller_month, m.seller_revenue_trend)
+
+
+def seller_trend_net_of_market(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """Each seller's revenue trend without the ups and downs that all sellers share."""
+    m = _model(spark, root, marts)
+    return decline.seller_trend_net_of_market(m.fact_seller_month, m.seller_revenue_trend)
+
+
+def nearest_sellers(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """The five sellers nearest to every area with buyers."""
+    m = _model(spark, root, marts)
+    return distance.nearest_sellers(m.dim_customer, m.dim_seller, m.dim_geolocation)
+
+
+def late_rate_for_distance(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """Each seller's late rate beside the one to expect from its distances."""
+    m = _model(spark, root, marts)
+    return distance.late_rate_for_distance(m.dim_seller, m.fact_sales, m.dim_order, m.dim_customer, m.dim_geolocation)
+
+
+def buyers_any_period(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Distinct buyers and median order value of every run of months, from stored monthly summaries."""
+    m, path = _model(spark, root), f"{location or new_run_dir(spark, 'periods')}/months"
+    periods.store_month_summaries(m.stg_orders, m.sales_lines, m.raw["shop_customers"], m.order_date_bounds, path)
+    return periods.buyers_any_period(spark, path)
+
+
 def late_delivery_by_route(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Delivered orders and lateness per seller state and customer state."""
     m = _model(spark, root, marts)

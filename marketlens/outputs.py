@@ -149,6 +149,10 @@ OUTPUT_DDL.update({
     "version_marts": "version int, mart string, rows bigint, current boolean",
     "seller_decline_start": ("seller_id string, revenue_risk_score double, decline_start int, mean_before double, "
                              "mean_after double, explained double"),
+    "seller_trend_history": ("seller_id string, as_of_month int, n bigint, mean_revenue double, "
+                             "revenue_risk_score double"),
+    "buyers_any_period": ("first_month int, last_month int, orders bigint, buyers bigint, "
+                          "median_order_value double"),
     "seller_trend_net_of_market": "seller_id string, revenue_risk_score double, net_trend double",
     "nearest_sellers": "zip_code_prefix bigint, rank int, seller_id string, km double, revenue_risk_score double",
     "late_rate_for_distance": ("seller_id string, revenue_risk_score double, deliveries bigint, avg_km double, "

@@ -796,3 +796,56 @@ FROM dim_seller s LEFT JOIN per p ON s.seller_id = p.seller_id
 """)
 
 QUERY_SQL["late_order_causes"] = LATE_ORDER_CAUSES
+
+SELLER_DECLINE_START = f"""
+WITH m AS ({FACT_SELLER_MONTH}), t AS ({SELLER_REVENUE_TREND}),
+r AS (
+  SELECT m.*, t.revenue_risk_score, row_number() OVER (PARTITION BY m.seller_id ORDER BY month_index) AS k,
+         count(*) OVER (PARTITION BY m.seller_id) AS n
+  FROM m JOIN t ON m.seller_id = t.seller_id
+  WHERE month_index BETWEEN 4 AND 23 AND revenue IS NOT NULL AND revenue_risk_score IS NOT NULL),
+splits AS (
+  SELECT a.seller_id, a.revenue_risk_score, a.month_index, a.k,
+         avg(b.revenue) FILTER (b.k < a.k) AS mean_before, avg(b.revenue) FILTER (b.k >= a.k) AS mean_after,
+         var_pop(b.revenue) FILTER (b.k < a.k) * (a.k - 1) + var_pop(b.revenue) FILTER (b.k >= a.k) * (a.n - a.k + 1) AS apart,
+         var_pop(b.revenue) * a.n AS whole, max(b.revenue) > min(b.revenue) AS varies, sum(b.revenue * b.revenue) AS squares
+  FROM r a JOIN r b ON a.seller_id = b.seller_id WHERE a.k BETWEEN 4 AND a.n - 2
+  GROUP BY a.seller_id, a.revenue_risk_score, a.month_index, a.k, a.n),
+best AS (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY round(apart / squares, 12), k) AS place FROM splits)
+SELECT seller_id, revenue_risk_score, CASE WHEN varies AND mean_after < mean_before THEN month_index END,
+       mean_before, mean_after, CASE WHEN varies THEN 1 - apart / whole END
+FROM best WHERE place = 1
+"""
+
+# Great-circle distance in km between the points (a.lat, a.lng) and (b.lat, b.lng).
+_KM = """2 * 6371 * asin(least(1, sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ** 2)))"""
+_POINTS = f"""SELECT zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng FROM ({DIM_GEOLOCATION})
+  WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL"""
+
+NEAREST_SELLERS = f"""
+WITH p AS ({_POINTS}),
+a AS (SELECT DISTINCT p.* FROM shop_customers JOIN p ON customer_zip_code_prefix = zip),
+b AS (SELECT seller_id, revenue_risk_score, p.* FROM ({DIM_SELLER}) JOIN p ON seller_zip_code_prefix = zip),
+d AS (SELECT a.zip, b.seller_id, b.revenue_risk_score, {_KM} AS km FROM a CROSS JOIN b)
+SELECT zip, CAST(row_number() OVER (PARTITION BY zip ORDER BY round(km, 6), seller_id) AS INTEGER) AS rank, seller_id, km, revenue_risk_score
+FROM d QUALIFY rank <= 5
+"""
+
+LATE_RATE_FOR_DISTANCE = f"""
+WITH p AS ({_POINTS}), dim_seller AS ({DIM_SELLER}), o AS ({STG_ORDERS}),
+d AS (
+  SELECT seller_id, order_id, any_value(late) AS late, any_value(km) AS km
+  FROM (SELECT i.seller_id, i.order_id, {_KM} AS km,
+               coalesce(o.order_delivered_customer_date > o.order_estimated_delivery_date, FALSE) AS late
+        FROM shop_order_items i JOIN o ON i.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+        JOIN p a ON c.customer_zip_code_prefix = a.zip JOIN dim_seller s ON i.seller_id = s.seller_id
+        JOIN p b ON s.seller_zip_code_prefix = b.zip WHERE o.order_delivered_customer_date IS NOT NULL)
+  GROUP BY 1, 2),
+e AS (SELECT *, avg(CAST(late AS INTEGER)) OVER (PARTITION BY floor(km / 100)) AS expected FROM d)
+SELECT s.seller_id, any_value(s.revenue_risk_score), count(e.km), avg(e.km), avg(CAST(e.late AS INTEGER)), avg(e.expected)
+FROM dim_seller s LEFT JOIN e ON s.seller_id = e.seller_id GROUP BY 1
+"""
+
+QUERY_SQL |= {"seller_decline_start": SELLER_DECLINE_START, "nearest_sellers": NEAREST_SELLERS,
+              "late_rate_for_distance": LATE_RATE_FOR_DISTANCE}
