@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import build, decline, distance, explore, periods, profiling, quality, reports, versions
+from marketlens.plans import build, decline, distance, explore, links, periods, profiling, quality, reports, versions
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
@@ -376,6 +376,11 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_column_profile(_raw(spark, root))
 
 
+def discover_column_links(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the raw tables whose values are found in a column of another table."""
+    return links.discover_column_links(_raw(spark, root))
+
+
 def missing_dates_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Missing carrier and delivery dates per order status."""
     return explore.missing_dates_by_status(_model(spark, root).stg_orders)

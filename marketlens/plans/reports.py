@@ -212,26 +212,26 @@ def decline_driver_effects(drivers: DataFrame) -> DataFrame:
     pairs = [F.covar_pop(a, b) for a in names for b in names]
     summary = used.agg(F.count(F.lit(1)).alias("sellers"), F.array(*spread).alias("varies"),
                        F.array(*pairs).alias("covariances"))
-    return summary.mapInPandas(_standardised_fit, "driver string, sellers bigint, correlation double, effect double")
-
-
-def _standardised_fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The driver rows of :func:`decline_driver_effects` from its one row of covariances."""
-    size = len(DRIVERS) + 1
-    for batch in batches:
-        for sellers, varies, covariances in batch.itertuples(index=False):
-            correlation, effect = np.full(size, np.nan), np.full(size, np.nan)
-            used = [i for i in range(size) if varies[i]]  # the score comes first
-            if varies[0] and len(used) > 1:
-                among = np.array(covariances, dtype=float).reshape(size, size)[np.ix_(used, used)]
-                deviation = np.sqrt(np.diag(among))
-                among = among / np.outer(deviation, deviation)
-                correlation[used] = among[0]
-                if sellers >= len(used) and np.linalg.eigvalsh(among[1:, 1:])[0] > 1e-10:
-                    effect[used[1:]] = np.linalg.solve(among[1:, 1:], among[0, 1:])
-            rows = pd.DataFrame({"driver": DRIVERS, "sellers": sellers, "correlation": correlation[1:],
-                                 "effect": effect[1:]})
-            yield rows.astype(object).where(rows.notna(), None)
+
+    # Defined here so that it travels with the job: the package need not be installed on executors.
+    def standardised_fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(DRIVERS) + 1
+        for batch in batches:
+            for sellers, varies, covariances in batch.itertuples(index=False):
+                correlation, effect = np.full(size, np.nan), np.full(size, np.nan)
+                used = [i for i in range(size) if varies[i]]  # the score comes first
+                if varies[0] and len(used) > 1:
+                    among = np.array(covariances, dtype=float).reshape(size, size)[np.ix_(used, used)]
+                    deviation = np.sqrt(np.diag(among))
+                    among = among / np.outer(deviation, deviation)
+                    correlation[used] = among[0]
+                    if sellers >= len(used) and np.linalg.eigvalsh(among[1:, 1:])[0] > 1e-10:
+                        effect[used[1:]] = np.linalg.solve(among[1:, 1:], among[0, 1:])
+                rows = pd.DataFrame({"driver": DRIVERS, "sellers": sellers, "correlation": correlation[1:],
+                                     "effect": effect[1:]})
+                yield rows.astype(object).where(rows.notna(), None)
+
+    return summary.mapInPandas(standardised_fit, "driver string, sellers bigint, correlation double, effect double")
 
 
 def late_order_causes(dim_seller: DataFrame, stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
