@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import build, decline, distance, explore, links, periods, profiling, quality, reports, versions
+from marketlens.plans import build, cities, decline, distance, explore, links, periods, profiling, quality, reports, versions
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources import load
@@ -376,6 +376,21 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_column_profile(_raw(spark, root))
 
 
+def city_places(spark: SparkSession, root: str) -> DataFrame:
+    """State, city and zip prefix of every row that names a city, sellers' sign-up forms included."""
+    raw = _raw(spark, root)
+    listings = spark.read.parquet(f"{root.rstrip('/')}/shop_seller_listings.parquet")
+    return (raw["shop_customers"].selectExpr("customer_state AS state", "customer_city AS city", "customer_zip_code_prefix AS zip")
+            .union(raw["shop_sellers"].select("seller_state", "seller_city", "seller_zip_code_prefix"))
+            .union(raw["shop_geolocation"].select("geolocation_state", "geolocation_city", "geolocation_zip_code_prefix"))
+            .union(listings.select("listing_state", "listing_city", "listing_zip_code_prefix")))
+
+
+def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a city with its standard spelling."""
+    return cities.city_spellings(city_places(spark, root))
+
+
 def discover_column_links(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the raw tables whose values are found in a column of another table."""
     return links.discover_column_links(_raw(spark, root))

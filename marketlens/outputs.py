@@ -149,6 +149,7 @@ OUTPUT_DDL.update({
     "version_marts": "version int, mart string, rows bigint, current boolean",
     "seller_decline_start": ("seller_id string, revenue_risk_score double, decline_start int, mean_before double, "
                              "mean_after double, explained double"),
+    "city_spellings": "state string, city string, rows bigint, standard_city string",
     "discover_column_links": ("child_table string, child_column string, parent_table string, parent_column string, "
                               "child_values bigint, matched_values bigint, orphan_rows bigint, parent_unique boolean"),
     "seller_trend_history": ("seller_id string, as_of_month int, n bigint, mean_revenue double, "
