@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.lm_scoring import score_texts
+from marketlens.llm.lm_scoring import PRIOR, score_texts
 from marketlens.llm.packed_tokens import pack, read_tokens, unpack, write_tokens
 from marketlens.llm.sentencepiece_codec import round_trip
 
@@ -84,7 +84,7 @@ def test_language_model(spark):
     assert score_texts(docs.limit(0), training).count() == 0
 
 
-def test_language_model_keeps_every_repeated_ngram_of_a_large_corpus(spark):
+def test_language_model_keeps_every_ngram_of_a_large_corpus(spark):
     draw = random.Random(3)
     texts = ["hum " * 50_000] * 60 + [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", [1 / k for k in range(1, 27)], k=12)) for _ in range(150)]
     texts += ["blue whale", "a blue whale", "one blue whale"]
@@ -94,19 +94,15 @@ def test_language_model_keeps_every_repeated_ngram_of_a_large_corpus(spark):
     total, types = sum(n for g, n in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
 
     @cache
-    def probability(context: tuple[str, ...], word: str) -> float:
-        n = counts[*context, word]
+    def probability(context: tuple[str, ...], word: str, left_out: int) -> float:
+        n = max(counts[*context, word] - left_out, 0)
         if not context:
-            return (n + 0.5) / (total + 0.5 * (types + 1))
-        if n >= 2:
-            return (n - 0.5) / counts[context]
-        arcs = [(g[-1], n) for g, n in counts.items() if g[:-1] == context and n >= 2]
-        left = max(1 - sum((n - 0.5) / counts[context] for _, n in arcs), 1e-9)
-        return left / max(1 - sum(probability(context[1:], w) for w, _ in arcs), 1e-9) * probability(context[1:], word)
+            return (n + 0.5) / (total - left_out + 0.5 * (types + 1))
+        return (n + PRIOR * probability(context[1:], word, left_out)) / (max(counts[context] - left_out, 0) + PRIOR)
 
     found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 7 != 0).collect()}
     for n, t in enumerate(tokens):
-        expected = sum(math.log10(probability(t[max(i - 2, 0):i], w)) for i, w in enumerate(t))
+        expected = sum(math.log10(probability(t[max(i - 2, 0):i], w, int(n % 7 != 0))) for i, w in enumerate(t))
         assert found[n]["score"] == pytest.approx(expected, rel=1e-7), texts[n][:50]
     assert total > 2_000_000 and counts["blue", "whale"] == 2
     assert found[len(texts) - 1]["score"] > found[len(texts) - 1]["base_score"] + 1
