@@ -9,8 +9,7 @@ of their documents, and files are numbered in the order of their documents.
 from __future__ import annotations
 
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,15 +72,18 @@ class WordTokenizer:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model, self.characters = self.tokenizer.model, byte_characters()
-        self.words, self.letters, self.others = Memo(self._word, 600_000), Memo(self._letters), Memo(self._any, 50_000)
+        self.packed = [n.to_bytes(4, "little") for n in range(self.tokenizer.get_vocab_size())]
+        self.words, self.letters, self.others = Memo(self._word, 1_300_000), Memo(self._letters), Memo(self.encode_whole, 50_000)
 
-    def _any(self, text: bytes) -> bytes:
+    def encode_whole(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text by the plain library call, which any tokenizer allows."""
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def _letters(self, letters: bytes) -> bytes:
         """Ids of letters in lower case."""
-        pieces = self.model.tokenize(letters.decode("latin-1").translate(self.characters))
-        return struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
+        text = letters.decode("latin-1")
+        pieces = self.model.tokenize(text if text.isascii() else text.translate(self.characters))
+        return b"".join([self.packed[p.id] for p in pieces])
 
     def _word(self, word: bytes) -> bytes:
         if plain := ASCII_WORD(word):
@@ -99,10 +101,18 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
+#: Shows whether a tokenizer looks over white space, at upper case, or from letters to other characters.
+PROBE = "Two  words, TWO Words\n\tit's ÉTÉ été: straße 12,5% x2 (a)b <end> naïve-Café don't".encode()
+
+
 @lru_cache(maxsize=1)
-def shared_tokenizer(tokenizer: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker, so that each gains from the words of those before it."""
-    return WordTokenizer(tokenizer)
+def shared_encoder(tokenizer: str) -> Callable[[bytes], bytes]:
+    """One encoder for all tasks of a worker, so that each gains from the words of those before it.
+
+    Tokenizers that can't be split into words encode whole texts.
+    """
+    words = WordTokenizer(tokenizer)
+    return words.encode if words.encode(PROBE) == words.encode_whole(PROBE) else words.encode_whole
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str = "doc_id",
@@ -119,7 +129,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = shared_tokenizer(tokenizer), TaskContext.get().partitionId()
+        encode, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         keys, parts, size, before = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -135,7 +145,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
                 ("keys", pa.list_(batch.schema.field(0).type)), ("lengths", pa.list_(pa.int32())), ("packed", pa.binary())])
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys.append(k)
-                parts.append(encoder.encode(t.as_py() or b"") + end)
+                parts.append(encode(t.as_py() or b"") + end)
                 size += len(parts[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()
@@ -150,16 +160,40 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
         blocks, f"part int, first long, width int, keys array<{kind}>, lengths array<int>, packed binary").write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) for every document of a store; ids are little-endian 32-bit numbers.
+def placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a store with ``start``, the number of ids in all blocks before, and ``n_ids``.
 
-    ``start`` counts the ids of all documents before. It adds what the block counted in its
-    file to the ids of earlier files, one number for each file.
+    It adds what a block counted in its file to the ids of earlier files, one number for each file.
     """
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
     stored = spark.read.parquet(path)
-    sizes = stored.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = stored.groupBy("part").agg(F.sum(size).alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return stored.join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("first")).withColumn("n_ids", size)
+
+
+def read_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """(start, ids) of the store's ids number ``start`` to ``end``, one row for each block that has some of them.
+
+    Only the bytes that hold these ids are unpacked. Numbers beyond the store give no rows.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, last = max(start - row["start"], 0), min(end - row["start"], row["n_ids"])
+                yield pa.RecordBatch.from_pylist([{"start": row["start"] + first, "ids": unpack(row["packed"], row["width"], first, last).tolist()}],
+                                                 pa.schema([("start", pa.int64()), ("ids", pa.list_(pa.int64()))]))
+
+    wanted = placed_blocks(spark, path).filter((F.col("start") < end) & (F.col("start") + F.col("n_ids") > start) & F.lit(start < end))
+    return wanted.select("start", "n_ids", "width", "packed").mapInArrow(cut, "start long, ids array<long>")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) for every document of a store; ids are little-endian 32-bit numbers.
+
+    ``start`` counts the ids of all documents before.
+    """
+    stored = placed_blocks(spark, path).select("keys", "lengths", "width", "packed", "start")
     kind = stored.schema["keys"].dataType.elementType.simpleString()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +205,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack(row["packed"].as_py(), row["width"].as_py(), 0, int(ends[-1]))
                 starts = ends - lengths
                 yield pa.RecordBatch.from_arrays([
-                    row["keys"].values, pa.array(starts + row["first"].as_py() + row["offset"].as_py()), pa.array(lengths),
+                    row["keys"].values, pa.array(starts + row["start"].as_py()), pa.array(lengths),
                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return stored.join(F.broadcast(offsets), "part").mapInArrow(
+    return stored.mapInArrow(
         documents, f"doc_id {kind}, start long, n_tokens long, ids binary")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.lm_scoring import PRIOR, score_texts
-from marketlens.llm.packed_tokens import pack, read_tokens, unpack, write_tokens
+from marketlens.llm.packed_tokens import pack, read_range, read_tokens, unpack, write_tokens
 from marketlens.llm.sentencepiece_codec import round_trip
 
 PIECES = ["  ", " ", "a", "The", "ing", "▁", "\n", "\t", "é", "É", "漢", "😀", "12", ".", ",", "}", "\r", "'s", "_", " ", "\x85", "\x1c", "****", "́"]
@@ -53,17 +53,30 @@ def test_token_store_equals_the_library(spark, tmp_path):
     library, texts = Tokenizer.from_file(path), odd_texts(1500)
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     write_tokens(docs.repartition(5), f"{tmp_path}/tokens", path, end_id=1)
-    found, start = sorted(read_tokens(spark, f"{tmp_path}/tokens").collect()), 0
+    found, start, every = sorted(read_tokens(spark, f"{tmp_path}/tokens").collect()), 0, []
     assert [r["doc_id"] for r in found] == [3 * i for i in range(len(texts))]
     for row, text in zip(found, texts, strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids, repr(text)
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
         start += len(ids)
+        every += ids
+    for first, last in ((0, 5), (777, 12_345), (start - 3, start + 9), (5, 5), (start, start + 1)):
+        parts = sorted(read_range(spark, f"{tmp_path}/tokens", first, last).collect())
+        assert [i for r in parts for i in r["ids"]] == every[first:last]
     write_tokens(docs.limit(0), f"{tmp_path}/none", path, end_id=1)
     assert read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_tokenizers_that_look_over_white_space_encode_whole_texts(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, texts = Tokenizer.from_file(path), ["Two  words", " It's A b", None]
+    write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{tmp_path}/tokens", path, end_id=1)
+    for row in read_tokens(spark, f"{tmp_path}/tokens").collect():
+        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 1]
+
+
 def test_language_model(spark):
     draw = random.Random(2)
     # Pairs of words that always come together: the n-gram model should expect the second word.
