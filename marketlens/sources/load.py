@@ -148,7 +148,7 @@ def _stored_state(spark: SparkSession, table: str, base: str) -> tuple[dict, int
 
 def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_DATABASE,
                     location_root: str | None = None, buckets: int | None = None,
-                    source_format: str = "parquet") -> DataFrame:
+                    source_format: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Load only the raw tables that are missing or incomplete; keep complete ones.
 
     Each table is judged on its own by comparing order-independent
@@ -157,20 +157,26 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     the source, grouped by the quarantine flag), so a run interrupted at any
     point is finished by the next one and the stored tables always end equal
     to those of :func:`load_raw_tables`. A half never written counts as empty.
+    A table with nothing stored is loaded without a comparison. Up to
+    ``parallelism`` tables are handled at a time as concurrent Spark jobs.
     """
     buckets = buckets or default_buckets(spark)
     empty = (0, 0, 0)
-    report = []
-    for t in RAW_TABLES:
-        expected = fingerprints_by(flagged_rows(spark, source_root, t, source_format), FLAG)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def resume(t: str) -> tuple[str, str, int]:
         stored, written_buckets = _stored_state(spark, t, table_location(spark, database, t, location_root))
-        _register_halves(spark, t, database, location_root, written_buckets or buckets)
-        complete = all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True))
-        if complete:
-            report.append((t, "kept", expected.get(False, empty)[0]))
-        else:
-            loaded, _ = _load_one(spark, source_root, t, database, location_root, buckets, source_format)
-            report.append((t, "loaded", loaded))
+        if stored:
+            expected = fingerprints_by(flagged_rows(spark, source_root, t, source_format), FLAG)
+            if all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True)):
+                _register_halves(spark, t, database, location_root, written_buckets or buckets)
+                return t, "kept", expected.get(False, empty)[0]
+        loaded, bad = _load_one(spark, source_root, t, database, location_root, buckets, source_format)
+        # An empty table that has nothing stored was complete before.
+        return t, "loaded" if stored or loaded or bad else "kept", loaded
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(resume, RAW_TABLES))
     return spark.createDataFrame(report, "table_name string, action string, rows bigint")
 
 
