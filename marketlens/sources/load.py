@@ -164,8 +164,11 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
     empty = (0, 0, 0)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    def resume(t: str) -> tuple[str, str, int]:
-        stored, written_buckets = _stored_state(spark, t, table_location(spark, database, t, location_root))
+    def state(t: str) -> tuple[dict, int | None]:
+        return _stored_state(spark, t, table_location(spark, database, t, location_root))
+
+    def resume(t: str, found: tuple[dict, int | None]) -> tuple[str, str, int]:
+        stored, written_buckets = found
         if stored:
             expected = fingerprints_by(flagged_rows(spark, source_root, t, source_format), FLAG)
             if all(stored.get(flag, empty) == expected.get(flag, empty) for flag in (False, True)):
@@ -176,7 +179,9 @@ def resume_raw_load(spark: SparkSession, source_root: str, database: str = RAW_D
         return t, "loaded" if stored or loaded or bad else "kept", loaded
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        report = list(pool.map(resume, RAW_TABLES))
+        # Looking for missing folders fails inside Spark, which the row counters of running loads would log.
+        states = list(pool.map(state, RAW_TABLES))
+        report = list(pool.map(resume, RAW_TABLES, states))
     return spark.createDataFrame(report, "table_name string, action string, rows bigint")
 
 
