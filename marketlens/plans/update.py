@@ -27,6 +27,7 @@ from marketlens.operators.selection import first_by
 from marketlens.plans import marts, versions
 from marketlens.plans.intermediate import order_date_bounds
 from marketlens.plans.model import MarketModel
+from marketlens.sources.storage import row_digest
 
 ORDERS = "current_orders"
 REVIEWS = "current_reviews"
@@ -92,15 +93,19 @@ def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many rows ``before`` and ``after`` hold, and how many only one of them has.
 
     Rows are compared on all columns, repeated rows counted singly, doubles to six decimals.
+    Of each row, only a digest of 128 bits is sent to where it is compared.
     """
     if after is before:
         return before.agg(F.count(F.lit(1)).alias("rows_before")).select(
             F.lit(name).alias("mart"), "rows_before", F.col("rows_before").alias("rows_after"),
             F.lit(0).cast("bigint").alias("rows_removed"), F.lit(0).cast("bigint").alias("rows_added"))
     columns = [F.round(c, 6).alias(c) if kind == "double" else F.col(c) for c, kind in before.dtypes]
-    both = before.select(*columns, F.lit(1).alias("was"), F.lit(0).alias("is")).unionByName(
-        after.select(*columns, F.lit(0).alias("was"), F.lit(1).alias("is")))
-    counts = both.groupBy(*before.columns).agg(F.sum("was").alias("was"), F.sum("is").alias("is"))
+
+    def digests(table: DataFrame, was: int) -> DataFrame:
+        return table.select(*columns).select(*row_digest(before.columns), F.lit(was).alias("was"), F.lit(1 - was).alias("is"))
+
+    both = digests(before, 1).unionByName(digests(after, 0))
+    counts = both.groupBy("digest_1", "digest_2").agg(F.sum("was").alias("was"), F.sum("is").alias("is"))
 
     def total(rows: Column) -> Column:
         return F.coalesce(F.sum(rows), F.lit(0))

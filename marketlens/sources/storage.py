@@ -96,6 +96,12 @@ def hashed_columns(names: list[str]) -> list[Column]:
     return [F.col(c) for c in names] + [F.concat(*[F.isnull(c).cast("int").cast("string") for c in names])]
 
 
+def row_digest(names: list[str]) -> list[Column]:
+    """Two independent hashes of a row: 128 bits that stand for it where its values aren't needed, NULLs included."""
+    columns = hashed_columns(names)
+    return [F.xxhash64(*columns).alias("digest_1"), F.xxhash64(F.lit("second"), *columns).alias("digest_2")]
+
+
 def table_fingerprint(df: DataFrame) -> tuple:
     """Order-independent fingerprint of a table's rows: count and two hash sums.
 

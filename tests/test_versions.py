@@ -70,3 +70,15 @@ def test_a_version_needs_all_marts(spark, tmp_path):
     with pytest.raises(ValueError, match="dim_date"):
         versions.store_version(spark, str(tmp_path), {name: ("", 0) for name in MART_NAMES if name != "dim_date"})
     assert versions.list_versions(spark, str(tmp_path)).count() == 0
+
+
+def test_comparing_tables_sends_digests_and_not_whole_rows(spark, capsys):
+    kind = "name string, value double, note string"
+    before = spark.createDataFrame([("a", 1.0, None), ("a", 1.0, None), ("b", None, "x"), (None, 2.0, "x")], kind)
+    after = spark.createDataFrame([("a", 1.0000000001, None), ("b", None, "x"), (None, 2.0, "x"), ("x", 2.0, None), ("b", 3.0, "x")], kind)
+    changes = update.changed_rows("t", before, after)
+    assert tuple(changes.first()) == ("t", 4, 5, 1, 2)
+    capsys.readouterr()
+    changes.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("name" in line or "note" in line for line in dealt)
