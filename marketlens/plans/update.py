@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.selection import first_by
+from marketlens.operators.selection import sort_key_nulls_last
 from marketlens.plans import marts, versions
 from marketlens.plans.intermediate import order_date_bounds
 from marketlens.plans.model import MarketModel
@@ -36,14 +36,16 @@ REVIEW_ORDER = ["review_creation_date", "review_answer_timestamp", "review_id",
 
 def newest_reviews(reviews: DataFrame) -> DataFrame:
     """Per order its newest review, with the fields that decide which one that is."""
-    return first_by(reviews, keys=["order_id"], order=REVIEW_ORDER, values=REVIEW_ORDER, descending=True)
+    newest = reviews.groupBy("order_id").agg(F.max(sort_key_nulls_last(*REVIEW_ORDER, descending=True)).alias("newest"))
+    return newest.select("order_id", *[F.col(f"newest.v{i}").alias(c) for i, c in enumerate(REVIEW_ORDER)])
 
 
 def start_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: str) -> int:
     """Build the marts from a first delivery, and keep what later updates need; returns the version's number."""
     model, folder = MarketModel(raw), versions.new_folder(location)
-    tables = versions.write_marts(spark, model, folder)
-    tables |= versions.write_tables({ORDERS: model.stg_orders, REVIEWS: newest_reviews(model.stg_order_reviews)}, folder)
+    tables = versions.write_tables({ORDERS: model.stg_orders, REVIEWS: newest_reviews(model.stg_order_reviews)}, folder)
+    stored = {"order_review_latest": spark.read.parquet(tables[REVIEWS][0]).select("order_id", "review_score")}
+    tables |= versions.write_marts(spark, MarketModel(raw, stored=stored), folder)
     return versions.store_version(spark, location, tables)
 
 

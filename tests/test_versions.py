@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import update, versions
+from marketlens.plans import intermediate, update, versions
 from marketlens.plans.marts import MART_NAMES
 from marketlens.plans.model import MarketModel
 from marketlens.sources.raw import RawTables
@@ -82,3 +82,12 @@ def test_comparing_tables_sends_digests_and_not_whole_rows(spark, capsys):
     changes.explain()
     dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert dealt and not any("name" in line or "note" in line for line in dealt)
+
+
+def test_a_first_delivery_picks_the_newest_reviews_once(spark, sf001, tmp_path, monkeypatch):
+    raw = RawTables.from_folder(spark, sf001)
+    expected = MarketModel(raw).dim_order
+    monkeypatch.delattr(intermediate, "order_review_latest")
+    update.start_marts(spark, raw, str(tmp_path))
+    same = update.changed_rows("dim_order", versions.read_version(spark, str(tmp_path))["dim_order"], expected).first()
+    assert (same["rows_removed"], same["rows_added"]) == (0, 0)
