@@ -8,12 +8,14 @@ source data rather than build errors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.plans.model import MarketModel
+from marketlens.sources.storage import row_digest
 
 # (model, column) pairs whose non-NULL values must not repeat.
 UNIQUE_CHECKS: tuple[tuple[str, str], ...] = (
@@ -152,33 +154,48 @@ def check_not_null(model: MarketModel) -> DataFrame:
         "model", "column_name", F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"))
 
 
-def check_relationships(model: MarketModel) -> DataFrame:
-    """Orphan counts of the declared links between marts.
-
-    All ten links are evaluated by one aggregate: child keys (tagged with their
-    check) and parent keys (tagged with every check that uses that parent) are
-    grouped by (check, key); a group with child rows and no parent row holds
-    orphans. Child rows pre-combine per key on the map side, so a key shared by
-    a large share of the fact table crosses the shuffle as one partial count
-    per task, and each model is scanned once for all of its checks.
+def _key_checks(model: MarketModel, unique: Sequence[tuple], links: Sequence[tuple]) -> DataFrame:
+    """Failures of uniqueness checks and links: one row per check, from one aggregate over the keys.
+
+    Linked columns are of one family, named by the parent's column. Each column sends its
+    keys once, as a digest of 128 bits, however many checks read it, and pre-combined on the
+    map side. A key then has one count for every column of its family, which answers all checks.
     """
-    child_pairs = [(c, col) for c, col, _, _, _ in RELATIONSHIP_CHECKS]
-    parent_pairs = [(p, pcol) for _, _, p, pcol, _ in RELATIONSHIP_CHECKS]
-    children = _model_keys(model, child_pairs, lambda i, _: i).filter(F.col("key_value").isNotNull()).select(
-        "check_id", "key_value", F.lit(1).alias("child_rows"), F.lit(0).alias("parent_rows"))
-    parents = _model_keys(model, parent_pairs, lambda i, _: i).filter(F.col("key_value").isNotNull()).select(
-        "check_id", "key_value", F.lit(0).alias("child_rows"), F.lit(1).alias("parent_rows"))
-    per_key = children.unionByName(parents).groupBy("check_id", "key_value").agg(
-        F.sum("child_rows").alias("child_rows"), F.sum("parent_rows").alias("parent_rows"))
-    orphans_per_check = per_key.filter(F.col("parent_rows") == 0).groupBy("check_id").agg(
-        F.sum("child_rows").alias("orphan_rows"))
-    checks = F.broadcast(_declared_checks(
-        model, [(i, *r) for i, r in enumerate(RELATIONSHIP_CHECKS)],
-        "check_id int, child string, column_name string, parent string, parent_column string, severity string"))
-    return checks.join(orphans_per_check, "check_id", "left").select(
-        "child", "column_name", "parent", "parent_column", "severity",
-        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-    )
+    family = {}
+    for child, column, parent, parent_column, _ in links:
+        family[child, column] = family[parent, parent_column] = parent_column
+    for source in unique:
+        family.setdefault(source, source[1])
+    members = {name: [source for source in family if family[source] == name] for name in family.values()}
+    numbers = {name: i for i, name in enumerate(members)}
+
+    def place(_: int, source: tuple) -> Column:
+        name = family[source]
+        return F.struct(F.lit(numbers[name]).alias("family"), F.lit(members[name].index(source)).alias("member"))
+
+    keys = _model_keys(model, list(family), place).filter(F.col("key_value").isNotNull()).select("check_id.*", *row_digest(["key_value"]))
+    counts = keys.groupBy("family", "digest_1", "digest_2").agg(
+        *[F.count_if(F.col("member") == i).alias(f"rows_{i}") for i in range(max(map(len, members.values())))])
+
+    def rows(source: tuple) -> Column:
+        name = family[source]
+        return F.when(F.col("family") == numbers[name], F.col(f"rows_{members[name].index(source)}"))
+
+    checks = [(m, "unique", c, None, None, "error", F.count_if(rows((m, c)) > 1)) for m, c in unique]
+    checks += [(child, "relationship", c, parent, pc, severity, F.coalesce(F.sum(F.when(rows((parent, pc)) == 0, rows((child, c)))), F.lit(0)))
+               for child, c, parent, pc, severity in links]
+    names = ("model", "check_name", "column_name", "target", "target_column", "severity")
+    totals = counts.agg(*[failures.alias(f"check_{i}") for i, (*_, failures) in enumerate(checks)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(*[F.lit(x).cast("string").alias(n) for n, x in zip(names, labels, strict=True)], F.col(f"check_{i}").alias("failures"))
+        for i, (*labels, _) in enumerate(checks)])))
+
+
+def check_relationships(model: MarketModel) -> DataFrame:
+    """Orphan counts of the declared links between marts: child rows whose key no parent row has."""
+    return _key_checks(model, (), RELATIONSHIP_CHECKS).select(
+        F.col("model").alias("child"), "column_name", F.col("target").alias("parent"), F.col("target_column").alias("parent_column"),
+        "severity", F.col("failures").alias("orphan_rows"))
 
 
 def check_delivery_after_purchase(stg_orders: DataFrame) -> DataFrame:
@@ -233,22 +250,12 @@ def _status(failures: F.Column, severity: F.Column) -> F.Column:
 def quality_report(model: MarketModel) -> DataFrame:
     """All 57 checks with failures and status ('pass', 'warn' or 'fail')."""
     cols = ["model", "check_name", "column_name", "target", "severity", "failures"]
-    checks = F.broadcast(_declared_checks(model, [(i, m, c) for i, (m, c) in enumerate(UNIQUE_CHECKS)],
-                                       "check_id int, model string, column_name string"))
-    repeated = _repeated(model).groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
-    unique = checks.join(repeated, "check_id", "left").select(
-        "model", F.lit("unique").alias("check_name"), "column_name",
-        F.lit(None).cast("string").alias("target"), F.lit("error").alias("severity"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
+    keys = _key_checks(model, UNIQUE_CHECKS, RELATIONSHIP_CHECKS)
     not_null = check_not_null(model).select(
         "model", F.lit("not_null").alias("check_name"), "column_name",
         F.lit(None).cast("string").alias("target"), F.lit("error").alias("severity"),
         F.col("null_rows").alias("failures"),
     )
-    rel = check_relationships(model).select(
-        F.col("child").alias("model"), F.lit("relationship").alias("check_name"), "column_name",
-        F.col("parent").alias("target"), "severity", F.col("orphan_rows").alias("failures"),
-    )
     custom = _union([
         custom_check(model, name).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit("custom").alias("model"), F.lit(name).alias("check_name"),
@@ -256,6 +263,5 @@ def quality_report(model: MarketModel) -> DataFrame:
             F.lit("error").alias("severity"), "failures")
         for name in CUSTOM_CHECKS
     ])
-    report = unique.select(*cols).unionByName(not_null.select(*cols)).unionByName(
-        rel.select(*cols)).unionByName(custom.select(*cols))
+    report = _union([df.select(*cols) for df in (keys, not_null, custom)])
     return report.withColumn("status", _status(F.col("failures"), F.col("severity")))

@@ -373,3 +373,9 @@ def test_published_reports_come_from_the_given_marts_alone(spark, sf001, scratch
         stored = spark.read.parquet(f"{scratch_dir}/marketlens_reports/{name}")
         assert stored.count() == built[name]
         assert_same_rows(spark_rows(stored), spark_rows(getattr(jobs, name)(spark, sf001)))
+
+
+def test_quality_report_sends_the_keys_of_a_column_once(spark, capsys):
+    quality.quality_report(MarketModel(raw(spark))).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert sum("digest_1" in line for line in dealt) == 1 and not any("key_value" in line for line in dealt)
